@@ -11,8 +11,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierline.operators.conform import conform, load_spec
+from tierline.operators.conform import conform, load_spec, spec_issue_table
 from tierline.operators.summary import hierarchy_counts
 from tierline.places import RECORD_FIELDS
 from tierline.plans import inputs
@@ -81,3 +82,64 @@ def place_hierarchy_summary(spark: SparkSession, root: str, target: str | None =
 def place_summary_unstored(spark: SparkSession, root: str) -> DataFrame:
     """The summary of the newest snapshot without writing any table."""
     return place_summary(inputs.conformed_latest(spark, root))
+
+
+def conform_with_dates(spark: SparkSession, root: str) -> DataFrame:
+    """The newest snapshot conformed by spec 'places_dated' (change time as a date)."""
+    return inputs.conformed_latest(spark, root, "places_dated")
+
+
+def conform_short_spec(spark: SparkSession, root: str) -> DataFrame:
+    """The newest snapshot conformed by spec 'places_short' (most fields pass through)."""
+    return inputs.conformed_latest(spark, root, "places_short")
+
+
+def validate_column_spec(spark: SparkSession, root: str) -> DataFrame:
+    """Every problem of every column spec against the raw record fields."""
+    fields = [c for c in inputs.place_snapshots(spark, root).columns if c in RECORD_FIELDS]
+    return spec_issue_table(spark, inputs.column_specs(spark, root), fields)
+
+
+def export_json_lines(df: DataFrame, path: str) -> None:
+    """Write rows as JSON Lines, NULL fields written explicitly.
+
+    Floats that are NaN or infinite are written as the JSON tokens Spark's
+    reader accepts back (``NaN``, ``Infinity``).
+    """
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+
+
+def read_json_lines(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read JSON Lines written by :func:`export_json_lines` with a known schema."""
+    return (spark.read.schema(like.schema).option("mode", "FAILFAST")
+            .option("allowNonNumericNumbers", "true").json(path))
+
+
+def export_conformed_json(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Export the conformed newest snapshot as JSON Lines and read it back."""
+    target = target or new_work_dir(spark, "export") + "/places_json"
+    conformed = inputs.conformed_latest(spark, root)
+    export_json_lines(conformed, target)
+    return read_json_lines(spark, target, conformed)
+
+
+def state_partition_key(col: str = "nm_state"):
+    """Folder key of a state value: a readable prefix plus a digest of the exact
+    text, NULL for NULL.  Folder names cannot carry every text faithfully
+    (an empty string would read back as NULL, long names exceed path limits),
+    so the exact value stays in the data files and the folder only groups."""
+    c = F.col(col)
+    readable = F.substring(F.regexp_replace(c, "[^A-Za-z0-9]+", "_"), 1, 40)
+    return F.when(c.isNotNull(), F.concat(readable, F.lit("-"),
+                                          F.substring(F.sha2(c, 256), 1, 16)))
+
+
+def partitioned_conformed_table(spark: SparkSession, root: str,
+                                target: str | None = None) -> DataFrame:
+    """Store the conformed table with one partition per ``nm_state`` value
+    (NULL in its own) and read it back unchanged."""
+    target = target or new_work_dir(spark, "partitioned") + "/places_by_state"
+    conformed = inputs.conformed_latest(spark, root)
+    keyed = conformed.withColumn("state_key", state_partition_key())
+    version = replace_table(keyed.repartition("state_key"), target, partition_by=["state_key"])
+    return spark.read.parquet(version).select(*conformed.columns)
