@@ -15,6 +15,7 @@ from tierline.functions.geo import haversine_km, valid_position
 from tierline.functions.text import norm
 from tierline.operators.summary import distinct_hierarchy_counts, hierarchy_rollup
 from tierline.plans import inputs
+from tierline.sources.snapshots import CONFORMED_LATEST_SQL, VALID_POSITION_SQL
 
 LAT, LON = "ft_latitude", "ft_longitude"
 
@@ -165,3 +166,51 @@ def approx_coordinate_quantiles(spark: SparkSession, root: str) -> DataFrame:
             .select("nm_country", F.col("z.q").alias("q"),
                     F.col("z.latitude").cast("float").alias("latitude"),
                     F.col("z.longitude").cast("float").alias("longitude")))
+
+
+# DuckDB SQL stating what each report returns, for checking the jobs.
+TOP_CITIES_PER_STATE_SQL = "WITH " + CONFORMED_LATEST_SQL + """
+SELECT nm_country, nm_state, CAST(city_rank AS INTEGER) AS city_rank, nm_city, places FROM (
+  SELECT *, row_number() OVER (PARTITION BY nm_country, nm_state
+                               ORDER BY places DESC, nm_city ASC NULLS LAST) AS city_rank
+  FROM (SELECT nm_country, nm_state, nm_city, count(DISTINCT id_place) AS places
+        FROM conformed GROUP BY ALL))
+WHERE city_rank <= 3"""
+
+CITY_SHARE_OF_STATE_SQL = "WITH " + CONFORMED_LATEST_SQL + """
+SELECT *, CAST(sum(city_rows) OVER (PARTITION BY nm_country, nm_state) AS BIGINT) AS state_rows,
+  city_rows / sum(city_rows) OVER (PARTITION BY nm_country, nm_state) AS share
+FROM (SELECT nm_country, nm_state, nm_city, count(*) AS city_rows FROM conformed GROUP BY ALL)"""
+
+GEO_GRID_DENSITY_SQL = "WITH " + CONFORMED_LATEST_SQL + """
+SELECT CAST(floor(ft_latitude) AS INTEGER) AS cell_lat, CAST(floor(ft_longitude) AS INTEGER)
+  AS cell_lon, count(*) AS row_count, count(DISTINCT id_place) AS places
+FROM conformed WHERE """ + VALID_POSITION_SQL + " GROUP BY ALL"
+
+STATE_BOUNDING_BOXES_SQL = "WITH " + CONFORMED_LATEST_SQL + """
+SELECT nm_country, nm_state, min(ft_latitude) AS min_latitude, max(ft_latitude) AS max_latitude,
+  min(ft_longitude) AS min_longitude, max(ft_longitude) AS max_longitude, count(*) AS row_count
+FROM conformed WHERE """ + VALID_POSITION_SQL + " GROUP BY ALL"
+
+_TOTALS_SQL = """
+  CAST(sum(qt_rows) OVER (PARTITION BY nm_city, nm_state, nm_country, tp_place) AS BIGINT)
+    AS qt_total_city_and_type,
+  CAST(sum(qt_rows) OVER (PARTITION BY nm_state, nm_country, tp_place) AS BIGINT)
+    AS qt_total_state_and_type,
+  CAST(sum(qt_rows) OVER (PARTITION BY nm_country, tp_place) AS BIGINT) AS qt_total_country_and_type,
+  CAST(sum(qt_rows) OVER (PARTITION BY nm_city, nm_state, nm_country) AS BIGINT) AS qt_total_city,
+  CAST(sum(qt_rows) OVER (PARTITION BY nm_state, nm_country) AS BIGINT) AS qt_total_state,
+  CAST(sum(qt_rows) OVER (PARTITION BY nm_country) AS BIGINT) AS qt_total_country,
+  CAST(sum(qt_rows) OVER (PARTITION BY tp_place) AS BIGINT) AS qt_total_type"""
+
+DISTINCT_HIERARCHY_SUMMARY_SQL = "WITH " + CONFORMED_LATEST_SQL + """
+SELECT *, """ + _TOTALS_SQL + """
+FROM (SELECT nm_country, nm_state, nm_city, tp_place, count(*) AS qt_rows
+      FROM conformed GROUP BY ALL)"""
+
+HIERARCHY_ROLLUP_SQL = "WITH " + CONFORMED_LATEST_SQL + """
+SELECT CASE grouping(nm_country, nm_state, nm_city, tp_place)
+         WHEN 15 THEN 'total' WHEN 7 THEN 'country' WHEN 3 THEN 'state' WHEN 1 THEN 'city'
+         ELSE 'city_type' END AS level,
+       nm_country, nm_state, nm_city, tp_place, count(*) AS row_count
+FROM conformed GROUP BY ROLLUP (nm_country, nm_state, nm_city, tp_place)"""

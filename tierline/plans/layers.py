@@ -18,7 +18,7 @@ from tierline.operators.summary import hierarchy_counts
 from tierline.places import RECORD_FIELDS
 from tierline.plans import inputs
 from tierline.session import new_work_dir
-from tierline.sources.snapshots import latest_snapshot, snapshot_rows
+from tierline.sources.snapshots import CONFORMED_LATEST_SQL, latest_snapshot, snapshot_rows
 from tierline.sources.tables import read_table, replace_table
 
 SUMMARY_CLUSTER_KEYS = ["nm_state", "nm_city", "nm_country", "tp_place"]
@@ -143,3 +143,18 @@ def partitioned_conformed_table(spark: SparkSession, root: str,
     keyed = conformed.withColumn("state_key", state_partition_key())
     version = replace_table(keyed.repartition("state_key"), target, partition_by=["state_key"])
     return spark.read.parquet(version).select(*conformed.columns)
+
+
+# DuckDB SQL stating what the conform and summary jobs return.
+CONFORMED_PLACES_SQL = "WITH " + CONFORMED_LATEST_SQL + " SELECT * FROM conformed"
+
+PLACE_HIERARCHY_SUMMARY_SQL = "WITH " + CONFORMED_LATEST_SQL + """
+SELECT nm_country, nm_state, nm_city, tp_place,
+  count(*) OVER (PARTITION BY nm_city, nm_state, nm_country, tp_place) AS qt_total_city_and_type,
+  count(*) OVER (PARTITION BY nm_state, nm_country, tp_place) AS qt_total_state_and_type,
+  count(*) OVER (PARTITION BY nm_country, tp_place) AS qt_total_country_and_type,
+  count(*) OVER (PARTITION BY nm_city, nm_state, nm_country) AS qt_total_city,
+  count(*) OVER (PARTITION BY nm_state, nm_country) AS qt_total_state,
+  count(*) OVER (PARTITION BY nm_country) AS qt_total_country,
+  count(*) OVER (PARTITION BY tp_place) AS qt_total_type
+FROM conformed"""
