@@ -116,8 +116,9 @@ def nearest_neighbours(points: DataFrame, id_col: str, lat: str, lon: str,
     build_base = positions.select(F.col("lat").alias("q_lat"), F.col("lon").alias("q_lon"),
                                   "id1", "id2", *[F.col(a).alias(f"q_{a}") for a in "xyz"])
     settled = []
+    remaining = todo.count()
     for h in NN_LEVELS:
-        if todo.isEmpty():
+        if remaining == 0:
             break
         probe = todo.withColumn("cell", neighbour_cells("p_", h))
         build = build_base.withColumn("cell", cell("q_", h))
@@ -126,21 +127,18 @@ def nearest_neighbours(points: DataFrame, id_col: str, lat: str, lon: str,
                 .withColumn("nid", F.when(F.col("id1") != F.col("id"), F.col("id1"))
                             .otherwise(F.col("id2")))
                 .where(F.col("nid").isNotNull()))
-        best = (cand.groupBy("id", "lat", "lon", *[f"p_{a}" for a in "xyz"])
+        best = (cand.groupBy("lat", "lon")
                 .agg(F.min(F.struct(haversine_km("lat", "lon", "q_lat", "q_lon").alias("dist"),
                                     F.col("nid").alias("nid"),
                                     chord("p_", "q_").alias("c"))).alias("b")))
         final = h >= 2.0
-        ok = F.lit(True) if final else F.col("b.c") <= F.lit(h * (1 - 1e-9))
-        level = checkpointed(best.withColumn("ok", ok))
-        settled.append(level.where("ok").select("id", "lat", "lon", "b.nid", "b.dist"))
-        if final:
-            break
-        unsettled = level.where(~F.col("ok")).select("id", "lat", "lon",
-                                                     *[f"p_{a}" for a in "xyz"])
-        # Positions with no candidate at all at this level move on as well.
-        none = todo.join(best.select("lat", "lon"), ["lat", "lon"], "left_anti")
-        todo = checkpointed(unsettled.unionByName(none))
+        # Settled when the best candidate is within h: everything outside the
+        # 27 cubes is farther.  Positions without any candidate stay open.
+        ok = F.col("b").isNotNull() & (F.lit(final) | (F.col("b.c") <= F.lit(h * (1 - 1e-9))))
+        status = checkpointed(todo.join(best, ["lat", "lon"], "left").withColumn("ok", ok))
+        settled.append(status.where("ok").select("id", "lat", "lon", "b.nid", "b.dist"))
+        todo = status.where(~F.col("ok")).drop("b", "ok")
+        remaining = 0 if final else todo.count()
     result = shared
     for part in settled:
         result = result.unionByName(part)
