@@ -135,7 +135,8 @@ def write_history(snapshots: DataFrame, path: str) -> None:
     Only the dates present in ``snapshots`` are replaced.
     """
     cols = [*RECORD_FIELDS, "landed_at", "dt_extract"]
-    overwrite_partitions(snapshots.select(*cols).repartition("dt_extract"), path, "dt_extract")
+    overwrite_partitions(snapshots.select(*cols).hint("rebalance", "dt_extract"), path,
+                         "dt_extract")
 
 
 def land_into_history(spark: SparkSession, pages: DataFrame, history_path: str,

@@ -141,7 +141,7 @@ def partitioned_conformed_table(spark: SparkSession, root: str,
     target = target or new_work_dir(spark, "partitioned") + "/places_by_state"
     conformed = inputs.conformed_latest(spark, root)
     keyed = conformed.withColumn("state_key", state_partition_key())
-    version = replace_table(keyed.repartition("state_key"), target, partition_by=["state_key"])
+    version = replace_table(keyed.hint("rebalance", "state_key"), target, partition_by=["state_key"])
     return spark.read.parquet(version).select(*conformed.columns)
 
 
