@@ -12,7 +12,7 @@ from tierline.functions.casts import lenient_date, lenient_float
 from tierline.functions.geo import haversine_km_py
 from tierline.functions.jsontext import as_text, decode_body
 from tierline.functions.text import norm, website_host
-from tierline.operators.conform import SpecEntry, conform, spec_issues
+from tierline.operators.conform import SpecEntry, conform, spec_issue_table, spec_issues
 from tierline.operators.graph import connected_components, star_edges
 from tierline.operators.similarity import similar_pairs
 from tierline.operators.spatial import nearest_neighbours, neighbours_within
@@ -188,3 +188,17 @@ def test_connected_components(spark):
     labels = {r[0]: r[1] for r in connected_components(nodes, star_edges(m, "id", "k")).collect()}
     assert labels == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "e", "f": "f", "g": "f",
                       "h": "f"}
+
+
+def test_spec_issue_table(spark):
+    specs = spark.createDataFrame([
+        ("good", 1, "a", "string", "x"), ("good", 2, "b", "float", None),
+        ("bad", 1, "a", "int", None), ("bad", 2, "zz", "string", "q"),
+        ("bad", 3, "b", "string", "Q"), ("bad", 4, "A", "string", "w"),
+        ("bad", 5, "c", "string", "d"), ("bad", 5, "c", "string", "d"),
+    ], "spec_name string, entry_no int, name string, type string, rename_to string")
+    got = {tuple(r) for r in spec_issue_table(spark, specs, ["a", "b", "c", "d"]).collect()}
+    assert got == {("bad", 1, "unknown_type"), ("bad", 2, "missing_field"),
+                   ("bad", 2, "duplicate_output"), ("bad", 3, "duplicate_output"),
+                   ("bad", 1, "repeated_source"), ("bad", 4, "repeated_source"),
+                   ("bad", 5, "duplicate_output")}
