@@ -25,8 +25,9 @@ from pyspark.sql.window import Window
 
 from tierline.session import checkpointed
 
-# Largest number of distinct key combinations that is broadcast to the join.
-BROADCAST_ROWS = 2_000_000
+# Largest number of distinct key combinations broadcast to the join (four
+# short keys and seven counts: tens of megabytes at most).
+BROADCAST_ROWS = 500_000
 
 
 def count_specs(levels: list[str], category: str, level_labels: list[str],

@@ -214,3 +214,23 @@ SELECT CASE grouping(nm_country, nm_state, nm_city, tp_place)
          ELSE 'city_type' END AS level,
        nm_country, nm_state, nm_city, tp_place, count(*) AS row_count
 FROM conformed GROUP BY ROLLUP (nm_country, nm_state, nm_city, tp_place)"""
+
+
+def type_share_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each place type per country and the type's share of the country.
+
+    One grouped count over the conformed newest snapshot, then a windowed sum
+    over the small (country, type) table; NULL country or type is a value.
+    """
+    c = inputs.conformed_latest(spark, root)
+    per_type = c.groupBy("nm_country", "tp_place").agg(F.count(F.lit(1)).alias("type_rows"))
+    country_rows = F.sum("type_rows").over(Window.partitionBy("nm_country")).cast("long")
+    return (per_type.withColumn("country_rows", country_rows)
+            .withColumn("share", F.col("type_rows") / F.col("country_rows")))
+
+
+TYPE_SHARE_BY_COUNTRY_SQL = "WITH " + CONFORMED_LATEST_SQL + """
+SELECT nm_country, tp_place, type_rows,
+  CAST(sum(type_rows) OVER (PARTITION BY nm_country) AS BIGINT) AS country_rows,
+  type_rows / sum(type_rows) OVER (PARTITION BY nm_country) AS share
+FROM (SELECT nm_country, tp_place, count(*) AS type_rows FROM conformed GROUP BY ALL)"""
