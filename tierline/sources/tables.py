@@ -14,9 +14,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline.session import ship_package
+
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` under the folder ``root``."""
+    ship_package(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 

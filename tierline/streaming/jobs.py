@@ -25,12 +25,14 @@ from tierline.plans.landing import CURRENT_COLUMNS
 from tierline.plans.layers import place_summary
 from tierline.sources.api_pages import (classify_responses, decode_responses, landed_records,
                                         quarantine_reason)
+from tierline.session import ship_package
 from tierline.streaming.store import BatchStore
 
 log = logging.getLogger(__name__)
 
 
 def _stream(spark: SparkSession, source_dir: str, schema, max_files: int) -> DataFrame:
+    ship_package(spark)
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
             .parquet(source_dir))
 
