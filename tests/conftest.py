@@ -5,6 +5,7 @@ import tempfile
 import pytest
 
 from tierline import get_spark
+from tierline.session import ship_package
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,7 @@ def spark():
     })
     session.sparkContext.setCheckpointDir(checkpoints)
     session.sparkContext.setLogLevel("ERROR")
+    ship_package(session)
     yield session
     session.stop()
     shutil.rmtree(checkpoints, ignore_errors=True)

@@ -34,6 +34,13 @@ def norm(c) -> Column:
     Composition has no JVM built-in, so this runs as an Arrow-batched pandas
     UDF that maps each distinct value of a batch once.
     """
+    from pyspark.sql import SparkSession
+
+    from tierline.session import ship_package
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
     c = F.col(c) if isinstance(c, str) else c
     return _norm_udf(c.cast("string"))
 

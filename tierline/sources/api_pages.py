@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.jsontext import as_text, decode_body, kind
 from tierline.places import RECORD_FIELDS
+from tierline.session import ship_package
 
 VALID_KINDS = ("array", "object")
 
@@ -53,6 +54,7 @@ def decode_responses(pages: DataFrame) -> DataFrame:
     ``field_kinds`` list every field of the record with its JSON kind.
     Responses are decoded where they sit; no shuffle.
     """
+    ship_package(pages.sparkSession)
     return (pages.where(F.col("status") == 200).select("response_id", "body")
             .mapInPandas(_decode_batches, DECODED_SCHEMA))
 
