@@ -4,7 +4,10 @@ summary and monitoring jobs.
 Each ``run_*`` function starts a query over ``source_dir`` (a folder that
 receives Parquet files), processes what is available, stops, and returns
 the job's stored result.  ``max_files`` bounds each micro-batch so files are
-consumed in arrival order.
+consumed in arrival order.  Per-key state lives in Spark's state store inside
+the checkpoint; each batch appends only what it changed (see
+:mod:`tierline.streaming.store`), so a batch costs its own size, not the
+table's.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from tierline.plans.layers import place_summary
 from tierline.sources.api_pages import (classify_responses, decode_responses, landed_records,
                                         quarantine_reason)
 from tierline.session import ship_package
-from tierline.streaming.store import BatchStore
+from tierline.streaming.store import BatchParts, DatedVersions
 
 log = logging.getLogger(__name__)
 
@@ -49,28 +52,16 @@ def _run(df: DataFrame, fn, checkpoint: str, stop_after: int | None = None):
 def _best():
     return F.struct("snapshot_date", "landed_at", *TRACKED_FIELDS, "updated_at")
 
+
 STATE_SCHEMA = T.StructType(
     [T.StructField("id", T.StringType())]
     + [T.StructField("snapshot_date", T.DateType()), T.StructField("landed_at", T.TimestampNTZType())]
     + [T.StructField(f, T.StringType()) for f in CONTENT_FIELDS])
-
-
-def _merge_best(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Keep, per id, the greater of the stored and the batch's best record."""
-    cols = ["snapshot_date", "landed_at", *CONTENT_FIELDS]
-    incoming = (batch.withColumn("snapshot_date", iso_date("dt_extract"))
-                .where(F.col("snapshot_date").isNotNull())
-                .groupBy("id").agg(F.max(_best()).alias("r"))
-                .select("id", *[F.col(f"r.{c}").alias(c) for c in cols]))
-    both = current.select("id", F.struct(*cols).alias("a")).join(
-        incoming.select("id", F.struct(*cols).alias("b")), "id", "full")
-    best = F.when(F.col("b").isNull(), F.col("a")).when(F.col("a").isNull(), F.col("b")) \
-        .otherwise(F.greatest("a", "b"))
-    return both.select("id", best.alias("r")).select("id", *[F.col(f"r.{c}").alias(c) for c in cols])
+_STATE_COLS = ["snapshot_date", "landed_at", *CONTENT_FIELDS]
 
 
 def current_state_view(state: DataFrame) -> DataFrame:
-    """The stored state as current-state rows with ``last_seen`` and ``active``."""
+    """Current-state rows with ``last_seen`` and ``active`` from (id, best record)."""
     latest = state.agg(F.max("snapshot_date")).first()[0]
     return state.select("id", *CONTENT_FIELDS, F.col("snapshot_date").alias("last_seen"),
                         (F.col("snapshot_date") == F.lit(latest)).alias("active"))
@@ -78,21 +69,31 @@ def current_state_view(state: DataFrame) -> DataFrame:
 
 def run_last_known_state(spark: SparkSession, source_dir: str, schema, work: str,
                          max_files: int = 1, fail_on_batch: int | None = None) -> DataFrame:
-    """Upsert the newest record of every id into a stored table as rows land.
-
-    A late row of an older date never replaces a newer one: the merge keeps
-    the greatest (date, landing time, fields) per id.  ``fail_on_batch``
-    stops the query inside that batch before its output is committed.
+    """Keep the newest record of every id as rows land.
+
+    A streaming aggregation keeps, per id, the greatest (date, landing time,
+    fields) in the state store, so a late row of an older date never replaces
+    a newer one; in update mode each batch emits only the ids it changed,
+    which are appended as that batch's part.  The stored table is the newest
+    part row per id.  ``fail_on_batch`` stops the query inside that batch
+    before its output is committed.
     """
-    store = BatchStore(spark, f"{work}/state", STATE_SCHEMA)
+    parts = BatchParts(spark, f"{work}/state", STATE_SCHEMA)
+    rows = (_stream(spark, source_dir, schema, max_files)
+            .withColumn("snapshot_date", iso_date("dt_extract"))
+            .where(F.col("snapshot_date").isNotNull()))
+    best = (rows.groupBy("id").agg(F.max(_best()).alias("r"))
+            .select("id", *[F.col(f"r.{c}").alias(c) for c in _STATE_COLS]))
 
     def apply(batch: DataFrame, batch_id: int):
         if fail_on_batch is not None and batch_id == fail_on_batch:
             raise RuntimeError(f"stopped during batch {batch_id}")
-        store.apply(batch_id, lambda cur: _merge_best(cur, batch))
+        parts.append(batch_id, batch)
 
-    _run(_stream(spark, source_dir, schema, max_files), apply, f"{work}/checkpoint")
-    return current_state_view(store.read()).select(*CURRENT_COLUMNS)
+    q = (best.writeStream.outputMode("update").foreachBatch(apply)
+         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return current_state_view(parts.newest_per_key(["id"])).select(*CURRENT_COLUMNS)
 
 
 # --- distinct places per date with a lateness limit ---------------------------
@@ -105,10 +106,13 @@ FINAL_SCHEMA = T.StructType([
     T.StructField("counted_rows", T.LongType()), T.StructField("dropped_rows", T.LongType())])
 
 
-def _final_counts(state: DataFrame) -> DataFrame:
-    return (state.groupBy("dt_extract")
+def _final_counts(parts: DataFrame) -> DataFrame:
+    per_place = parts.groupBy("dt_extract", "id").agg(F.sum("counted").alias("counted"),
+                                                     F.sum("dropped").alias("dropped"))
+    return (per_place.groupBy("dt_extract")
             .agg(F.count(F.when(F.col("counted") > 0, 1)).alias("places"),
-                 F.sum("counted").alias("counted_rows"), F.sum("dropped").alias("dropped_rows"))
+                 F.sum("counted").cast("long").alias("counted_rows"),
+                 F.sum("dropped").cast("long").alias("dropped_rows"))
             .where(F.col("counted_rows") > 0))
 
 
@@ -117,34 +121,32 @@ def run_daily_place_counts(spark: SparkSession, source_dir: str, schema, work: s
     """Distinct places per snapshot date, counting rows landed within
     ``lateness_hours`` of the date's start and dropping later ones.
 
-    State is one row per (date, id) with its counted and dropped rows.  After
-    each batch, dates whose deadline has passed the newest landing time are
-    final and their rows are appended to the final table once.
+    Each batch appends its partial (date, id, counted, dropped) rows.  Once
+    the newest landing time passes a date's deadline no row can count for it
+    any more, and the date's final row is appended to the final table once.
     """
-    state = BatchStore(spark, f"{work}/state", COUNT_SCHEMA)
-    finals = BatchStore(spark, f"{work}/final", FINAL_SCHEMA)
+    parts = BatchParts(spark, f"{work}/partials", COUNT_SCHEMA)
+    finals = BatchParts(spark, f"{work}/final", FINAL_SCHEMA)
+    deadline = F.expr(f"INTERVAL {lateness_hours} HOURS")
 
     def apply(batch: DataFrame, batch_id: int):
-        d = iso_date("dt_extract")
-        rows = (batch.withColumn("d", d).where(F.col("d").isNotNull())
-                .withColumn("ok", F.col("landed_at")
-                            < F.col("d").cast("timestamp_ntz")
-                            + F.expr(f"INTERVAL {lateness_hours} HOURS")))
+        rows = (batch.withColumn("d", iso_date("dt_extract")).where(F.col("d").isNotNull())
+                .withColumn("ok", F.col("landed_at") < F.col("d").cast("timestamp_ntz") + deadline))
         part = rows.groupBy(F.col("d").alias("dt_extract"), "id").agg(
-            F.count(F.when(F.col("ok"), 1)).alias("counted"), F.count(F.when(~F.col("ok"), 1)).alias("dropped"))
-        state.apply(batch_id, lambda cur: cur.unionByName(part).groupBy("dt_extract", "id").agg(
-            F.sum("counted").cast("long").alias("counted"),
-            F.sum("dropped").cast("long").alias("dropped")))
+            F.count(F.when(F.col("ok"), 1)).alias("counted"),
+            F.count(F.when(~F.col("ok"), 1)).alias("dropped"))
+        parts.append(batch_id, part)
         newest = batch.agg(F.max("landed_at")).first()[0]
-        if newest is not None:
-            closed = F.col("dt_extract").cast("timestamp_ntz") + F.expr(
-                f"INTERVAL {lateness_hours} HOURS") <= F.lit(newest)
-            finals.apply(batch_id, lambda cur: cur.unionByName(
-                _final_counts(state.read()).where(closed)
-                .join(cur.select("dt_extract"), "dt_extract", "left_anti")))
+        if newest is None or finals.has(batch_id):
+            return
+        done = finals.read().select("dt_extract")
+        closed = F.col("dt_extract").cast("timestamp_ntz") + deadline <= F.lit(newest)
+        fresh = (_final_counts(parts.read().where(closed))
+                 .join(done, "dt_extract", "left_anti"))
+        finals.append(batch_id, fresh)
 
     _run(_stream(spark, source_dir, schema, max_files), apply, f"{work}/checkpoint")
-    return _final_counts(state.read())
+    return _final_counts(parts.read())
 
 
 # --- dedupe within seven days ---------------------------------------------------
@@ -192,7 +194,7 @@ def run_dedupe_records(spark: SparkSession, source_dir: str, schema, work: str,
     """
     out_schema = T.StructType([T.StructField(c, T.StringType()) for c in DEDUPE_KEY]
                               + [T.StructField("first_landed", T.TimestampNTZType())])
-    passed = BatchStore(spark, f"{work}/passed", out_schema)
+    passed = BatchParts(spark, f"{work}/passed", out_schema)
     tz = spark.conf.get("spark.sql.session.timeZone")
     stream = (_stream(spark, source_dir, schema, max_files)
               .withColumn("event_time", F.col("landed_at").cast("timestamp"))
@@ -205,7 +207,7 @@ def run_dedupe_records(spark: SparkSession, source_dir: str, schema, work: str,
         passed.append(batch_id, batch)
 
     _run(deduped, apply, f"{work}/checkpoint")
-    return passed.read_parts()
+    return passed.read().drop("_batch")
 
 
 # --- hierarchy summary of the newest date -----------------------------------
@@ -214,37 +216,36 @@ LATEST_SCHEMA = T.StructType([T.StructField("dt_extract", T.StringType())]
                              + [T.StructField(f, T.StringType()) for f in RECORD_FIELDS])
 
 
-def _advance_latest(current: DataFrame, batch: DataFrame, current_date: str | None) -> DataFrame:
-    rows = batch.where(iso_date("dt_extract").isNotNull()).select(*LATEST_SCHEMA.fieldNames())
-    newest = rows.agg(F.max("dt_extract")).first()[0]
-    if newest is None or (current_date is not None and newest < current_date):
-        return current
-    if current_date is None or newest > current_date:
-        return rows.where(F.col("dt_extract") == newest)
-    return current.unionByName(rows.where(F.col("dt_extract") == newest))
-
-
 def run_hierarchy_summary(spark: SparkSession, source_dir: str, schema, column_specs: DataFrame,
                           work: str, max_files: int = 1) -> DataFrame:
     """Republish the summary of the newest snapshot date after each batch.
 
-    The stored state is the rows of the newest valid date seen; a newer date
-    replaces it, rows of older dates (however late) are ignored.  When a
-    batch changes the state, the summary is recomputed from it and replaces
-    the published table.
+    Rows of valid dates not older than the newest date seen so far are
+    appended as the batch's part; the newest date's rows (one snapshot) are
+    then conformed and summarised, and the published table is replaced when
+    the batch added rows to that date.  Rows of older dates, however late,
+    are ignored.
     """
     from tierline.sources.tables import read_table, replace_table
 
     spec = load_spec(column_specs, "places")
-    latest = BatchStore(spark, f"{work}/latest_rows", LATEST_SCHEMA)
+    rows_store = BatchParts(spark, f"{work}/rows", LATEST_SCHEMA)
     target = f"{work}/summary"
 
     def apply(batch: DataFrame, batch_id: int):
-        current = latest.read()
-        current_date = current.agg(F.max("dt_extract")).first()[0]
-        if latest.apply(batch_id, lambda cur: _advance_latest(cur, batch, current_date)):
-            replace_table(place_summary(conform(latest.read().select(*RECORD_FIELDS), spec)),
-                          target, cluster_by=["nm_state", "nm_city", "nm_country", "tp_place"])
+        stored = rows_store.read()
+        current = stored.agg(F.max("dt_extract")).first()[0]
+        rows = batch.where(iso_date("dt_extract").isNotNull()).select(*LATEST_SCHEMA.fieldNames())
+        if current is not None:
+            rows = rows.where(F.col("dt_extract") >= F.lit(current))
+        if rows.isEmpty() and not rows_store.has(batch_id):
+            return
+        rows_store.append(batch_id, rows)
+        stored = rows_store.read()
+        newest = stored.agg(F.max("dt_extract")).first()[0]
+        snapshot = stored.where(F.col("dt_extract") == F.lit(newest)).select(*RECORD_FIELDS)
+        replace_table(place_summary(conform(snapshot, spec)), target,
+                      cluster_by=["nm_state", "nm_city", "nm_country", "tp_place"])
 
     _run(_stream(spark, source_dir, schema, max_files), apply, f"{work}/checkpoint")
     return read_table(spark, target)
@@ -271,15 +272,16 @@ def run_land_api_pages(spark: SparkSession, source_dir: str, work: str,
                        max_files: int = 1) -> DataFrame:
     """Land responses continuously.
 
-    Responses are stored as they arrive; invalid ones are quarantined in the
-    same batch.  The run dates a batch touches are landed again from all
-    stored responses of those dates, so a later attempt can replace the
-    accepted response and a date lands only once all its pages succeeded;
-    the landed table is republished with those dates replaced.
+    Responses are appended as they arrive; invalid ones are quarantined in
+    the same batch.  Only the run dates a batch touches are landed again, from
+    all stored responses of those dates, so a later attempt can replace the
+    accepted response and a date lands only once all its pages succeeded.
+    Each touched date gets a new version of its landed rows (empty while the
+    run is incomplete); other dates are not rewritten.
     """
-    responses = BatchStore(spark, f"{work}/responses", RESPONSE_SCHEMA)
-    quarantine = BatchStore(spark, f"{work}/quarantine", QUARANTINE_SCHEMA)
-    landed = BatchStore(spark, f"{work}/landed", LANDED_SCHEMA)
+    responses = BatchParts(spark, f"{work}/responses", RESPONSE_SCHEMA)
+    quarantine = BatchParts(spark, f"{work}/quarantine", QUARANTINE_SCHEMA)
+    landed = DatedVersions(spark, f"{work}/landed", LANDED_SCHEMA, "dt_extract")
 
     def apply(batch: DataFrame, batch_id: int):
         responses.append(batch_id, batch)
@@ -290,11 +292,11 @@ def run_land_api_pages(spark: SparkSession, source_dir: str, work: str,
                .select(*QUARANTINE_SCHEMA.fieldNames()))
         quarantine.append(batch_id, bad)
         dates = [r[0] for r in batch.select("dt_extract").distinct().collect()]
-        pages = responses.read_parts().where(F.col("dt_extract").isin(*dates))
+        pages = responses.read().where(F.col("dt_extract").isin(*dates)).drop("_batch")
         decoded = decode_responses(pages)
         fresh = landed_records(classify_responses(pages, decoded), decoded).drop("fetched_at")
-        landed.apply(batch_id, lambda cur: cur.where(~F.col("dt_extract").isin(*dates))
-                     .unionByName(fresh))
+        for d in dates:
+            landed.write(batch_id, d, fresh.where(F.col("dt_extract") == F.lit(d)))
 
     _run(_stream(spark, source_dir, RESPONSE_SCHEMA, max_files), apply, f"{work}/checkpoint")
     return landed.read()
@@ -313,7 +315,8 @@ def run_fetch_monitor(spark: SparkSession, source_dir: str, work: str,
 
     A windowed streaming aggregation (state in the checkpoint, old windows
     dropped one hour behind the newest fetch time) in update mode; each
-    batch's updated windows replace their rows in the stored table.
+    batch appends the windows it updated, and the newest row per window and
+    status is the result.
     """
     stream = _stream(spark, source_dir, RESPONSE_SCHEMA, max_files)
     agg = (stream.withColumn("event_time", F.col("fetched_at").cast("timestamp"))
@@ -323,14 +326,12 @@ def run_fetch_monitor(spark: SparkSession, source_dir: str, work: str,
                 F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).cast("long").alias("bytes"))
            .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "status",
                    "responses", "bytes"))
-    table = BatchStore(spark, f"{work}/monitor", MONITOR_SCHEMA)
+    table = BatchParts(spark, f"{work}/monitor", MONITOR_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int):
-        table.apply(batch_id, lambda cur: cur.join(batch.select("window_start", "status"),
-                                                   ["window_start", "status"], "left_anti")
-                    .unionByName(batch))
+        table.append(batch_id, batch)
 
     q = (agg.writeStream.outputMode("update").foreachBatch(apply)
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    return table.read()
+    return table.newest_per_key(["window_start", "status"])

@@ -1,70 +1,97 @@
-"""A table whose versions are written once per micro-batch.
-
-Version folders are named by batch id plus an attempt tag; a version counts
-once its ``_SUCCESS`` marker exists.  Applying a batch that already has a
-complete version is a no-op, and an attempt interrupted mid-write leaves an
-incomplete folder that readers ignore, so a restarted stream neither loses
-nor doubles a batch.  Each batch rewrites the table from the previous
-version (a copy-on-write merge); keyed merges are joins on the key.
+"""Idempotent per-batch outputs of streaming jobs.
+
+``BatchParts`` keeps what each micro-batch emitted as one part folder named by
+batch id (plus an attempt tag), marked complete by ``_SUCCESS``.  Appending a
+batch that already has a complete part is a no-op, and an attempt interrupted
+mid-write leaves an incomplete folder that readers ignore, so a stream
+restarted from its checkpoint neither loses nor doubles a batch.  Parts are
+append-only: a batch writes only its own rows, never the whole table.  A
+``_batch`` column records which batch wrote a row, so readers can take the
+newest value per key.
+
+``DatedVersions`` keeps one version folder per (date, batch): a batch that
+recomputes some dates writes only those dates, and readers take the newest
+complete version of every date.
 """
 
 from __future__ import annotations
 
+import urllib.parse
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierline.sources.tables import list_dirs, path_exists
 
 
-class BatchStore:
-    def __init__(self, spark: SparkSession, path: str, schema):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+def _complete(spark: SparkSession, path: str) -> dict[int, str]:
+    """Batch id -> first complete part folder under ``path``."""
+    out: dict[int, str] = {}
+    for name in list_dirs(spark, path):
+        if name.startswith("b=") and path_exists(spark, f"{path}/{name}/_SUCCESS"):
+            out.setdefault(int(name[2:].split("-")[0]), name)
+    return out
 
-    def _complete(self) -> list[tuple[int, str]]:
-        out = []
-        for name in list_dirs(self.spark, self.path):
-            if name.startswith("b=") and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append((int(name[2:].split("-")[0]), name))
-        return sorted(out)
 
-    def latest_batch(self) -> int | None:
-        done = self._complete()
-        return done[-1][0] if done else None
-
-    def read(self) -> DataFrame:
-        done = self._complete()
-        if not done:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{done[-1][1]}")
+class BatchParts:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.schema = T.StructType(list(schema.fields) + [T.StructField("_batch", T.LongType())])
 
-    def apply(self, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> bool:
-        """Write ``merge(current)`` as the version of ``batch_id``; skip a
-        batch that is already applied.  Returns whether it wrote."""
-        done = self._complete()
-        if any(b == batch_id for b, _ in done):
-            return False
-        current = self.read()
-        new = merge(current).select(*[f.name for f in self.schema.fields])
-        new.write.mode("errorifexists").parquet(
-            f"{self.path}/b={batch_id:012d}-{uuid.uuid4().hex[:8]}")
-        return True
+    def has(self, batch_id: int) -> bool:
+        return batch_id in _complete(self.spark, self.path)
 
     def append(self, batch_id: int, rows: DataFrame) -> bool:
-        """Store ``rows`` as the part of ``batch_id`` (skipped when present)."""
-        if any(b == batch_id for b, _ in self._complete()):
+        """Store ``rows`` as the part of ``batch_id``; skipped when present."""
+        if self.has(batch_id):
             return False
-        rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(
-            f"{self.path}/b={batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        cols = [f.name for f in self.schema.fields if f.name != "_batch"]
+        (rows.select(*cols, F.lit(batch_id).cast("long").alias("_batch"))
+         .write.mode("errorifexists")
+         .parquet(f"{self.path}/b={batch_id:012d}-{uuid.uuid4().hex[:8]}"))
         return True
 
-    def read_parts(self) -> DataFrame:
-        """Union of every batch's part written by :meth:`append` (one per batch)."""
-        parts: dict[int, str] = {}
-        for b, name in self._complete():
-            parts.setdefault(b, name)
+    def read(self) -> DataFrame:
+        """Every row of every complete part (one part per batch)."""
+        parts = _complete(self.spark, self.path)
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(
             *[f"{self.path}/{n}" for n in parts.values()])
+
+    def newest_per_key(self, keys: list[str]) -> DataFrame:
+        """The row written by the latest batch for each key."""
+        rows = self.read()
+        cols = [c for c in rows.columns if c not in keys and c != "_batch"]
+        best = F.max_by(F.struct(*cols), F.col("_batch")).alias("r")
+        return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"r.{c}") for c in cols])
+
+
+class DatedVersions:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, date_col: str):
+        self.spark, self.path, self.schema, self.date_col = spark, path.rstrip("/"), schema, date_col
+
+    def _folder(self, date: str) -> str:
+        return f"{self.path}/d={urllib.parse.quote(date, safe='-')}"
+
+    def write(self, batch_id: int, date: str, rows: DataFrame) -> bool:
+        """Store ``rows`` (all of one date) as that date's version of ``batch_id``."""
+        if batch_id in _complete(self.spark, self._folder(date)):
+            return False
+        (rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists")
+         .parquet(f"{self._folder(date)}/b={batch_id:012d}-{uuid.uuid4().hex[:8]}"))
+        return True
+
+    def read(self) -> DataFrame:
+        """The newest complete version of every date."""
+        paths = []
+        for name in list_dirs(self.spark, self.path):
+            folder = f"{self.path}/{name}"
+            versions = _complete(self.spark, folder)
+            if versions:
+                paths.append(f"{folder}/{versions[max(versions)]}")
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
