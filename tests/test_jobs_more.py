@@ -216,3 +216,25 @@ def test_daily_run_end_to_end(spark, data_dir):
             for r in landed if r[2] == newest]
     got = Counter(map(tuple, landing.daily_run_end_to_end(spark, root).collect()))
     assert got == _summary(keys)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_conformed_column_profile(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    conf = layers.conform_latest_snapshot(spark, root)
+    types = dict(conf.dtypes)
+    rows = conf.collect()
+    want = {}
+    for c in conf.columns:
+        vals = [r[c] for r in rows if r[c] is not None]
+        if types[c] == "string":
+            lens = [len(v) for v in vals]
+            want[c] = (len(vals), len(set(vals)), min(lens, default=None),
+                       max(lens, default=None), None, None)
+        else:
+            finite = [v for v in vals if not math.isnan(v)]
+            distinct = len({("nan" if math.isnan(v) else v) for v in vals})
+            want[c] = (len(vals), distinct, None, None, min(finite, default=None),
+                       max(finite, default=None))
+    got = {r[0]: tuple(r[1:]) for r in cr.conformed_column_profile(spark, root).collect()}
+    assert got == want
