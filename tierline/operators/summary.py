@@ -134,3 +134,12 @@ def hierarchy_rollup(df: DataFrame, levels: list[str], category: str,
         cond = F.col("__gid") == gid
         level = F.when(cond, F.lit(name)) if level is None else level.when(cond, F.lit(name))
     return agg.select(level.alias("level"), *keys, count_col)
+
+
+def partition_count(df: DataFrame, keys: list[str], name: str,
+                    broadcast_limit: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` with ``name`` = the number of rows sharing its ``keys`` (NULL a
+    value), as ``COUNT(*) OVER (PARTITION BY keys)`` gives, planned as an
+    aggregate joined back with NULL-safe equality."""
+    counts = checkpointed(key_combinations(df.select(*keys), keys, name))
+    return null_safe_join(df, counts, keys, broadcast_limit, small_rows=counts.count())

@@ -95,3 +95,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col).parquet(path))
 
+
+
+def materialize(spark: SparkSession, query: str, target: str,
+                cluster_by: list[str] | None = None) -> DataFrame:
+    """Run a SQL query and replace the table at ``target`` with its result.
+
+    The replacement goes through :func:`replace_table`, so a failing query
+    leaves the previous table readable; errors are raised, never swallowed.
+    """
+    replace_table(spark.sql(query), target, cluster_by=cluster_by)
+    return read_table(spark, target)
