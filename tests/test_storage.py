@@ -92,3 +92,14 @@ def test_type_classifier_held_out_accuracy(spark, data_dir):
     share = (held.groupBy("label").count().agg(F.max("count")).first()[0]) / held.count()
     assert acc >= 0.55 and acc > share
     assert pred.where(~F.col("predicted_type").isin(*PLACE_TYPES)).count() == 0
+
+
+def test_latest_landed_reads_one_folder(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    history = new_work_dir(spark, "history") + "/h"
+    landing.write_history(inputs.place_snapshots(spark, root), history)
+    df = landing.read_latest_landed(spark, history)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "= 2024-07-09)" in plan and "PartitionFilters" in plan
+    assert sorted(map(str, df.collect())) == sorted(map(str, inputs.latest_records(spark, root)
+                                                        .collect()))

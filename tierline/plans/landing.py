@@ -18,7 +18,6 @@ from tierline.functions.casts import iso_date
 from tierline.places import RECORD_FIELDS
 from tierline.plans.history import last_known_state
 from tierline.plans.layers import conform_records, publish_summary
-from tierline.sources.snapshots import latest_snapshot
 from tierline.plans import inputs
 from tierline.session import checkpointed, new_work_dir
 from tierline.sources.api_pages import (classify_responses, decode_responses, landed_records,
@@ -251,7 +250,7 @@ def run_daily(spark: SparkSession, pages: DataFrame, column_specs: DataFrame,
         log.warning("%s", err)
         if run_date in str(err):
             raise
-    records = latest_snapshot(read_history(spark, history_path))
+    records = read_latest_landed(spark, history_path)
     conformed = conform_records(records, column_specs, f"{work}/conformed")
     return publish_summary(conformed, f"{work}/summary")
 
@@ -300,3 +299,19 @@ def _interrupted_landing(spark: SparkSession, pages: DataFrame, history_path: st
                   F.raise_error(F.lit("stopped while writing"))).otherwise(F.col("id"))
     write_history(rows.withColumn("landed_at", F.localtimestamp()).withColumn("id", stop),
                   history_path)
+
+
+def read_latest_landed(spark: SparkSession, history_path: str) -> DataFrame:
+    """Records of the newest valid date of a landed history folder.
+
+    The date comes from the partition folder names (a listing, no data
+    read), and only that folder is scanned.  Fails when no dated folder
+    exists.
+    """
+    from tierline.sources.json_snapshots import snapshot_dates
+
+    dates = snapshot_dates(spark, history_path, "dt_extract")
+    if not dates:
+        raise FileNotFoundError(f"no dated snapshot under {history_path}")
+    return (spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
+            .where(F.col("dt_extract") == F.lit(dates[-1])).select(*RECORD_FIELDS))

@@ -33,11 +33,18 @@ def snapshot_dates(spark: SparkSession, path: str, partition_col: str = "dt_extr
     """Valid snapshot dates present as ``<partition_col>=<date>`` folders."""
     import re
 
+    import datetime as dt
+    import urllib.parse
+
     out = []
     for name in list_dirs(spark, path):
         if name.startswith(partition_col + "="):
-            value = name.split("=", 1)[1]
+            value = urllib.parse.unquote(name.split("=", 1)[1])
             if re.match(ISO_DATE_TEXT, value):
+                try:
+                    dt.date.fromisoformat(value)
+                except ValueError:
+                    continue
                 out.append(value)
     return sorted(out)
 
