@@ -158,3 +158,21 @@ SELECT nm_country, nm_state, nm_city, tp_place,
   count(*) OVER (PARTITION BY nm_country) AS qt_total_country,
   count(*) OVER (PARTITION BY tp_place) AS qt_total_type
 FROM conformed"""
+
+
+def summary_file_ranges(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publish the summary, then report each stored file's rows and the first
+    and last (state, city, country, type) key it holds.
+
+    With the clustered layout the files' key ranges do not overlap, so a
+    reader filtering on state touches few files; this report shows it.
+    """
+    work = target or new_work_dir(spark, "summary_files")
+    summary = place_hierarchy_summary(spark, root, work)
+    key = F.struct(*[F.col(k) for k in SUMMARY_CLUSTER_KEYS])
+    return (summary.withColumn("file", F.input_file_name())
+            .groupBy("file").agg(F.count(F.lit(1)).alias("rows"),
+                                 F.min(key).alias("first_key"), F.max(key).alias("last_key"))
+            .select(F.regexp_extract("file", r"([^/]+)$", 1).alias("file"), "rows",
+                    *[F.col(f"first_key.{k}").alias(f"first_{k}") for k in SUMMARY_CLUSTER_KEYS],
+                    *[F.col(f"last_key.{k}").alias(f"last_{k}") for k in SUMMARY_CLUSTER_KEYS]))
