@@ -103,3 +103,19 @@ def test_latest_landed_reads_one_folder(spark, data_dir):
     assert "= 2024-07-09)" in plan and "PartitionFilters" in plan
     assert sorted(map(str, df.collect())) == sorted(map(str, inputs.latest_records(spark, root)
                                                         .collect()))
+
+
+def test_hot_key_spreads_over_files(spark):
+    # Nine in ten rows share one key combination.
+    rows = [("A", "S", "C", "micro", i) for i in range(900)] + \
+           [("B", f"S{i % 7}", "C", "pub", i) for i in range(100)]
+    df = spark.createDataFrame(rows, "nm_country string, nm_state string, nm_city string, "
+                                     "tp_place string, n int")
+    df = df.withColumn("__split", F.xxhash64("n"))
+    target = new_work_dir(spark, "hot") + "/t"
+    replace_table(df, target, cluster_by=["nm_state", "nm_city", "nm_country", "tp_place"],
+                  split_by="__split")
+    stored = read_table(spark, target)
+    assert "__split" not in stored.columns and stored.count() == 1000
+    per_file = stored.groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in per_file) < 500

@@ -79,15 +79,17 @@ def null_safe_join(big: DataFrame, small: DataFrame, keys: list[str],
 
 def hierarchy_counts(df: DataFrame, levels: list[str], category: str,
                      level_labels: list[str], category_label: str,
-                     broadcast_limit: int = BROADCAST_ROWS) -> DataFrame:
-    """One row per input row: the key columns and the ``2n + 1`` counts."""
+                     broadcast_limit: int = BROADCAST_ROWS,
+                     carry: list[str] | None = None) -> DataFrame:
+    """One row per input row: the key columns and the ``2n + 1`` counts
+    (plus any ``carry`` columns of the input, e.g. a layout key)."""
     keys = levels + [category]
     specs = count_specs(levels, category, level_labels, category_label)
-    rows = df.select(*keys)
+    rows = df.select(*keys, *(carry or []))
     combos = checkpointed(totals_over_combinations(key_combinations(rows, keys), specs))
     joined = null_safe_join(rows, combos.drop("qt_rows"), keys, broadcast_limit,
                             small_rows=combos.count())
-    return joined.select(*keys, *[name for name, _ in specs])
+    return joined.select(*keys, *[name for name, _ in specs], *(carry or []))
 
 
 def hierarchy_counts_by_window(df: DataFrame, levels: list[str], category: str,

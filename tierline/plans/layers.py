@@ -24,10 +24,18 @@ from tierline.sources.tables import read_table, replace_table
 SUMMARY_CLUSTER_KEYS = ["nm_state", "nm_city", "nm_country", "tp_place"]
 
 
-def place_summary(conformed: DataFrame) -> DataFrame:
-    """Counts per conformed row by city, state, country and type."""
+def place_summary(conformed: DataFrame, split_col: str | None = None) -> DataFrame:
+    """Counts per conformed row by city, state, country and type.
+
+    With ``split_col`` the result also carries a hash of each conformed row,
+    a deterministic value that lets the clustered write split rows of one
+    hot key combination over several files.
+    """
+    if split_col:
+        conformed = conformed.withColumn(split_col, F.xxhash64(*conformed.columns))
     return hierarchy_counts(conformed, ["nm_country", "nm_state", "nm_city"], "tp_place",
-                            ["country", "state", "city"], "type")
+                            ["country", "state", "city"], "type",
+                            carry=[split_col] if split_col else None)
 
 
 def conform_records(records: DataFrame, column_specs: DataFrame, target: str,
@@ -47,7 +55,8 @@ def conform_records(records: DataFrame, column_specs: DataFrame, target: str,
 def publish_summary(conformed: DataFrame, target: str) -> DataFrame:
     """Replace the summary table at ``target``, clustered by state, city,
     country and type, and return it as stored."""
-    replace_table(place_summary(conformed), target, cluster_by=SUMMARY_CLUSTER_KEYS)
+    replace_table(place_summary(conformed, "__split"), target, cluster_by=SUMMARY_CLUSTER_KEYS,
+                  split_by="__split", expected_rows=conformed.count())
     return read_table(conformed.sparkSession, target)
 
 

@@ -51,20 +51,34 @@ def _complete_versions(spark: SparkSession, path: str) -> list[str]:
     return out
 
 
+# Rows per file aimed at when a clustered table is range-partitioned.
+ROWS_PER_FILE = 4_000_000
+
+
 def replace_table(df: DataFrame, path: str, cluster_by: list[str] | None = None,
-                  partition_by: list[str] | None = None) -> str:
+                  partition_by: list[str] | None = None, split_by: str | None = None,
+                  expected_rows: int | None = None) -> str:
     """Replace the table at ``path`` in full, data and schema.
 
     The rows are written to a new version folder; only when that write
     succeeds does the version become the one readers see.  With
     ``cluster_by`` the rows are range-partitioned and sorted on those keys so
-    each file covers a narrow key range.  Returns the version folder.
+    each file covers a narrow key range.  ``split_by`` names a column of
+    deterministic per-row values used as the last range key (and dropped
+    before writing), so one key value holding many rows spreads over
+    several files instead of one task.  ``expected_rows`` sizes the number of
+    range partitions.  Returns the version folder.
     """
     version = f"v={time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
     target = f"{path}/{version}"
     if cluster_by:
-        n = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-        df = df.repartitionByRange(int(n), *cluster_by).sortWithinPartitions(*cluster_by)
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if expected_rows:
+            n = max(n, -(-expected_rows // ROWS_PER_FILE))
+        keys = [*cluster_by, split_by] if split_by else cluster_by
+        df = df.repartitionByRange(n, *keys).sortWithinPartitions(*cluster_by)
+        if split_by:
+            df = df.drop(split_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
