@@ -202,3 +202,18 @@ def test_spec_issue_table(spark):
                    ("bad", 2, "duplicate_output"), ("bad", 3, "duplicate_output"),
                    ("bad", 1, "repeated_source"), ("bad", 4, "repeated_source"),
                    ("bad", 5, "duplicate_output")}
+
+
+def test_exact_median(spark):
+    import statistics
+
+    from tierline.operators.quantiles import exact_median
+    rows = [("a", 1.0), ("a", 2.0), ("a", 2.0), ("a", 9.0), ("b", 5.0), ("b", None),
+            ("c", 3.0), ("c", 1.0), ("c", 2.0), ("c", 2.0), ("c", 2.0), (None, 4.0), (None, 6.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r[0]: r[1] for r in exact_median(df, ["g"], "v", "m").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = [v for k, v in rows if k == g and v is not None]
+        want[g] = statistics.median(vals)
+    assert got == want

@@ -14,7 +14,9 @@ from pyspark.sql.window import Window
 from tierline.functions.geo import haversine_km, valid_position
 from tierline.functions.text import norm
 from tierline.operators.summary import distinct_hierarchy_counts, hierarchy_rollup
+from tierline.operators.quantiles import exact_median
 from tierline.plans import inputs
+from tierline.session import checkpointed
 from tierline.sources.snapshots import CONFORMED_LATEST_SQL, VALID_POSITION_SQL
 
 LAT, LON = "ft_latitude", "ft_longitude"
@@ -135,14 +137,14 @@ def impute_missing_coordinates(spark: SparkSession, root: str) -> DataFrame:
 def coordinate_outliers(spark: SparkSession, root: str, max_km: float = 50.0) -> DataFrame:
     """Valid rows more than ``max_km`` from the median position of their city.
 
-    The medians are exact (Spark's ``median`` keeps a count per distinct
-    value and merges partial maps, so a hot city costs its distinct
-    positions, not its rows).
+    The medians are exact and computed from counted distinct values with a
+    running-sum window (see :mod:`tierline.operators.quantiles`), so a hot
+    city spills rather than holding its values in one task's memory.
     """
     c = with_city_key(valid_rows(inputs.conformed_latest(spark, root))).where("has_city")
-    centres = (c.groupBy(*CITY_KEY)
-               .agg(F.median(F.col(LAT).cast("double")).alias("c_lat"),
-                    F.median(F.col(LON).cast("double")).alias("c_lon")))
+    c = checkpointed(c.select("id_place", "nm_city", LAT, LON, *CITY_KEY))
+    centres = (exact_median(c, CITY_KEY, LAT, "c_lat")
+               .join(exact_median(c, CITY_KEY, LON, "c_lon"), CITY_KEY))
     d = haversine_km(LAT, LON, "c_lat", "c_lon")
     return (c.join(centres, CITY_KEY).withColumn("distance_km", d)
             .where(F.col("distance_km") > max_km)
