@@ -88,3 +88,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("tierline", os.path.relpath(full, pkg)))
     sc.addPyFile(out)
     _SHIPPED.add(app)
+
+
+def broadcast_if_small(df, max_rows: int):
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+
+    Counting reads ``df``; callers pass small or checkpointed tables.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.count() <= max_rows else df
