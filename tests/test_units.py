@@ -217,3 +217,20 @@ def test_exact_median(spark):
         vals = [v for k, v in rows if k == g and v is not None]
         want[g] = statistics.median(vals)
     assert got == want
+
+
+def test_batch_parts_compaction(spark):
+    from pyspark.sql import types as T
+
+    from tierline.session import new_work_dir
+    from tierline.streaming.store import BatchParts
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    parts = BatchParts(spark, new_work_dir(spark, "parts") + "/p", schema)
+    parts.append(0, spark.createDataFrame([("a", 1), ("b", 1)], schema))
+    parts.append(1, spark.createDataFrame([("a", 2)], schema))
+    assert not parts.append(1, spark.createDataFrame([("a", 99)], schema))
+    assert parts.compact(["k"]) == 1
+    parts.append(2, spark.createDataFrame([("b", 3), ("c", 3)], schema))
+    newest = {r.k: r.v for r in parts.newest_per_key(["k"]).collect()}
+    assert newest == {"a": 2, "b": 3, "c": 3}
+    assert parts.read().count() == 4

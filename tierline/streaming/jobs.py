@@ -40,7 +40,15 @@ def _stream(spark: SparkSession, source_dir: str, schema, max_files: int) -> Dat
             .parquet(source_dir))
 
 
-def _run(df: DataFrame, fn, checkpoint: str, stop_after: int | None = None):
+# Batches between compactions of a job's stored parts.
+COMPACT_EVERY = 8
+
+
+def _compact_now(batch_id: int) -> bool:
+    return batch_id % COMPACT_EVERY == COMPACT_EVERY - 1
+
+
+def _run(df: DataFrame, fn, checkpoint: str):
     q = (df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -89,6 +97,8 @@ def run_last_known_state(spark: SparkSession, source_dir: str, schema, work: str
         if fail_on_batch is not None and batch_id == fail_on_batch:
             raise RuntimeError(f"stopped during batch {batch_id}")
         parts.append(batch_id, batch)
+        if _compact_now(batch_id):
+            parts.compact(["id"])
 
     q = (best.writeStream.outputMode("update").foreachBatch(apply)
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
@@ -136,6 +146,8 @@ def run_daily_place_counts(spark: SparkSession, source_dir: str, schema, work: s
             F.count(F.when(F.col("ok"), 1)).alias("counted"),
             F.count(F.when(~F.col("ok"), 1)).alias("dropped"))
         parts.append(batch_id, part)
+        if _compact_now(batch_id):
+            parts.compact()
         newest = batch.agg(F.max("landed_at")).first()[0]
         if newest is None or finals.has(batch_id):
             return
@@ -205,6 +217,8 @@ def run_dedupe_records(spark: SparkSession, source_dir: str, schema, work: str,
 
     def apply(batch: DataFrame, batch_id: int):
         passed.append(batch_id, batch)
+        if _compact_now(batch_id):
+            passed.compact()
 
     _run(deduped, apply, f"{work}/checkpoint")
     return passed.read().drop("_batch")
@@ -285,6 +299,8 @@ def run_land_api_pages(spark: SparkSession, source_dir: str, work: str,
 
     def apply(batch: DataFrame, batch_id: int):
         responses.append(batch_id, batch)
+        if _compact_now(batch_id):
+            responses.compact(["response_id"])
         decoded_batch = decode_responses(batch)
         bad = (classify_responses(batch, decoded_batch)
                .withColumn("reason", quarantine_reason())
@@ -330,6 +346,8 @@ def run_fetch_monitor(spark: SparkSession, source_dir: str, work: str,
 
     def apply(batch: DataFrame, batch_id: int):
         table.append(batch_id, batch)
+        if _compact_now(batch_id):
+            table.compact(["window_start", "status"])
 
     q = (agg.writeStream.outputMode("update").foreachBatch(apply)
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())

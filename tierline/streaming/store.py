@@ -9,6 +9,12 @@ append-only: a batch writes only its own rows, never the whole table.  A
 ``_batch`` column records which batch wrote a row, so readers can take the
 newest value per key.
 
+Every few batches the parts are compacted: the rows read so far (only the
+newest per key, when keys are given) are written once more as a base
+version tagged with the last batch it covers, and readers then read the
+newest complete base plus the parts after it, so a read costs the live rows
+and recent changes, not the whole history of batches.
+
 ``DatedVersions`` keeps one version folder per (date, batch): a batch that
 recomputes some dates writes only those dates, and readers take the newest
 complete version of every date.
@@ -53,20 +59,54 @@ class BatchParts:
          .parquet(f"{self.path}/b={batch_id:012d}-{uuid.uuid4().hex[:8]}"))
         return True
 
+    def _base(self) -> tuple[int, str] | None:
+        bases = {}
+        for name in list_dirs(self.spark, f"{self.path}/base"):
+            if name.startswith("c=") and path_exists(self.spark,
+                                                     f"{self.path}/base/{name}/_SUCCESS"):
+                bases.setdefault(int(name[2:].split("-")[0]), name)
+        if not bases:
+            return None
+        upto = max(bases)
+        return upto, f"{self.path}/base/{bases[upto]}"
+
     def read(self) -> DataFrame:
-        """Every row of every complete part (one part per batch)."""
-        parts = _complete(self.spark, self.path)
-        if not parts:
+        """The newest compacted base and every complete part written after it."""
+        base = self._base()
+        upto = base[0] if base else -1
+        paths = [base[1]] if base else []
+        paths += [f"{self.path}/{n}" for b, n in _complete(self.spark, self.path).items()
+                  if b > upto]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(
-            *[f"{self.path}/{n}" for n in parts.values()])
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    @staticmethod
+    def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+        cols = [c for c in rows.columns if c not in keys]
+        best = F.max_by(F.struct(*cols), F.col("_batch")).alias("r")
+        return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"r.{c}") for c in cols])
 
     def newest_per_key(self, keys: list[str]) -> DataFrame:
         """The row written by the latest batch for each key."""
+        return self._newest(self.read(), keys).drop("_batch")
+
+    def compact(self, keys: list[str] | None = None) -> int | None:
+        """Write the current rows (newest per key when ``keys`` are given) as a
+        base covering every complete part; returns the last batch covered."""
+        parts = _complete(self.spark, self.path)
+        if not parts:
+            return None
+        upto = max(parts)
+        base = self._base()
+        if base and base[0] >= upto:
+            return base[0]
         rows = self.read()
-        cols = [c for c in rows.columns if c not in keys and c != "_batch"]
-        best = F.max_by(F.struct(*cols), F.col("_batch")).alias("r")
-        return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"r.{c}") for c in cols])
+        if keys:
+            rows = self._newest(rows, keys)
+        (rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists")
+         .parquet(f"{self.path}/base/c={upto:012d}-{uuid.uuid4().hex[:8]}"))
+        return upto
 
 
 class DatedVersions:
