@@ -8,7 +8,8 @@ no date line, and the join only emits pairs that are at most a few cube
 widths apart, so its output grows with the number of genuinely close pairs
 rather than with the square of a dense city's size.
 
-* Radius search uses one grid whose cube side is the chord of the radius.
+* Radius search uses one grid whose cube side is the chord of the radius,
+  over distinct positions rather than points.
 * Nearest-neighbour search starts with ~10 m cubes and escalates: a point is
   settled once its best candidate is within ``h`` (every point outside the
   27 cubes is farther than ``h``); the rest move to a 16x coarser grid.  The
@@ -57,31 +58,36 @@ def chord(p: str, q: str) -> Column:
     return F.sqrt(sum((F.col(f"{p}{a}") - F.col(f"{q}{a}")) ** 2 for a in "xyz"))
 
 
-def within_radius_pairs(points: DataFrame, id_col: str, lat: str, lon: str,
-                        km: float) -> DataFrame:
-    """(a_id, a_lat, a_lon, b_id) for points of different ids at most ``km`` apart."""
-    h = chord_of_km(km) * (1 + 1e-9)
-    a = with_unit_vector(points.select(F.col(id_col).alias("a_id"), F.col(lat).alias("a_lat"),
-                                       F.col(lon).alias("a_lon")), "a_lat", "a_lon", "a_")
-    b = with_unit_vector(points.select(F.col(id_col).alias("b_id"), F.col(lat).alias("b_lat"),
-                                       F.col(lon).alias("b_lon")), "b_lat", "b_lon", "b_")
-    probe = a.withColumn("cell", neighbour_cells("a_", h))
-    build = b.withColumn("cell", cell("b_", h))
-    pairs = probe.join(build, "cell").where(F.col("a_id") != F.col("b_id"))
-    return (pairs.where(haversine_km("a_lat", "a_lon", "b_lat", "b_lon") <= km)
-            .select("a_id", "a_lat", "a_lon", "b_id"))
-
-
 def neighbours_within(points: DataFrame, id_col: str, lat: str, lon: str, km: float,
                       out: str) -> DataFrame:
-    """Every point with the number of distinct other ids within ``km``."""
-    pairs = within_radius_pairs(points, id_col, lat, lon, km)
-    counts = (pairs.groupBy("a_id", "a_lat", "a_lon").agg(F.countDistinct("b_id").alias(out))
-              .withColumnRenamed("a_id", id_col).withColumnRenamed("a_lat", lat)
-              .withColumnRenamed("a_lon", lon))
-    keys = [id_col, lat, lon]
-    return (points.select(*keys).join(counts, keys, "left")
-            .select(*keys, F.coalesce(F.col(out), F.lit(0)).cast("long").alias(out)))
+    """Every point with the number of distinct other ids within ``km``.
+
+    Every point at one position has the same neighbourhood, so the work is
+    done per distinct position: position pairs within ``km`` (a position is
+    its own pair) are found on the grid, each pair brings the ids of its far
+    position, and the distinct ids per position, minus the point's own id,
+    is the answer for each point there.  A position shared by many ids costs
+    those ids once, not their square.
+    """
+    h = chord_of_km(km) * (1 + 1e-9)
+    pts = points.select(F.col(id_col).alias("id"), F.col(lat).alias("lat"),
+                        F.col(lon).alias("lon")).distinct()
+    positions = with_unit_vector(pts.select("lat", "lon").distinct(), "lat", "lon")
+    a = positions.select(F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"),
+                         *[F.col(c).alias(f"a_{c}") for c in "xyz"])
+    b = positions.select(F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"),
+                         *[F.col(c).alias(f"b_{c}") for c in "xyz"])
+    pairs = (a.withColumn("cell", neighbour_cells("a_", h))
+             .join(b.withColumn("cell", cell("b_", h)), "cell")
+             .where(haversine_km("a_lat", "a_lon", "b_lat", "b_lon") <= km)
+             .select("a_lat", "a_lon", "b_lat", "b_lon"))
+    ids_at = pts.select(F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"), "id")
+    reach = (pairs.join(ids_at, ["b_lat", "b_lon"]).select("a_lat", "a_lon", "id").distinct()
+             .groupBy("a_lat", "a_lon").agg(F.count(F.lit(1)).alias("ids_near")))
+    result = (pts.join(reach, (pts["lat"] == reach["a_lat"]) & (pts["lon"] == reach["a_lon"]))
+              .select(F.col("id").alias(id_col), F.col("lat").alias(lat), F.col("lon").alias(lon),
+                      (F.col("ids_near") - 1).cast("long").alias(out)))
+    return result
 
 
 # Cube sides of the nearest-neighbour search: ~10 m, then 16x coarser each
