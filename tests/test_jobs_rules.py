@@ -249,3 +249,23 @@ def test_last_known_state(spark, data_dir, folder):
     want = {i: (*v, d, d == latest) for i, (v, d) in cur.items()}
     got = {r[0]: tuple(r[1:]) for r in history.place_last_known_state(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_versions_extend_like_a_rebuild(spark, data_dir, folder):
+    from pyspark.sql import functions as F
+
+    from tierline.operators.history import (day_records, extend_versions, snapshot_dates,
+                                            versions)
+    from tierline.plans import inputs
+    root = f"{data_dir}/{folder}"
+    history = inputs.place_snapshots(spark, root)
+    dates = snapshot_dates(history)
+    last = dates.agg(F.max("snapshot_date")).first()[0]
+    records = day_records(history)
+    before = versions(records.where(F.col("snapshot_date") < F.lit(last)),
+                      dates.where(F.col("snapshot_date") < F.lit(last)))
+    extended = extend_versions(before, records.where(F.col("snapshot_date") == F.lit(last)), last)
+    rebuilt = versions(records, dates)
+    assert Counter(map(tuple, extended.select(rebuilt.columns).collect())) == \
+        Counter(map(tuple, rebuilt.collect()))

@@ -119,3 +119,33 @@ def test_hot_key_spreads_over_files(spark):
     assert "__split" not in stored.columns and stored.count() == 1000
     per_file = stored.groupBy(F.input_file_name()).count().collect()
     assert max(r["count"] for r in per_file) < 500
+
+
+def test_reconform_one_date_keeps_the_others(spark, data_dir):
+    from tierline.plans import history
+    root = f"{data_dir}/sf0.01"
+    target = new_work_dir(spark, "dated") + "/places"
+    full = history.conform_snapshot_history(spark, root, target)
+    before = sorted(map(str, full.where("dt_extract <> DATE'2024-06-22'").collect()))
+    files_before = {f for f in spark.read.parquet(target).inputFiles() if "2024-06-22" not in f}
+    history.reconform_date(spark, root, "2024-06-22", target)
+    after = history.read_dated(spark, target, full)
+    assert sorted(map(str, after.where("dt_extract <> DATE'2024-06-22'").collect())) == before
+    assert {f for f in spark.read.parquet(target).inputFiles() if "2024-06-22" not in f} \
+        == files_before
+    assert after.where("dt_extract = DATE'2024-06-22'").count() == 502
+
+
+def test_update_version_history(spark, data_dir):
+    from tierline.operators.history import day_records, snapshot_dates, versions
+    from tierline.plans import history
+    root = f"{data_dir}/sf0.01"
+    h = inputs.place_snapshots(spark, root)
+    target = new_work_dir(spark, "versions") + "/v"
+    dates = snapshot_dates(h).where("snapshot_date < DATE'2024-07-09'")
+    records = day_records(h).where("snapshot_date < DATE'2024-07-09'")
+    replace_table(versions(records, dates), target)
+    got = history.update_version_history(spark, root, target, "2024-07-09")
+    want = versions(day_records(h), snapshot_dates(h))
+    assert sorted(map(str, got.select(want.columns).collect())) == \
+        sorted(map(str, want.collect()))
