@@ -149,3 +149,14 @@ def test_update_version_history(spark, data_dir):
     want = versions(day_records(h), snapshot_dates(h))
     assert sorted(map(str, got.select(want.columns).collect())) == \
         sorted(map(str, want.collect()))
+
+
+def test_landing_writes_one_folder_per_landed_date(spark, data_dir):
+    from tierline.sources.tables import list_dirs
+    root = f"{data_dir}/sf0.01"
+    work = new_work_dir(spark, "landing")
+    rows = landing.land_api_pages(spark, root, work)
+    folders = list_dirs(spark, f"{work}/landed")
+    dates = sorted(r[0] for r in rows.select("dt_extract").distinct().collect())
+    assert folders == [f"dt_extract={d}" for d in dates] and "2024-07-11" not in dates
+    assert read_table(spark, f"{work}/quarantine").count() > 0

@@ -22,7 +22,7 @@ from tierline.plans import inputs
 from tierline.session import checkpointed, new_work_dir
 from tierline.sources.api_pages import (classify_responses, decode_responses, landed_records,
                                         quarantine_reason)
-from tierline.sources.tables import overwrite_partitions, replace_table, read_table
+from tierline.sources.tables import list_dirs, overwrite_partitions, read_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -40,21 +40,54 @@ def decoded_pages(pages: DataFrame) -> DataFrame:
     return checkpointed(decode_responses(pages))
 
 
-def land_api_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Rows landed from the API responses (accepted responses of landed dates)."""
-    pages = inputs.api_pages(spark, root)
-    decoded = decoded_pages(pages)
-    classified = classify_responses(pages, decoded)
-    return landed_records(classified, decoded).drop("fetched_at")
+LANDED_COLUMNS = ["response_id", "rec_index", "dt_extract", *RECORD_FIELDS]
 
 
-def quarantine_api_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Every response landing does not use, with the first reason that applies."""
-    pages = inputs.api_pages(spark, root)
-    classified = classify_responses(pages, decoded_pages(pages))
-    return (classified.withColumn("reason", quarantine_reason())
-            .where(F.col("reason").isNotNull())
-            .select("response_id", "dt_extract", "url", "status", "reason"))
+def land_pages(spark: SparkSession, pages: DataFrame, landed_path: str,
+               quarantine_path: str) -> list[str]:
+    """Land the accepted responses of every complete run date.
+
+    Rows go to ``landed_path`` in one folder per run date, replacing only the
+    dates landed; a date whose run failed is left as it was.  Every unused
+    response is stored with its reason in ``quarantine_path``, a table of
+    its own.  Failed run dates are reported as errors; the landed dates are
+    returned.
+    """
+    decoded = decoded_pages(pages)
+    classified = checkpointed(classify_responses(pages, decoded))
+    replace_table(classified.withColumn("reason", quarantine_reason())
+                  .where(F.col("reason").isNotNull())
+                  .select("response_id", "dt_extract", "url", "status", "reason"),
+                  quarantine_path)
+    dates = classified.groupBy("dt_extract").agg(F.first("landed").alias("landed")).collect()
+    landed = sorted(d["dt_extract"] for d in dates if d["landed"])
+    if landed:
+        rows = landed_records(classified, decoded).select(*LANDED_COLUMNS)
+        overwrite_partitions(rows.hint("rebalance", "dt_extract"), landed_path, "dt_extract")
+    for d in sorted(d["dt_extract"] for d in dates if not d["landed"]):
+        log.error("run date %s did not land: some pages have no valid response", d)
+    return landed
+
+
+def land_api_pages(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Land the API responses and return the landed rows as stored."""
+    work = work or new_work_dir(spark, "landing")
+    land_pages(spark, inputs.api_pages(spark, root), f"{work}/landed", f"{work}/quarantine")
+    schema = T.StructType(
+        [T.StructField("response_id", T.LongType()), T.StructField("rec_index", T.IntegerType()),
+         T.StructField("dt_extract", T.StringType())]
+        + [T.StructField(f, T.StringType()) for f in RECORD_FIELDS])
+    if not list_dirs(spark, f"{work}/landed"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{work}/landed").select(*LANDED_COLUMNS)
+
+
+def quarantine_api_responses(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Land the API responses and return the quarantine table as stored:
+    every response landing does not use, with the first reason that applies."""
+    work = work or new_work_dir(spark, "landing")
+    land_pages(spark, inputs.api_pages(spark, root), f"{work}/landed", f"{work}/quarantine")
+    return read_table(spark, f"{work}/quarantine")
 
 
 def api_fetch_report(spark: SparkSession, root: str) -> DataFrame:
