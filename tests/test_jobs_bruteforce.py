@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tierline.places import RECORD_FIELDS, TRACKED_FIELDS
-from tierline.plans import geo, history, landing, layers, learning, matching
+from tierline.plans import chain, geo, history, landing, layers, learning, matching
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -93,7 +93,7 @@ def test_history_after_landing_and_restart(spark, data_dir, folder):
     want = Counter([(r["dt_extract"], *[r[f] for f in RECORD_FIELDS])
                     for r in _table(root, "place_snapshots") if r["dt_extract"] not in dates]
                    + [r[2:] for r in landed])
-    for job in (landing.history_after_landing, landing.resume_landing_after_stop):
+    for job in (landing.history_after_landing, chain.resume_landing_after_stop):
         assert Counter(tuple(r) for r in job(spark, root).collect()) == want
 
 

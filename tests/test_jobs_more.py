@@ -13,7 +13,7 @@ from tests.test_jobs_bruteforce import _latest, _norm, _python_landing, _table
 from tests.test_jobs_rules import FLOAT
 from tierline.functions.geo import haversine_km_py
 from tierline.places import RECORD_FIELDS
-from tierline.plans import conformed_reports as cr
+from tierline.plans import chain, conformed_reports as cr
 from tierline.plans import history_reports as hr
 from tierline.plans import landing, latest_reports, layers
 
@@ -214,7 +214,7 @@ def test_daily_run_end_to_end(spark, data_dir):
     keys = [(r[3 + RECORD_FIELDS.index("country")], r[3 + RECORD_FIELDS.index("state")],
              r[3 + RECORD_FIELDS.index("city")], r[3 + RECORD_FIELDS.index("place_type")])
             for r in landed if r[2] == newest]
-    got = Counter(map(tuple, landing.daily_run_end_to_end(spark, root).collect()))
+    got = Counter(map(tuple, chain.daily_run_end_to_end(spark, root).collect()))
     assert got == _summary(keys)
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from tests.test_jobs_bruteforce import _latest, _norm, _table
 from tierline.places import PLACE_TYPES, RECORD_FIELDS
-from tierline.plans import history, landing, latest_reports, retention
+from tierline.plans import chain, history, landing, latest_reports, retention
 
 FOLDERS = ["sf0.01", "odd"]
 FLOAT = re.compile(r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*$")
@@ -171,7 +171,7 @@ def test_merge_api_run_into_current(spark, data_dir, folder):
             cur[i] = (vals, d)
     latest = max(d for _, d in cur.values())
     want = {i: (*v, d, d == latest) for i, (v, d) in cur.items()}
-    got = {r[0]: tuple(r[1:]) for r in landing.merge_api_run_into_current(spark, root).collect()}
+    got = {r[0]: tuple(r[1:]) for r in chain.merge_api_run_into_current(spark, root).collect()}
     assert got == want
 
 

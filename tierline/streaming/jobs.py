@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tierline.functions.casts import iso_date
 from tierline.operators.conform import conform, load_spec
 from tierline.places import CONTENT_FIELDS, RECORD_FIELDS, TRACKED_FIELDS
-from tierline.plans.landing import CURRENT_COLUMNS
+from tierline.plans.chain import CURRENT_COLUMNS
 from tierline.plans.layers import place_summary
 from tierline.sources.api_pages import (classify_responses, decode_responses, landed_records,
                                         quarantine_reason)
