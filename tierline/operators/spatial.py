@@ -10,7 +10,7 @@ rather than with the square of a dense city's size.
 
 * Radius search uses one grid whose cube side is the chord of the radius,
   over distinct positions rather than points.
-* Nearest-neighbour search starts with ~10 m cubes and escalates: a point is
+* Nearest-neighbour search starts with ~160 m cubes and escalates: a point is
   settled once its best candidate is within ``h`` (every point outside the
   27 cubes is farther than ``h``); the rest move to a 16x coarser grid.  The
   coarsest grid spans the whole sphere, so every point is settled exactly.
@@ -90,9 +90,11 @@ def neighbours_within(points: DataFrame, id_col: str, lat: str, lon: str, km: fl
     return result
 
 
-# Cube sides of the nearest-neighbour search: ~10 m, then 16x coarser each
-# step; the last (side > 2) holds the whole sphere in its 27 cubes.
-NN_LEVELS = [chord_of_km(0.01) * 16 ** k for k in range(6)] + [4.0]
+# Cube sides of the nearest-neighbour search: ~160 m, then 16x coarser each
+# step; the last (side > 2) holds the whole sphere in its 27 cubes.  Places
+# at one exact position are collapsed first, so the finest cube only has to
+# separate distinct addresses.
+NN_LEVELS = [chord_of_km(0.16) * 16 ** k for k in range(4)] + [4.0]
 
 
 def nearest_neighbours(points: DataFrame, id_col: str, lat: str, lon: str,
