@@ -238,7 +238,7 @@ def run_hierarchy_summary(spark: SparkSession, source_dir: str, schema, column_s
     appended as the batch's part; the newest date's rows (one snapshot) are
     then conformed and summarised, and the published table is replaced when
     the batch added rows to that date.  Rows of older dates, however late,
-    are ignored.
+    are ignored, and compaction drops the stored rows of superseded dates.
     """
     from tierline.sources.tables import read_table, replace_table
 
@@ -257,6 +257,9 @@ def run_hierarchy_summary(spark: SparkSession, source_dir: str, schema, column_s
         rows_store.append(batch_id, rows)
         stored = rows_store.read()
         newest = stored.agg(F.max("dt_extract")).first()[0]
+        if _compact_now(batch_id):
+            rows_store.compact(keep=F.col("dt_extract") == F.lit(newest))
+            stored = rows_store.read()
         snapshot = stored.where(F.col("dt_extract") == F.lit(newest)).select(*RECORD_FIELDS)
         replace_table(place_summary(conform(snapshot, spec)), target,
                       cluster_by=["nm_state", "nm_city", "nm_country", "tp_place"])

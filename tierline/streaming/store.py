@@ -91,9 +91,10 @@ class BatchParts:
         """The row written by the latest batch for each key."""
         return self._newest(self.read(), keys).drop("_batch")
 
-    def compact(self, keys: list[str] | None = None) -> int | None:
-        """Write the current rows (newest per key when ``keys`` are given) as a
-        base covering every complete part; returns the last batch covered."""
+    def compact(self, keys: list[str] | None = None, keep=None) -> int | None:
+        """Write the current rows (newest per key when ``keys`` are given, and
+        only those matching the ``keep`` condition) as a base covering every
+        complete part; returns the last batch covered."""
         parts = _complete(self.spark, self.path)
         if not parts:
             return None
@@ -104,6 +105,8 @@ class BatchParts:
         rows = self.read()
         if keys:
             rows = self._newest(rows, keys)
+        if keep is not None:
+            rows = rows.where(keep)
         (rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists")
          .parquet(f"{self.path}/base/c={upto:012d}-{uuid.uuid4().hex[:8]}"))
         return upto
