@@ -126,6 +126,12 @@ def _final_counts(parts: DataFrame) -> DataFrame:
             .where(F.col("counted_rows") > 0))
 
 
+def _fold_partials(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("dt_extract", "id").agg(
+        F.sum("counted").cast("long").alias("counted"),
+        F.sum("dropped").cast("long").alias("dropped"), F.max("_batch").alias("_batch"))
+
+
 def run_daily_place_counts(spark: SparkSession, source_dir: str, schema, work: str,
                            lateness_hours: int = 72, max_files: int = 1) -> DataFrame:
     """Distinct places per snapshot date, counting rows landed within
@@ -147,7 +153,7 @@ def run_daily_place_counts(spark: SparkSession, source_dir: str, schema, work: s
             F.count(F.when(~F.col("ok"), 1)).alias("dropped"))
         parts.append(batch_id, part)
         if _compact_now(batch_id):
-            parts.compact()
+            parts.compact(fold=_fold_partials)
         newest = batch.agg(F.max("landed_at")).first()[0]
         if newest is None or finals.has(batch_id):
             return

@@ -91,10 +91,11 @@ class BatchParts:
         """The row written by the latest batch for each key."""
         return self._newest(self.read(), keys).drop("_batch")
 
-    def compact(self, keys: list[str] | None = None, keep=None) -> int | None:
-        """Write the current rows (newest per key when ``keys`` are given, and
-        only those matching the ``keep`` condition) as a base covering every
-        complete part; returns the last batch covered."""
+    def compact(self, keys: list[str] | None = None, keep=None, fold=None) -> int | None:
+        """Write the current rows as a base covering every complete part and
+        return the last batch covered.  ``keys`` keeps the newest row per key,
+        ``keep`` filters rows, and ``fold`` (a function of a DataFrame that
+        keeps its columns) merges rows, e.g. summing additive partials."""
         parts = _complete(self.spark, self.path)
         if not parts:
             return None
@@ -107,6 +108,8 @@ class BatchParts:
             rows = self._newest(rows, keys)
         if keep is not None:
             rows = rows.where(keep)
+        if fold is not None:
+            rows = fold(rows)
         (rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists")
          .parquet(f"{self.path}/base/c={upto:012d}-{uuid.uuid4().hex[:8]}"))
         return upto
