@@ -37,7 +37,7 @@ REGISTERS = 256
 BAND = 5
 MANTISSA_BITS = 4
 #: Standard errors by which an estimate may fall short before a pair is given up.
-MARGIN = 4.5
+MARGIN = 4.0
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -66,18 +66,24 @@ def _collision_table() -> np.ndarray:
 _COLLISIONS = _collision_table()
 
 
-def estimate(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
-    """Jaccard similarity of row-aligned sketches, corrected for chance collisions."""
-    used = (a | b) != 0
-    same = ((a == b) & used).sum(-1) / np.maximum(used.sum(-1), 1)
+def may_reach(threshold: float, a: np.ndarray, b: np.ndarray,
+              n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    """Whether sets with these (row-aligned) sketches and sizes may be that similar.
+
+    The Jaccard similarity is estimated from equal registers, corrected for
+    chance collisions.  The estimate's standard error is that of a sample
+    drawn without return: buckets in use, out of the size of the union.
+    """
+    used = ((a | b) != 0).sum(-1)
+    same = ((a == b) & (a != 0)).sum(-1) / np.maximum(used, 1)
     load = [np.clip(np.log2(np.maximum(n, 1) / REGISTERS).round().astype(int) + 4, 0, 15)
             for n in (n_a, n_b)]
     chance = _COLLISIONS[load[0], load[1]]
-    return (same - chance) / (1 - chance)
-
-
-def _least_estimate(threshold: float) -> float:
-    return threshold - MARGIN * (threshold * (1 - threshold) / REGISTERS) ** 0.5
+    union = (n_a + n_b) / (1 + threshold)
+    error = np.sqrt(threshold * (1 - threshold) / np.maximum(used, 1)
+                    * np.maximum(1 - used / union, 1 / REGISTERS))
+    return (((same - chance) / (1 - chance) >= threshold - MARGIN * error)
+            & (np.minimum(n_a, n_b) >= threshold * np.maximum(n_a, n_b) * (1 - 1e-9)))
 
 
 def band_keys(registers: np.ndarray) -> np.ndarray:
@@ -128,17 +134,17 @@ def _matrix(registers: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(registers), np.uint8).reshape(-1, REGISTERS)
 
 
-def _likely(least: float):
+def _likely(threshold: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             if len(b):
-                e = estimate(_matrix(b["registers_a"]), _matrix(b["registers_b"]),
-                             b["n_a"].to_numpy(), b["n_b"].to_numpy())
-                yield b.loc[e >= least, ["src", "dst"]]
+                yield b.loc[may_reach(threshold, _matrix(b["registers_a"]),
+                                      _matrix(b["registers_b"]), b["n_a"].to_numpy(),
+                                      b["n_b"].to_numpy()), ["src", "dst"]]
     return run
 
 
-def _across(least: float):
+def _across(threshold: float):
     """Likely pairs of one bucket (or pair of its blocks) between different components."""
     def run(group: pd.DataFrame) -> pd.DataFrame:
         registers, n, label, node = (_matrix(group["registers"]), group["n_shingles"].to_numpy(),
@@ -152,8 +158,9 @@ def _across(least: float):
             step = max(1, 4096 // max(1, len(right)))
             for at in range(0, len(left) if len(right) else 0, step):
                 i = left[at:at + step, None]
-                e = estimate(registers[i], registers[right[None]], n[i], n[right[None]])
-                x, y = np.nonzero((e >= least) & (label[i] != label[right[None]]))
+                likely = may_reach(threshold, registers[i], registers[right[None]],
+                                   n[i], n[right[None]])
+                x, y = np.nonzero(likely & (label[i] != label[right[None]]))
                 out.append(np.stack([node[i[x, 0]], node[right[y]]]))
         pairs = np.concatenate(out, axis=1) if out else np.zeros((2, 0), np.int64)
         return pd.DataFrame({"src": pairs.max(0), "dst": pairs.min(0)})
@@ -196,19 +203,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75,
                     .select(*sets, F.col("m.doc_id").alias("node"), "m.registers"), "distinct-sets")
     sketches = nodes.select("node", "n_shingles", "registers")
     buckets = written(nodes.select("node", "registers")
-                      .mapInPandas(_bands, "key long, node long"), "band-buckets")
+                      .mapInPandas(_bands, "key long, node long"), "band-keys").repartition("key")
     hubs = (buckets.groupBy("key").agg(F.min("node").alias("dst"), F.count(F.lit(1)).alias("n"))
             .where("n > 1"))
-    stars = (buckets.join(hubs, "key").where(F.col("node") != F.col("dst"))
+    shared = written(buckets.join(hubs, "key").select("key", "node", "dst"), "shared-buckets")
+    stars = (shared.where(F.col("node") != F.col("dst"))
              .select(F.col("node").alias("src"), "dst").distinct())
-    least = _least_estimate(percent / 100)
+    threshold = percent / 100
 
     def side(name: str, end: str) -> DataFrame:
         return sketches.select(F.col("node").alias(end), F.col("n_shingles").alias(f"n_{name}"),
                                F.col("registers").alias(f"registers_{name}"))
 
     likely = written(stars.join(side("a", "src"), "src").join(side("b", "dst"), "dst")
-                     .mapInPandas(_likely(least), "src long, dst long"), "likely-pairs")
+                     .mapInPandas(_likely(threshold), "src long, dst long"), "likely-pairs")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         ends = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
@@ -223,7 +231,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75,
     links = confirmed(likely)
     roots = component_roots(links)
     label = F.coalesce("dst", "node")
-    placed = buckets.join(roots.withColumnRenamed("src", "node"), "node", "left").select(
+    placed = shared.drop("dst").join(roots.withColumnRenamed("src", "node"), "node", "left").select(
         "key", "node", label.alias("label"))
     members = F.xxhash64("node")
     mixed = (placed.groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b"),
@@ -232,9 +240,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75,
              .where("a < b and n > 2")
              .groupBy("a", "b", "n", "x", "y").agg(F.min("key").alias("key"))  # equal buckets once
              .select("key"))
-    open_rows = placed.join(mixed, "key").join(sketches, "node")
-    more = written(map_groups(block_pairs(open_rows, ["key"], "node", block_rows),
-                              ["key", "block_a", "block_b"], "src long, dst long", _across(least))
+    open_rows = block_pairs(placed.join(mixed, "key"), ["key"], "node", block_rows)
+    more = written(map_groups(open_rows.join(sketches, "node"), ["key", "block_a", "block_b"],
+                              "src long, dst long", _across(threshold))
                    .distinct().join(likely, ["src", "dst"], "left_anti"), "pairs-across")
     links = links.unionByName(confirmed(more)).unionByName(same_id)
     roots = component_roots(links)

@@ -3,11 +3,49 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierline.llm import near_text
+from tierline.llm import inner_product, language, near_text, near_vectors, secrets, toxicity
 from tierline.sources.tables import read_source
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the group of near-duplicates it belongs to."""
     return near_text.near_duplicates(read_source(spark, root, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with its links to others of its label and their group."""
+    return near_vectors.near_duplicate_vectors(read_source(spark, root, "embeddings"))
+
+
+def top_embedding_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The five best inner products of every fiftieth embedding with all others."""
+    return inner_product.top_inner_products(read_source(spark, root, "embeddings"),
+                                            F.col("vec_id") % 50 == 0)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document; a quarter of them, by id, is held out of training."""
+    docs = read_source(spark, root, "documents")
+    held_out = language.hashed_fold("doc_id", 4) == 2
+    marked = docs.withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    return language.identify(marked, docs.where(held_out.isNull() | ~held_out),
+                             keep=["doc_id", "held_out"])
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a fifth of them, by id, is held out of training."""
+    docs = read_source(spark, root, "documents")
+    labels = read_source(spark, root, "labels").select("doc_id", "toxic")
+    held_out = language.hashed_fold("doc_id", 5) == 0
+    lexicon = toxicity.learn(docs.select("doc_id", "text").where(~held_out).join(labels, "doc_id"))
+    marked = docs.withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    return (toxicity.score_toxicity(marked, lexicon, keep=["doc_id", "held_out"])
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets found in every document."""
+    docs = read_source(spark, root, "documents")
+    return secrets.scan(docs, secrets.train(docs))

@@ -4,41 +4,70 @@ from __future__ import annotations
 
 import numpy as np
 
+PIECE = 512
+
 
 def viterbi(scores: np.ndarray, lengths: np.ndarray, change: np.ndarray) -> np.ndarray:
     """The best state of every element of sequences that lie one after another.
 
     ``scores[n, s]`` is element n's score in state s and ``change[s, t]`` the
-    score of going from s to t.  All sequences advance together, the longest
-    first, so a step costs one array operation for all that still run.
+    score of going from s to t.  Sequences are cut into pieces that all advance
+    together, one element a step, once for every state in which the element
+    before the piece may end; the pieces are then joined by their best ends.
+    The result is exact, and a very long sequence takes no more steps than
+    its number of pieces.
     """
-    out = np.zeros(len(scores), np.int8)
-    order = np.argsort(-lengths, kind="stable")
-    lengths, starts = lengths[order], (np.cumsum(lengths) - lengths)[order]
-    running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0) + 1), side="left")
-    if not len(running) or not running[0]:
+    n, states = scores.shape
+    out = np.zeros(n, np.int8)
+    lengths = np.asarray(lengths)[np.asarray(lengths) > 0]
+    if not n:
         return out
-    back = np.zeros(scores.shape, np.int8)
-    value = scores[starts[:running[0]]].astype(np.float32)
-    final = np.zeros(running[0], np.int8)
-    steps = len(running) - 1
-    change = change.T[None].astype(np.float32)
-    for t in range(1, steps + 1):
+    scores, change = scores.astype(np.float32), change.astype(np.float32)
+    counts = -(-lengths // PIECE)
+    order = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    starts = np.repeat(np.cumsum(lengths) - lengths, counts) + order * PIECE
+    sizes = np.minimum(np.repeat(lengths, counts) - order * PIECE, PIECE)
+
+    longest = np.argsort(-sizes, kind="stable")
+    begin, size = starts[longest], sizes[longest]
+    running = np.searchsorted(-size, -np.arange(size[0]), side="left")  # pieces longer than t
+    back = np.zeros((n, states, states), np.int8)  # by state before the piece, own state
+    value = np.where(order[longest, None, None] > 0, change, 0) + scores[begin][:, None]
+    end = np.empty_like(value)
+    for t in range(1, size[0]):
         k = running[t]
-        if k < len(value):
-            final[k:len(value)] = value[k:].argmax(1)
-            value = value[:k]
-        if not k:
-            break
-        at = starts[:k] + t
-        arrive = value[:, None, :] + change
-        back[at] = arrive.argmax(2)
-        value = arrive.max(2) + scores[at]
-    state = final
-    for t in range(steps - 1, -1, -1):
+        end[k:len(value)] = value[k:]
+        value, at = value[:k], begin[:k] + t
+        best, source = value[:, :, :1] + change[0], np.zeros(value.shape, np.int8)
+        for s in range(1, states):
+            offer = value[:, :, s:s + 1] + change[s]
+            source[offer > best] = s
+            np.maximum(best, offer, out=best)
+        back[at] = source
+        value = best + scores[at][:, None]
+    end[:len(value)] = value
+    ends = np.empty_like(end)
+    ends[longest] = end
+
+    # Join the pieces of each sequence from left to right, then read them back.
+    by_order = [np.flatnonzero(order == p) for p in range(order.max() + 1)]
+    total = np.zeros((len(order), states), np.float32)
+    entry = np.zeros((len(order), states), np.int8)
+    total[by_order[0]] = ends[by_order[0], 0]
+    for at in by_order[1:]:
+        whole = total[at - 1][:, :, None] + ends[at]
+        entry[at], total[at] = whole.argmax(1), whole.max(1)
+        total[at] -= total[at].max(1, keepdims=True)
+    last, before = total.argmax(1), np.zeros(len(order), np.intp)
+    for at in by_order[:0:-1]:
+        before[at] = entry[at, last[at]]
+        last[at - 1] = before[at]
+
+    state, before = last[longest].copy(), before[longest]
+    for t in range(size[0] - 1, -1, -1):
         k = running[t]
-        at = starts[:k] + t
+        at = begin[:k] + t
         out[at] = state[:k]
         if t:
-            state[:k] = back[at, state[:k]]
+            state[:k] = back[at, before[:k], state[:k]]
     return out

@@ -26,14 +26,15 @@ def written(df: DataFrame, label: str) -> DataFrame:
 def block_pairs(rows: DataFrame, keys: list[str], node: str, block_rows: int) -> DataFrame:
     """Repeat ``rows`` so that every pair of a group's rows meets in some task.
 
-    A group of at most ``block_rows`` rows stays whole.  A larger one is cut
+    A group of one row has no pair and is left out; one of at most
+    ``block_rows`` rows stays whole.  A larger one is cut
     into blocks by a hash of ``node`` and its rows go to every pair of blocks
     that holds theirs: columns ``block`` (the row's own), ``block_a`` and
     ``block_b`` (the pair, a <= b).  Group by ``keys``, ``block_a`` and
     ``block_b`` and compare block a with block b; no task then holds more
     than two blocks, whatever the size of the group.
     """
-    blocks = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    blocks = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
               .select(*keys, F.ceil(F.col("_n") / block_rows).cast("int").alias("_blocks")))
     own = F.pmod(F.xxhash64(F.lit("block"), node), F.col("_blocks")).cast("int")
     dealt = (rows.join(blocks, keys).withColumn("block", own)
