@@ -12,7 +12,9 @@ by their rank among pieces of their length.
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -26,50 +28,67 @@ from tierline.session import ship_package
 
 #: Words whose token ids a worker remembers at a time.
 REMEMBERED = 500_000
-_SEPARATOR = b"\x01"
+#: Signs that may follow a word; an apostrophe can belong to it.
+_SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class WordTokens:
     """Token ids of texts as bytes, each distinct word tokenised once.
 
-    For tokenizers that never join text across white space.
+    For tokenizers that never join text across white space.  New words go
+    through the tokenizer's own steps: normalise, cut into pieces, ask the model
+    once for each distinct piece.  A word of Latin letters with signs after it
+    skips the first two where the tokenizer cuts such words between both.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
-        self.mark = self._encode(_SEPARATOR)
-
-    def _encode(self, text: bytes) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
-
-    def _learn(self, words: list[bytes]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list({w for w in words if w not in self.known})
-        joined = [w for w in new if _SEPARATOR not in w] if len(self.mark) == 1 else []
-        if joined:
-            ids = self._encode((b" " + _SEPARATOR + b" ").join(joined))
-            ends = np.flatnonzero(ids == self.mark[0])
-            if len(ends) == len(joined) - 1:
-                raw, at = ids.tobytes(), 0
-                for word, end in zip(joined, [*(4 * ends), len(raw)]):
-                    self.known[word] = raw[at:end]
-                    at = end + 4
-        for word in new:
-            if word not in self.known:
-                self.known[word] = self._encode(word).tobytes()
+        tokenizer = Tokenizer.from_file(path)
+        self.normalizer, self.cutter, self.model = (
+            tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model)
+        self.words: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        cut = {c: self._cut(chr(c)) for c in range(0x250) if chr(c).isalpha()}
+        self.letters = {c: pieces[0] for c, pieces in cut.items() if len(pieces) == 1}
+        self.latin = re.compile(f"[{''.join(map(chr, self.letters))}]+")
+        self.cuts_at_signs = self._cut("aB.") == ["ab", "."]
+
+    def _cut(self, text: str) -> list[str]:
+        plain = self.normalizer.normalize_str(text)
+        return [piece for piece, _ in self.cutter.pre_tokenize_str(plain)]
+
+    def _ids(self, piece: str) -> bytes:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            ids = array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
+            self.pieces[piece] = ids
+        return ids
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode()
+        stem = text.rstrip(_SIGNS)
+        if self.cuts_at_signs and self.latin.fullmatch(stem):
+            ids = self._ids(stem.translate(self.letters))
+            if len(stem) < len(text):
+                signs = text[len(stem):].encode()
+                ids += self.words.get(signs) or self._whole(signs)
+        else:
+            ids = self._whole(word)
+        self.words[word] = ids
+        return ids
+
+    def _whole(self, word: bytes) -> bytes:
+        ids = self.words[word] = b"".join(map(self._ids, self._cut(word.decode())))
+        return ids
 
     def encode(self, text: str) -> bytes:
-        words = text.encode().split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self._learn(words)
-            return b"".join(map(self.known.__getitem__, words))
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
+            self.pieces.clear()
+        known, learn = self.words.get, self._learn
+        return b"".join([ids if (ids := known(w)) is not None else learn(w)
+                         for w in text.encode().split()])
 
 
 _tokens: dict[str, WordTokens] = {}
@@ -77,8 +96,9 @@ _tokens: dict[str, WordTokens] = {}
 
 def _pieces(path: str, size: int, end: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = _tokens.setdefault(path, None) or WordTokens(path)
-        _tokens[path] = tokens
+        if path not in _tokens:
+            _tokens[path] = WordTokens(path)
+        tokens = _tokens[path]
         close = np.array([end], "<u4").tobytes()
         for batch in batches:
             rows = []

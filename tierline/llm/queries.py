@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import inner_product, language, near_text, near_vectors, secrets, toxicity
+from tierline.llm import (inner_product, language, mixing, near_text, near_vectors, packing, secrets,
+                          toxicity)
 from tierline.sources.tables import read_source
 
 
@@ -49,3 +52,32 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets found in every document."""
     docs = read_source(spark, root, "documents")
     return secrets.scan(docs, secrets.train(docs))
+
+
+#: Weights of the mixture: domains, then languages of any domain.  Sources count alike.
+DOMAIN_WEIGHTS = {"web": 0.6, "curated": 0.4}
+LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+
+
+def mixture(docs: DataFrame, max_epochs: int = 2) -> DataFrame:
+    """Documents mixed to the weights above; sources with an even number are curated."""
+    number = F.regexp_extract("source", r"(\d+)$", 1).try_cast("int")
+    domain = F.when(number % 2 == 0, "curated").otherwise("web")
+    weights = {(d,): w for d, w in DOMAIN_WEIGHTS.items()} | {
+        (d, lang): w for d in DOMAIN_WEIGHTS for lang, w in LANGUAGE_WEIGHTS.items()}
+    return mixing.mix(docs, {"domain": domain, "lang": F.col("lang"), "source": F.col("source")},
+                      weights, max_epochs=max_epochs)
+
+
+def document_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that enter the mixture, once per epoch."""
+    return mixture(read_source(spark, root, "documents")).select("doc_id", "lang", "source", "mix_epoch")
+
+
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Places of all documents in sequences of 2048 tokens."""
+    return packing.pack(read_source(spark, root, "documents"), tokenizer_file())
