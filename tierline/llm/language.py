@@ -114,7 +114,7 @@ def _chunks(texts: list[str]) -> Iterator[list[str]]:
         yield part
 
 
-def _label(model: LanguageModel | None, penalty: float):
+def _label(model: LanguageModel | None, penalty: float, keep: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         count = len(model.languages) if model else 0
         change = -penalty * (1 - np.eye(count))
@@ -141,7 +141,7 @@ def _label(model: LanguageModel | None, penalty: float):
                     spans = [{"start": int(x), "end": int(y), "lang": model.languages[z]}
                              for x, y, z in zip(a[new], b[np.append(new[1:], len(b)) - 1], lang[new])]
                     out.append((model.languages[share.argmax()], float(share.max()), spans))
-            yield batch.drop(columns="text").assign(
+            yield batch[keep].assign(
                 lang_pred=[x[0] for x in out], score=[x[1] for x in out], spans=[x[2] for x in out])
     return run
 
@@ -157,11 +157,11 @@ def identify(docs: DataFrame, labelled: DataFrame, keep: list[str] | None = None
     language by name wins.
     """
     ship_package(docs.sparkSession)
-    source = docs.select(*(keep or ["doc_id"]), "text")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema
-                       if f.name != "text")
+    keep = keep or ["doc_id"]
+    source = docs.select(*dict.fromkeys([*keep, "text"]))
+    schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     return source.mapInPandas(
-        _label(train(labelled, sample), penalty),
+        _label(train(labelled, sample), penalty, keep),
         f"{schema}, lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>")
 
 

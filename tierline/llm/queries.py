@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import (inner_product, language, mixing, near_text, near_vectors, packing, secrets,
-                          toxicity)
+from tierline.llm import (inner_product, language, mixing, near_text, near_vectors, packing, repeats, secrets,
+                          toxicity, wrappers)
 from tierline.sources.tables import read_source
 
 
@@ -81,3 +81,14 @@ def tokenizer_file() -> str:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Places of all documents in sequences of 2048 tokens."""
     return packing.pack(read_source(spark, root, "documents"), tokenizer_file())
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Words removed from every document as repeats, and a digest of the rest."""
+    return repeats.remove_repeats(read_source(spark, root, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return wrappers.extract_text(read_source(spark, root, "pages"))
