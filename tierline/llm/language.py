@@ -24,7 +24,7 @@ from tierline.session import ship_package
 
 SLOTS = 1 << 15
 #: Texts are scored in chunks of about this many characters.
-CHUNK = 1 << 21
+CHUNK = 1 << 19
 
 
 @dataclass

@@ -27,7 +27,7 @@ from tierline.llm.store import written
 from tierline.session import ship_package
 
 #: Words whose token ids a worker remembers at a time.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 #: Signs that may follow a word; an apostrophe can belong to it.
 _SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 

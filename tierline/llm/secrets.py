@@ -33,7 +33,7 @@ KINDS = ("assign", "access", "hex", "tagged")
 OUTSIDE, BEGIN, INSIDE = range(3)
 #: Words on either side of a secret that training sees, and words per background sample.
 AROUND, WINDOW = 6, 16
-CHUNK = 1 << 22
+CHUNK = 1 << 20
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
