@@ -20,8 +20,8 @@ FLOAT_TEXT = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?I
 DATE_TEXT = r"^\s*[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?([T ].*)?$"
 DATE_PART = r"^\s*([0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?)"
 
-# A snapshot label: exactly yyyy-MM-dd.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# A snapshot label: exactly yyyy-MM-dd ("$" would also accept a final line feed).
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?![\s\S])"
 
 
 def _col(c) -> Column:

@@ -10,6 +10,8 @@ candidate pair's similarity is then computed exactly.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -31,9 +33,10 @@ def similar_pairs(entities: DataFrame, id_col: str, text_col: str, group_cols: l
     ``threshold`` is taken as a fraction p/q with small q (0.8 = 4/5) so the
     prefix length uses exact integer arithmetic.
     """
-    num, den = float(threshold).as_integer_ratio()
+    share = Fraction(threshold).limit_denominator(1000)
+    num, den = share.numerator, share.denominator
     ent = (entities.select(id_col, text_col, *group_cols).distinct()
-           .withColumn("eid", F.xxhash64(id_col, text_col, *group_cols))
+           .withColumn("eid", F.struct(id_col, text_col, *group_cols))
            .withColumn("g", grams(text_col)))
     ent = ent.withColumn("n", F.size("g"))
     exploded = ent.select("eid", *group_cols, "n", F.explode("g").alias("gram"))
@@ -50,7 +53,8 @@ def similar_pairs(entities: DataFrame, id_col: str, text_col: str, group_cols: l
     ea = ent.select(F.col("eid").alias("ea"), F.col(id_col).alias("id_a"), F.col("g").alias("ga"))
     eb = ent.select(F.col("eid").alias("eb"), F.col(id_col).alias("id_b"), F.col("g").alias("gb"))
     pairs = (cand.join(ea, "ea").join(eb, "eb").where(F.col("id_a") < F.col("id_b"))
-             .withColumn("similarity", F.size(F.array_intersect("ga", "gb"))
-                         / F.size(F.array_union("ga", "gb"))))
-    return (pairs.where(F.col("similarity") >= threshold)
+             .withColumn("both", F.size(F.array_intersect("ga", "gb")))
+             .withColumn("either", F.size(F.array_union("ga", "gb")))
+             .withColumn("similarity", F.col("both") / F.col("either")))
+    return (pairs.where(F.col("both") * den >= F.col("either") * num)
             .groupBy("id_a", "id_b").agg(F.max("similarity").alias("similarity")))

@@ -42,7 +42,9 @@ def merge_into_current(current: DataFrame, landed: DataFrame, latest_date) -> Da
     updates = (landed.groupBy("id").agg(F.max(order).alias("u"))
                .select("id", *[F.col(f"u.{f}").alias(f"u_{f}") for f in RECORD_FIELDS[1:]],
                        F.col("u.d").alias("u_date")))
-    merged = current.join(updates, "id", "full")
+    updates = updates.withColumnRenamed("id", "u_id")
+    merged = (current.join(updates, F.col("id").eqNullSafe(F.col("u_id")), "full")
+              .withColumn("id", F.coalesce("id", "u_id")))
     take = F.col("u_date").isNotNull() & (F.col("last_seen").isNull()
                                           | (F.col("u_date") > F.col("last_seen")))
     cols = [F.when(take, F.col(f"u_{f}")).otherwise(F.col(f)).alias(f) for f in RECORD_FIELDS[1:]]
@@ -63,9 +65,7 @@ def merge_api_run_into_current(spark: SparkSession, root: str, work: str | None
     landed_max = landed.agg(F.max("dt_extract")).first()[0]
     latest = max(d for d in (history_max, landed_max and date.fromisoformat(landed_max))
                  if d is not None)
-    for _ in range(2):  # the second merge of the same runs must be a no-op
-        current = read_table(spark, table)
-        replace_table(merge_into_current(current, landed, latest), table)
+    replace_table(merge_into_current(read_table(spark, table), landed, latest), table)
     return read_table(spark, table).select(*CURRENT_COLUMNS)
 
 
@@ -84,6 +84,8 @@ def run_daily(spark: SparkSession, pages: DataFrame, column_specs: DataFrame,
     the summary as they were.  Other run dates that fail are reported.
     """
     run_date = run_date or date.today().isoformat()
+    if pages.where(F.col("dt_extract") == run_date).isEmpty():
+        raise RunFailed(f"no responses for run date {run_date}")
     try:
         land_into_history(spark, pages, history_path, f"{work}/quarantine")
     except RunFailed as err:

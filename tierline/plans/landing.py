@@ -187,12 +187,17 @@ def land_into_history(spark: SparkSession, pages: DataFrame, history_path: str,
     dates = classified.groupBy("dt_extract").agg(F.first("landed").alias("landed")).collect()
     rows = landed_records(classified, decoded).withColumn(
         "landed_at", F.localtimestamp())
-    if any(d["landed"] for d in dates):
+    landed = {d["dt_extract"] for d in dates if d["landed"]}
+    if landed:
         write_history(rows, history_path)
+        filled = {r[0] for r in rows.select("dt_extract").distinct().collect()}
+        for day in sorted(landed - filled):  # the source had no records that day
+            nothing = spark.createDataFrame([], HISTORY_SCHEMA).drop("dt_extract")
+            nothing.coalesce(1).write.mode("overwrite").parquet(f"{history_path}/dt_extract={day}")
     failed = sorted(d["dt_extract"] for d in dates if not d["landed"])
     if failed:
         raise RunFailed(f"run dates did not land: {', '.join(failed)}")
-    return sorted(d["dt_extract"] for d in dates if d["landed"])
+    return sorted(landed)
 
 
 def history_after_landing(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

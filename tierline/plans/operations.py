@@ -15,8 +15,8 @@ from tierline.places import RECORD_FIELDS
 from tierline.plans import inputs
 from tierline.session import new_work_dir
 from tierline.sources.json_snapshots import read_latest_json_snapshot, write_json_snapshot
-from tierline.sources.snapshots import (CONFORMED_LATEST_SQL, FLOAT_RULE_SQL, LATEST_SNAPSHOT_SQL,
-                                        latest_label, snapshot_rows)
+from tierline.sources.snapshots import (CONFORMED_LATEST_SQL, FLOAT_RULE_SQL, LATEST_SNAPSHOT_SQL, latest_label,
+                                        snapshot_rows, valid_label)
 from tierline.sources.tables import materialize
 
 DIMENSIONS = ["nm_country", "nm_state", "nm_city", "tp_place"]
@@ -56,7 +56,7 @@ def extract_date_stamp(spark: SparkSession, root: str, run_date: str | None = No
 
 
 def snapshot_sink(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Land the two newest snapshots as dated JSON Lines and read the newest back.
+    """Land the two newest snapshots (or the only one) as dated JSON Lines and read the newest back.
 
     Every field is written, so a field that is NULL in every record survives
     the re-read; the newest date wins and only its folder is read.
@@ -64,8 +64,9 @@ def snapshot_sink(spark: SparkSession, root: str, target: str | None = None) ->
     history = inputs.place_snapshots(spark, root)
     target = target or new_work_dir(spark, "json_snapshots") + "/places"
     newest = latest_label(history)
-    older = latest_label(history.where(F.col("dt_extract") < F.lit(newest)))
-    for label in (older, newest):
+    older = history.where(valid_label("dt_extract") & (F.col("dt_extract") < F.lit(newest))).agg(
+        F.max("dt_extract")).first()[0]
+    for label in filter(None, (older, newest)):
         write_json_snapshot(snapshot_rows(history, label), target, label)
     schema = inputs.place_snapshots(spark, root).select(*RECORD_FIELDS).schema
     return read_latest_json_snapshot(spark, target, "lines", schema=schema)

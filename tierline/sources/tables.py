@@ -9,7 +9,6 @@ therefore never damages the table that readers see.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +47,11 @@ def _complete_versions(spark: SparkSession, path: str) -> list[str]:
     for name in list_dirs(spark, path):
         if name.startswith("v=") and path_exists(spark, f"{path}/{name}/_SUCCESS"):
             out.append(name)
-    return out
+    return sorted(out, key=_version_number)
+
+
+def _version_number(name: str) -> int:
+    return int(name.removeprefix("v=").split("-")[0])
 
 
 # Rows per file aimed at when a clustered table is range-partitioned.
@@ -61,7 +64,8 @@ def replace_table(df: DataFrame, path: str, cluster_by: list[str] | None = None,
     """Replace the table at ``path`` in full, data and schema.
 
     The rows are written to a new version folder; only when that write
-    succeeds does the version become the one readers see.  With
+    succeeds does the version become the one readers see.  Versions are
+    numbered in order, so the last replacement is always the newest.  With
     ``cluster_by`` the rows are range-partitioned and sorted on those keys so
     each file covers a narrow key range.  ``split_by`` names a column of
     deterministic per-row values used as the last range key (and dropped
@@ -69,7 +73,8 @@ def replace_table(df: DataFrame, path: str, cluster_by: list[str] | None = None,
     several files instead of one task.  ``expected_rows`` sizes the number of
     range partitions.  Returns the version folder.
     """
-    version = f"v={time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    known = [_version_number(n) for n in list_dirs(df.sparkSession, path) if n.startswith("v=")]
+    version = f"v={max(known, default=0) + 1:012d}-{uuid.uuid4().hex[:8]}"
     target = f"{path}/{version}"
     if cluster_by:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -12,14 +12,11 @@ table's.
 
 from __future__ import annotations
 
-import functools
 import logging
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tierline.functions.casts import iso_date
 from tierline.operators.conform import conform, load_spec
@@ -172,61 +169,48 @@ def run_daily_place_counts(spark: SparkSession, source_dir: str, schema, work: s
 DEDUPE_KEY = ["dt_extract", *RECORD_FIELDS]
 
 
-def _dedupe_group(tz: str, key, pdfs, state: GroupState):
-    """Pass a record unless a passed copy landed at most seven days before it.
+def _passed_times(last, times):
+    """The landing times that pass, in order: each more than seven days after the one before."""
+    none = F.array().cast("array<timestamp_ntz>")
+    week = F.expr("INTERVAL 7 DAYS")
 
-    The key's state is the landing time of its last passed copy.  Its timeout
-    is set on the event-time watermark (``landed_at`` read in the session
-    time zone ``tz``) seven days after that copy, when no later row can be a
-    copy of it any more.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    window = pd.Timedelta(days=7)
-    last = pd.Timestamp(state.get[0]) if state.exists else None
-    out = []
-    for pdf in pdfs:
-        for ts in sorted(pdf["landed_at"]):
-            ts = pd.Timestamp(ts)
-            if last is None or ts > last + window:
-                last = ts
-                out.append(ts)
-    if last is not None:
-        state.update((last.to_pydatetime(),))
-        expiry = (last + window).tz_localize(tz, ambiguous=False, nonexistent="shift_forward")
-        state.setTimeoutTimestamp(int(expiry.timestamp() * 1000) + 1)
-    if out:
-        row = dict(zip(DEDUPE_KEY, key))
-        yield pd.DataFrame([{**row, "first_landed": ts} for ts in out])
+    def step(passed, t):
+        before = F.coalesce(F.try_element_at(passed, F.lit(-1)), last)
+        return F.when(before.isNull() | (t > before + week), F.array_append(passed, t)).otherwise(passed)
+
+    return F.aggregate(F.array_sort(times), none, step)
 
 
 def run_dedupe_records(spark: SparkSession, source_dir: str, schema, work: str,
                        max_files: int = 1) -> DataFrame:
     """Pass each distinct record of a date once per seven days of landing.
 
-    ``applyInPandasWithState`` keyed by the record keeps the landing time of
-    its last passed copy; the key's state times out seven days after it (on
-    the landing-time watermark), so state stays bounded.  Passed rows are
-    appended to a stored table.
+    Each batch's records are grouped with the rows passed in the seven days
+    before its first landing time; a record passes when no passed copy landed
+    at most seven days before it.  No watermark is involved, so records that
+    landed at the same time may come in any number of files and batches.
+    Passed rows are appended to a stored table.
     """
     out_schema = T.StructType([T.StructField(c, T.StringType()) for c in DEDUPE_KEY]
                               + [T.StructField("first_landed", T.TimestampNTZType())])
     passed = BatchParts(spark, f"{work}/passed", out_schema)
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    stream = (_stream(spark, source_dir, schema, max_files)
-              .withColumn("event_time", F.col("landed_at").cast("timestamp"))
-              .withWatermark("event_time", "0 seconds"))
-    deduped = stream.groupBy(*DEDUPE_KEY).applyInPandasWithState(
-        functools.partial(_dedupe_group, tz), out_schema, "last timestamp_ntz", "append",
-        GroupStateTimeout.EventTimeTimeout)
 
     def apply(batch: DataFrame, batch_id: int):
-        passed.append(batch_id, batch)
+        if passed.has(batch_id):
+            return
+        since = batch.agg(F.min("landed_at") - F.expr("INTERVAL 7 DAYS")).first()[0]
+        never = F.lit(None).cast("timestamp_ntz")
+        earlier = passed.read().where(F.col("first_landed") >= F.lit(since)).select(
+            *DEDUPE_KEY, F.col("first_landed").alias("before"), never.alias("landed_at"))
+        rows = batch.select(*DEDUPE_KEY, never.alias("before"), "landed_at").unionByName(earlier)
+        seen = rows.groupBy(*DEDUPE_KEY).agg(F.max("before").alias("last"),
+                                             F.collect_set("landed_at").alias("times"))
+        passed.append(batch_id, seen.select(
+            *DEDUPE_KEY, F.explode(_passed_times(F.col("last"), F.col("times"))).alias("first_landed")))
         if _compact_now(batch_id):
             passed.compact()
 
-    _run(deduped, apply, f"{work}/checkpoint")
+    _run(_stream(spark, source_dir, schema, max_files), apply, f"{work}/checkpoint")
     return passed.read().drop("_batch")
 
 
