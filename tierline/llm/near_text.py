@@ -11,9 +11,11 @@ space").  The work then runs on the distinct sets only:
 2. Pairs whose estimated similarity, corrected for register collisions, can
    reach the threshold are confirmed on the full sets, and components of the
    confirmed links are found.
-3. Where a bucket still holds several components, its other pairs across
-   components are estimated too, in blocks of bounded size, and confirmed.
-   Pairs inside a component cannot change the result and are never made.
+3. Where a bucket still holds several components, members of different ones
+   are compared by their sketches too, in blocks of bounded size.  Components
+   that may be linked form a family, whose full sets are then compared in
+   blocks.  Both steps return only pairs that join components, at most one
+   per member, so a group's pairs are never written out.
 
 Two documents with a similarity at the threshold share no band with a
 probability of about one in a million.
@@ -29,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.store import block_pairs, map_groups, written
-from tierline.llm.words import U, mix, shingle_set
+from tierline.llm.words import U, distinct, mix, shingle_set
 from tierline.operators.graph import component_roots
 from tierline.session import ship_package
 
@@ -144,26 +146,92 @@ def _likely(threshold: float):
     return run
 
 
-def _across(threshold: float):
-    """Likely pairs of one bucket (or pair of its blocks) between different components."""
+def joining(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray,
+            part: np.ndarray) -> list[tuple[int, int]]:
+    """Few of the pairs ``linked`` marks that join the same parts as all of them do.
+
+    ``part`` numbers the part that each member is in and is updated;
+    ``rows`` and ``columns`` are the members that the matrix compares.
+    """
+    out = []
+    apart = linked & (part[rows, None] != part[columns])
+    for k in np.flatnonzero(apart.any(1)):
+        i, there = rows[k], columns[apart[k]]
+        near, first = np.unique(part[there], return_index=True)
+        other = near != part[i]
+        if other.any():
+            out += [(i, j) for j in there[first[other]]]
+            part[np.isin(part, near)] = part[i]
+    return out
+
+
+def _compare(group: pd.DataFrame, at_once: int, links) -> pd.DataFrame:
+    """Pairs of one group's two blocks that join different components.
+
+    ``links(rows, columns)`` marks the linked pairs, for about ``at_once`` pairs a call.
+    At most one pair per member comes out, however many are linked.
+    """
+    label, node, block = (group[c].to_numpy() for c in ("label", "node", "block"))
+    a, b = (np.flatnonzero(block == group[side].iloc[0]) for side in ("block_a", "block_b"))
+    labels, part, counts = np.unique(label, return_inverse=True, return_counts=True)
+    rare = part != counts.argmax()  # of two components, one at least is rare
+    out = []
+    other = b if group["block_a"].iloc[0] != group["block_b"].iloc[0] else b[:0]
+    for left, right in ((a[rare[a]], b), (other[rare[other]], a[~rare[a]])):
+        step = max(1, at_once // max(1, len(right)))
+        for at in range(0, len(left) if len(right) else 0, step):
+            rows = left[at:at + step]
+            columns = right[(part[rows, None] != part[right]).any(0)]
+            if len(columns):
+                out += joining(links(rows, columns), rows, columns, part)
+    pairs = node[np.array(out, int).reshape(-1, 2)]
+    return pd.DataFrame({"src": pairs.max(1), "dst": pairs.min(1)})
+
+
+def _likely_across(threshold: float):
+    """Pairs of a bucket that join components whose members may be similar enough."""
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        registers, n = _matrix(group["registers"]), group["n_shingles"].to_numpy()
+        return _compare(group, 4096, lambda i, j: may_reach(
+            threshold, registers[i[:, None]], registers[j[None]], n[i[:, None]], n[j[None]]))
+    return run
+
+
+def intersections(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every left with every right set."""
+    values = [np.concatenate(side) for side in (left, right)]
+    common = np.intersect1d(*map(distinct, values), assume_unique=True)
+    found = []
+    for side, value in zip((left, right), values):
+        row = np.repeat(np.arange(len(side)), [len(s) for s in side])
+        hit = np.isin(value, common)
+        column = np.searchsorted(common, value[hit])
+        order = np.argsort(column, kind="stable")
+        found.append((row[hit][order], column[order]))
+    out = np.zeros((len(left), len(right)), np.int64)
+    for at in range(0, len(common), 2048):
+        dense = []
+        for side, (row, column) in zip((left, right), found):
+            i, j = np.searchsorted(column, (at, at + 2048))
+            m = np.zeros((len(side), 2048), np.float32)
+            m[row[i:j], column[i:j] - at] = 1
+            dense.append(m)
+        out += (dense[0] @ dense[1].T).astype(np.int64)
+    return out
+
+
+def _links_across(width: int, percent: int):
+    """Pairs of a group that join components by a link between full sets."""
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        registers, n, label, node = (_matrix(group["registers"]), group["n_shingles"].to_numpy(),
-                                     group["label"].to_numpy(), group["node"].to_numpy())
-        block = group["block"].to_numpy()
-        a, b = (np.flatnonzero(block == group[side].iloc[0]) for side in ("block_a", "block_b"))
-        labels, counts = np.unique(label, return_counts=True)
-        rare = label != labels[counts.argmax()]  # of two components, one at least is rare
-        out = []
-        for left, right in ((a[rare[a]], b), (a[~rare[a]], b[rare[b]])):
-            step = max(1, 4096 // max(1, len(right)))
-            for at in range(0, len(left) if len(right) else 0, step):
-                i = left[at:at + step, None]
-                likely = may_reach(threshold, registers[i], registers[right[None]],
-                                   n[i], n[right[None]])
-                x, y = np.nonzero(likely & (label[i] != label[right[None]]))
-                out.append(np.stack([node[i[x, 0]], node[right[y]]]))
-        pairs = np.concatenate(out, axis=1) if out else np.zeros((2, 0), np.int64)
-        return pd.DataFrame({"src": pairs.max(0), "dst": pairs.min(0)})
+        if group["label"].nunique() < 2:
+            return pd.DataFrame({"src": [], "dst": []}, dtype="int64")
+        sets = [shingle_set(text, width) for text in group["text"]]
+        n = np.array([len(s) for s in sets])
+
+        def links(i, j):
+            both = intersections([sets[x] for x in i], [sets[x] for x in j])
+            return (both > 0) & (100 * both >= percent * (n[i[:, None]] + n[j] - both))
+        return _compare(group, 1 << 20, links)
     return run
 
 
@@ -183,7 +251,7 @@ def _confirm(width: int, percent: int):
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75,
-                    block_rows: int = 1024) -> DataFrame:
+                    block_rows: int = 1024, block_shingles: int = 2_000_000) -> DataFrame:
     """Groups of documents linked by a similarity of at least ``percent`` in a hundred.
 
     ``docs`` has doc_id and text.  Returns one row per input row: doc_id,
@@ -241,10 +309,27 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75,
              .groupBy("a", "b", "n", "x", "y").agg(F.min("key").alias("key"))  # equal buckets once
              .select("key"))
     open_rows = block_pairs(placed.join(mixed, "key"), ["key"], "node", block_rows)
-    more = written(map_groups(open_rows.join(sketches, "node"), ["key", "block_a", "block_b"],
-                              "src long, dst long", _across(threshold))
-                   .distinct().join(likely, ["src", "dst"], "left_anti"), "pairs-across")
-    links = links.unionByName(confirmed(more)).unionByName(same_id)
+    likely = written(map_groups(open_rows.join(sketches, "node"), ["key", "block_a", "block_b"],
+                                "src long, dst long", _likely_across(threshold)).distinct(),
+                     "pairs-across")
+    # Components joined by likely pairs form a family; its full sets are compared in blocks.
+    family = component_roots(roots.unionByName(likely))
+    ends = likely.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
+    unsure = (ends.join(family, "src", "left").select(F.coalesce("dst", "src").alias("family"))
+              .distinct())
+    members = (nodes.select("node", "n_shingles")
+               .join(family.select(F.col("src").alias("node"), F.col("dst").alias("family")),
+                     "node", "left")
+               .withColumn("family", F.coalesce("family", "node")).join(unsure, "family")
+               .join(roots.withColumnRenamed("src", "node"), "node", "left")
+               .select("family", "node", "n_shingles", label.alias("label")))
+    compared = block_pairs(members, ["family"], "node", block_rows, weight="n_shingles",
+                           block_weight=block_shingles)
+    texts = written(source.withColumnRenamed("doc_id", "node")
+                    .join(members.select("node"), "node", "left_semi").distinct(), "family-texts")
+    more = written(map_groups(compared.join(texts, "node"), ["family", "block_a", "block_b"],
+                              "src long, dst long", _links_across(width, percent)), "links-across")
+    links = links.unionByName(more).unionByName(same_id)
     roots = component_roots(links)
     return (rows.select("doc_id", "n_shingles")
             .join(roots.select(F.col("src").alias("doc_id"), "dst"), "doc_id", "left")

@@ -23,7 +23,8 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def block_pairs(rows: DataFrame, keys: list[str], node: str, block_rows: int) -> DataFrame:
+def block_pairs(rows: DataFrame, keys: list[str], node: str, block_rows: int,
+                weight: str | None = None, block_weight: int = 0) -> DataFrame:
     """Repeat ``rows`` so that every pair of a group's rows meets in some task.
 
     A group of one row has no pair and is left out; one of at most
@@ -32,10 +33,15 @@ def block_pairs(rows: DataFrame, keys: list[str], node: str, block_rows: int) ->
     that holds theirs: columns ``block`` (the row's own), ``block_a`` and
     ``block_b`` (the pair, a <= b).  Group by ``keys``, ``block_a`` and
     ``block_b`` and compare block a with block b; no task then holds more
-    than two blocks, whatever the size of the group.
+    than two blocks, whatever the size of the group.  With ``weight``, blocks
+    are also small enough to hold about ``block_weight`` of that column.
     """
-    blocks = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-              .select(*keys, F.ceil(F.col("_n") / block_rows).cast("int").alias("_blocks")))
+    needed = F.ceil(F.col("_n") / block_rows)
+    if weight:
+        needed = F.least("_n", F.greatest(needed, F.ceil(F.col("_weight") / block_weight)))
+    blocks = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                      F.sum(weight or F.lit(0)).alias("_weight")).where("_n > 1")
+              .select(*keys, needed.cast("int").alias("_blocks")))
     own = F.pmod(F.xxhash64(F.lit("block"), node), F.col("_blocks")).cast("int")
     dealt = (rows.join(blocks, keys).withColumn("block", own)
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))))
