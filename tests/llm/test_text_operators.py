@@ -203,3 +203,16 @@ def test_empty_tables(spark, texts):
     assert secrets.train(none) is None and secrets.scan(none, None).count() == 0
     assert language.identify(none, none).count() == 0
     assert packing.pack(none, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).count() == 0
+
+
+def test_intersections_and_joining_pairs():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 9000, n)).astype(np.uint64) for n in (0, 1, 50, 4000, 7000)]
+    got = near_text.intersections(sets, sets[1:])
+    assert got.tolist() == [[len(set(a.tolist()) & set(b.tolist())) for b in sets[1:]] for a in sets]
+
+    linked = np.array([[0, 1, 1], [0, 0, 1], [0, 0, 0]], bool)
+    part = np.arange(6)
+    pairs = near_text.joining(linked, np.arange(3), np.arange(3, 6), part)
+    assert sorted(pairs) == [(0, 4), (0, 5), (1, 5)]
+    assert part[0] == part[1] == part[4] == part[5] and len(set(part.tolist())) == 3
