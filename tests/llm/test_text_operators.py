@@ -136,6 +136,20 @@ def test_mixture_fills_the_budget_of_each_leaf(spark):
     assert out.columns == [*docs.columns, "mix_epoch"]
 
 
+def test_a_long_document_does_not_block_its_leaf(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(i, prose(random.Random(i), 2000 if i in (7, 100) else 20), "en", "a" if i < 100 else "b", 0)
+            for i in range(101)]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("n", mixing.word_count())
+    for seed in range(4):
+        out = mixing.mix(docs, {"source": F.col("source")}, {}, share=0.5, seed=seed)
+        got = {r.source: (r.n, r.most) for r in out.groupBy("source").agg(
+            F.sum("n").alias("n"), F.max("n").alias("most")).collect()}
+        assert set(got) == {"a", "b"}
+        assert all(1495 <= n < 1495 + most for n, most in got.values())
+
+
 def test_languages_and_scripts(spark):
     rng = random.Random(1)
     german = ["über", "straße", "nicht", "schön", "und", "auch"]

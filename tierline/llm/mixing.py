@@ -62,7 +62,8 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: Weights, share: flo
     A row is returned once per epoch it is taken in, with the column
     ``mix_epoch`` (from 1) added; no row comes more than ``max_epochs`` times.
     Null levels form branches of their own; rows without tokens are always
-    taken once.  The sums per leaf pass through the driver, never documents;
+    taken once.  A leaf takes documents until its budget is reached, so it may
+    exceed the budget by a part of its last document.  The sums per leaf pass through the driver, never documents;
     the order within a leaf is cut into 4096 parts, so a leaf of any size is
     summed in parallel.
     """
@@ -90,8 +91,8 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: Weights, share: flo
     key = F.xxhash64("_mix_leaf").alias("_mix_key")
     within = (Window.partitionBy("_mix_key", "_mix_part").orderBy("_mix_order", "doc_id")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    upto = F.col("_mix_start") + F.sum("_mix_tokens").over(within)
-    times = (F.col("_mix_whole") + (upto <= F.col("_mix_more")).cast("int"))
+    ahead = F.col("_mix_start") + F.sum("_mix_tokens").over(within) - F.col("_mix_tokens")
+    times = (F.col("_mix_whole") + (ahead < F.col("_mix_more")).cast("int"))
     times = F.when(F.col("_mix_tokens") == 0, 1).otherwise(times)
     return (rows.select(*docs.columns, "_mix_tokens", "_mix_order", key, part.alias("_mix_part"))
             .join(starts, ["_mix_key", "_mix_part"]).withColumn("_mix_times", times)
