@@ -92,6 +92,21 @@ def test_page_texts(spark):
     assert [got[i].text for i in (90, 91, 94)] == ["", "", ""]
 
 
+def page_texts(spark, pages):
+    """Texts of pages, given as (url, html), in their order."""
+    rows = [(i, *p) for i, p in enumerate(pages)]
+    got = wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in got.orderBy("page_id").collect()]
+
+
+def test_pages_of_one_host_with_and_without_article_element(spark):
+    forms = ["<body><p>Site</p><article><p>Story {}</p></article>", "<body><div class='post'><p>Post {}</p></div>",
+             "<body><p>Site</p><article></article>"]
+    for url in ("https://two.example/a", None):
+        got = page_texts(spark, [(url, forms[i % 3].format(i)) for i in range(9)])
+        assert got == [("Story {}", "Post {}", "")[i % 3].format(i) for i in range(9)]
+
+
 def test_wrappers_mark_optional_and_repeated_slots():
     a = [("h1", False, False), ("p", True, False)]
     b = [("h1", False, False), ("quote", False, False), ("p", False, False)]

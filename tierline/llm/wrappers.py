@@ -6,8 +6,8 @@ templates, so few different streams remain; they are aligned one after
 another into a wrapper, a regular expression without alternatives (as in
 RoadRunner): slots that some pages lack become optional, slots that repeat
 become repeated groups, and the rest are required text.  Slots whose text
-never changes belong to the template.  The wrapper tells which slots hold
-the article, and every page is cut by the wrapper of its host.
+never changes belong to the template.  A page with an article element is cut
+by that element, and every other page by the wrapper of its host.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import html
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -40,6 +41,9 @@ ENDS_PARAGRAPH = frozenset("""address article aside blockquote details div dl fi
     h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul""".split())
 ENDS_ITSELF = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"),
                "th": ("tr", "table"), "option": ("select",)}
+#: Elements that hold the article.
+ARTICLE = ("article", "main")
+IN_ARTICLE = re.compile(r"(?:^|/)(?:article|main)(?:[./]|$)")
 #: Elements and names that mark what is not the article.
 OTHER_ELEMENTS = frozenset("head nav footer aside form button select menu dialog".split())
 OTHER_NAMES = re.compile(
@@ -53,7 +57,8 @@ def slots(page: str) -> list[tuple[str, str]]:
     """(path, text) of each block of text, in page order.
 
     The path names the open elements, with their class, id and role.  Elements
-    that are never closed end where HTML ends them.
+    that are never closed end where HTML ends them.  An article or main element
+    begins with an empty block, so that one without text is seen too.
     """
     out: list[tuple[str, list[str]]] = []
     stack: list[tuple[str, str]] = []
@@ -102,6 +107,8 @@ def slots(page: str) -> list[tuple[str, str]]:
         if name not in VOID and not match[3].endswith("/"):
             named = " ".join(filter(None, (a or b or c for a, b, c in NAMES.findall(match[3]))))
             stack.append((name, f"{name}.{re.sub(r'[0-9/]+', '', named)}" if named else name))
+            if name in ARTICLE and not any(s[0] in ARTICLE for s in stack[:-1]):
+                out.append(("/".join(s[1] for s in stack), []))
     add(page[at:])
     return [(path, " ".join(html.unescape("".join(parts)).split())) for path, parts in out]
 
@@ -120,6 +127,8 @@ def _streams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             stream: list[str] = []
             marks: dict[str, tuple[int, int]] = {}
             for path, text in slots(page or ""):
+                if not text:
+                    continue
                 if stream and stream[-1].rstrip("+") == path:
                     stream[-1] = path + "+"
                 else:
@@ -158,32 +167,37 @@ def _merge(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"host": [group["host"].iloc[0]], "stream": [text], "pages": [group["pages"].sum()]})
 
 
+@lru_cache(1 << 16)
 def is_other(path: str) -> bool:
     """Whether an element on the path marks menus, adverts and the like."""
     steps = [s.partition(".") for s in path.split("/")]
-    inside = any(s[0] in ("article", "main") for s in steps)
+    inside = any(s[0] in ARTICLE for s in steps)
     return any(s[0] in OTHER_ELEMENTS or (s[0] == "header" and not inside)
                or (s[2] and OTHER_NAMES.search(s[2])) for s in steps)
 
 
+def marked_article(blocks: list[tuple[str, str]]) -> set[str]:
+    """Paths in the ``article`` and ``main`` elements of a page; none for a page without."""
+    return {p for p, _ in blocks if IN_ARTICLE.search(p) and not is_other(p)}
+
+
 def article_slots(wrapper: str, fixed: set[str]) -> list[str]:
-    """Paths of the wrapper that hold the article.
+    """Paths of the wrapper that hold the article of pages without an element for it.
 
-    Slots in an ``article`` or ``main`` element if there are any, else all that
-    are not marked as something else; template text counts only when nothing
-    else is left.
+    These are all that are not marked as something else; template text counts
+    only when nothing else is left.
     """
     paths = dict.fromkeys(s.rstrip("+?") for s in wrapper.split("\n") if s)
     free = [p for p in paths if not is_other(p)]
-    main = [p for p in free if re.search(r"(?:^|/)(?:article|main)(?:[./]|$)", p)] or free
-    return [p for p in main if p not in fixed] or main
+    return [p for p in free if p not in fixed] or free
 
 
 def infer_wrappers(pages: DataFrame, parts: int = 16, least_pages: int = 5) -> DataFrame:
     """(host, wrapper, article) for the hosts of ``pages`` (host, html).
 
     ``wrapper`` lists the slots in order, ``+`` for repeated and ``?`` for
-    optional ones; ``article`` holds the paths of the main text.  A text counts
+    optional ones; ``article`` holds the paths of the main text in pages without
+    an article element.  A text counts
     as the template's when at least ``least_pages`` pages all have it.  Equal
     streams are joined before they travel, and a host's streams are aligned in
     ``parts`` groups first, so a host with very many pages stays spread out.
@@ -216,8 +230,9 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts = []
         for page, article in zip(batch["html"], batch["article"]):
-            wanted = set(article) if article is not None else set()
-            texts.append("\n".join(t for p, t in slots(page or "") if t and p in wanted))
+            blocks = slots(page or "")
+            wanted = marked_article(blocks) or set(article if article is not None else ())
+            texts.append("\n".join(t for p, t in blocks if t and p in wanted))
         yield batch[["page_id", "url"]].assign(text=texts, n_chars=np.array([len(t) for t in texts], np.int64))
 
 
