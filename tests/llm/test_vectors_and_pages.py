@@ -107,6 +107,18 @@ def test_pages_of_one_host_with_and_without_article_element(spark):
         assert got == [("Story {}", "Post {}", "")[i % 3].format(i) for i in range(9)]
 
 
+def test_constant_text_of_articles_and_copied_pages_stays(spark):
+    article = "<body><p>Site</p><article><h2>Summary</h2><p>Story {}</p></article>"
+    post = "<body><p>Site</p><div class='post'><h2>Post {}</h2></div>"
+    pages = [("https://a.example/", article.format(i)) for i in range(6)]
+    pages += [("https://copied.example/", post.format(1))] * 6
+    pages += [("https://posts.example/", post.format(i)) for i in range(6)]
+    got = page_texts(spark, pages)
+    assert got[:6] == [f"Summary\nStory {i}" for i in range(6)]
+    assert got[6:12] == ["Site\nPost 1"] * 6
+    assert got[12:] == [f"Post {i}" for i in range(6)]
+
+
 def test_wrappers_mark_optional_and_repeated_slots():
     a = [("h1", False, False), ("p", True, False)]
     b = [("h1", False, False), ("quote", False, False), ("p", False, False)]

@@ -17,6 +17,7 @@ import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 from zlib import crc32
 
 import numpy as np
@@ -119,30 +120,41 @@ def host_of(url: str) -> Column:
     return F.coalesce(F.regexp_replace(host, r"^(?:www|m)\.", ""), F.lit(""))
 
 
-def _streams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Distinct slot streams of each host in a batch, with the least and greatest text of each slot."""
-    for batch in batches:
-        found: dict[tuple[str, str], list] = {}
-        for host, page in zip(batch["host"], batch["html"]):
-            stream: list[str] = []
-            marks: dict[str, tuple[int, int]] = {}
-            for path, text in slots(page or ""):
-                if not text:
-                    continue
-                if stream and stream[-1].rstrip("+") == path:
-                    stream[-1] = path + "+"
-                else:
-                    stream.append(path)
+def _streams(least_pages: int):
+    """Distinct slot streams of each host in a batch.
+
+    Each slot outside articles comes with its least and greatest text and with
+    up to ``least_pages`` different pages that have it, as the least of their digests.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield _batch_streams(batch, least_pages)
+    return run
+
+
+def _batch_streams(batch: pd.DataFrame, least_pages: int) -> pd.DataFrame:
+    found: dict[tuple[str, str], list] = {}
+    for host, page in zip(batch["host"], batch["html"]):
+        stream: list[str] = []
+        marks: dict[str, tuple[int, int]] = {}
+        blocks = [(p, t) for p, t in slots(page or "") if t]
+        for path, text in blocks:
+            if stream and stream[-1].rstrip("+") == path:
+                stream[-1] = path + "+"
+            else:
+                stream.append(path)
+            if not IN_ARTICLE.search(path):
                 m, (low, high) = crc32(text.encode()), marks.get(path, (1 << 32, -1))
                 marks[path] = (min(low, m), max(high, m))
-            known = found.setdefault((host, "\n".join(stream)), [0, {}])
-            known[0] += 1
-            for path, (low, high) in marks.items():
-                a, b = known[1].get(path, (1 << 32, -1))
-                known[1][path] = (min(a, low), max(b, high))
-        rows = [(host, stream, n, p, *m) for (host, stream), (n, marks) in found.items()
-                for p, m in (marks or {"": (0, 0)}).items()]
-        yield pd.DataFrame(rows, columns=["host", "stream", "pages", "path", "low", "high"])
+        known = found.setdefault((host, "\n".join(stream)), [0, {}, set()])
+        known[0] += 1
+        known[2].add(int.from_bytes(blake2b(repr(blocks).encode(), digest_size=7).digest()))
+        for path, (low, high) in marks.items():
+            a, b = known[1].get(path, (1 << 32, -1))
+            known[1][path] = (min(a, low), max(b, high))
+    rows = [(host, stream, n, p, *m, sorted(seen)[:least_pages]) for (host, stream), (n, marks, seen) in found.items()
+            for p, m in (marks or {"": (0, 0)}).items()]
+    return pd.DataFrame(rows, columns=["host", "stream", "pages", "path", "low", "high", "seen"])
 
 
 def align(wrapper: list[tuple[str, bool, bool]], stream: list[tuple[str, bool, bool]]) -> list:
@@ -197,22 +209,23 @@ def infer_wrappers(pages: DataFrame, parts: int = 16, least_pages: int = 5) -> D
 
     ``wrapper`` lists the slots in order, ``+`` for repeated and ``?`` for
     optional ones; ``article`` holds the paths of the main text in pages without
-    an article element.  A text counts
-    as the template's when at least ``least_pages`` pages all have it.  Equal
-    streams are joined before they travel, and a host's streams are aligned in
+    an article element.  A text outside articles counts as the template's when
+    at least ``least_pages`` different pages all have it; copies of a page count
+    once.  Equal streams are joined before they travel, and a host's streams are aligned in
     ``parts`` groups first, so a host with very many pages stays spread out.
     """
-    found = written(pages.select("host", "html").mapInPandas(
-        _streams, "host string, stream string, pages long, path string, low long, high long"), "slot-streams")
-    once = found.groupBy("host", "stream", "path").agg(
-        F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high"))
-    once = written(once, "distinct-streams")
-    fixed = (once.groupBy("host", "path").agg(F.sum("pages").alias("pages"), F.min("low").alias("low"),
-                                              F.max("high").alias("high"))
+    found = written(pages.select("host", "html").mapInPandas(_streams(least_pages), (
+        "host string, stream string, pages long, path string, low long, high long, seen array<long>")), "slot-streams")
+    fixed = (found.where("path <> ''").select("host", "path", "low", "high", F.explode("seen").alias("page"))
+             .groupBy("host", "path", "page").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+             .groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages"), F.min("low").alias("low"),
+                                          F.max("high").alias("high"))
              .where((F.col("low") == F.col("high")) & (F.col("pages") >= least_pages))
              .groupBy("host").agg(F.collect_list("path").alias("fixed")))
     schema = "host string, stream string, pages long"
-    streams = once.groupBy("host", "stream").agg(F.max("pages").alias("pages"))
+    # Every slot of a stream repeats the stream's number of pages in its batch.
+    streams = (found.groupBy("host", "stream", "path").agg(F.sum("pages").alias("pages"))
+               .groupBy("host", "stream").agg(F.max("pages").alias("pages")))
     merged = (streams.withColumn("part", F.pmod(F.xxhash64("stream"), F.lit(parts)))
               .groupBy("host", "part").applyInPandas(_merge, schema)
               .groupBy("host").applyInPandas(_merge, schema))
