@@ -119,6 +119,18 @@ def test_constant_text_of_articles_and_copied_pages_stays(spark):
     assert got[12:] == [f"Post {i}" for i in range(6)]
 
 
+def test_names_about_the_layout_do_not_hide_the_text(spark):
+    names = ["has-sidebar", "no-sidebar", "header-fixed", "comments-open", "sidebar"]
+    inner = "<div class='site-footer'>End {0}</div><div class='cookie-notice'>Cookies {0}</div>"
+    pages = [(f"https://{n}.example/", f"<body class='{n}'><div class='post'>Post {i}</div>{inner.format(i)}")
+             for i, n in enumerate(names)]
+    pages += [(f"https://in-{n}.example/", f"<div class='{n}'><article class='{n}'><p>Post {i}</p></article></div>"
+               + inner.format(i)) for i, n in enumerate(names)]
+    pages += [("https://talk.example/", "<article><p>Post</p></article><div class='comment-list'>"
+               "<article><p>Nice</p></article></div>")]
+    assert page_texts(spark, pages) == [f"Post {i}" for i in range(5)] * 2 + ["Post"]
+
+
 def test_wrappers_mark_optional_and_repeated_slots():
     a = [("h1", False, False), ("p", True, False)]
     b = [("h1", False, False), ("quote", False, False), ("p", False, False)]

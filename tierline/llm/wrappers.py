@@ -47,11 +47,18 @@ ARTICLE = ("article", "main")
 IN_ARTICLE = re.compile(r"(?:^|/)(?:article|main)(?:[./]|$)")
 #: Elements and names that mark what is not the article.
 OTHER_ELEMENTS = frozenset("head nav footer aside form button select menu dialog".split())
-OTHER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|header|"
-    r"masthead|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|signup|login|comments?|replies|"
-    r"respond|disqus|shar\w+|social|related|recommended|widget|pagination|complementary|navigation|"
-    r"contentinfo)(?:$|[\s_-])", re.IGNORECASE)
+_MARKS = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|header|"
+          r"masthead|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|signup|login|comments?|replies|"
+          r"respond|disqus|shar(?:e|es|ing)|social|related|recommended|widgets?|pagination|complementary|contentinfo)")
+#: Words that join a mark without changing what it says, before it and after it.
+_BEFORE = r"(?:site|main|global|top|bottom|primary|secondary|left|right|mobile|desktop|user|post|wp|google|div|gpt|sub)"
+_AFTER = (r"(?:content|body|text|title|list|items?|links?|buttons?|btn|icons?|bar|box|block|area|section|region|container|"
+          r"wrapper|wrap|inner|outer|holder|panel|form|field|label|slot|unit|image|logo|posts|articles|stories|info|warning|"
+          r"success|danger|error|dialog|overlay|next|previous|prev|toggle|group|row|column|message|meta|author|reply|"
+          r"thread|x)")
+#: Whole names only: "site-footer" marks a footer, "has-sidebar" says something about the page.
+OTHER_NAMES = re.compile(rf"(?:^|\s)[_-]*(?:{_BEFORE}[_-]+)*{_MARKS}(?:[_-]+(?:{_MARKS}|{_BEFORE}|{_AFTER}))*[_-]*(?:$|\s)",
+                         re.IGNORECASE)
 
 
 def slots(page: str) -> list[tuple[str, str]]:
@@ -108,7 +115,7 @@ def slots(page: str) -> list[tuple[str, str]]:
         if name not in VOID and not match[3].endswith("/"):
             named = " ".join(filter(None, (a or b or c for a, b, c in NAMES.findall(match[3]))))
             stack.append((name, f"{name}.{re.sub(r'[0-9/]+', '', named)}" if named else name))
-            if name in ARTICLE and not any(s[0] in ARTICLE for s in stack[:-1]):
+            if name in ARTICLE:
                 out.append(("/".join(s[1] for s in stack), []))
     add(page[at:])
     return [(path, " ".join(html.unescape("".join(parts)).split())) for path, parts in out]
@@ -180,17 +187,31 @@ def _merge(group: pd.DataFrame) -> pd.DataFrame:
 
 
 @lru_cache(1 << 16)
-def is_other(path: str) -> bool:
-    """Whether an element on the path marks menus, adverts and the like."""
+def is_other(path: str, lone: bool = False) -> bool:
+    """Whether an element on the path marks menus, adverts and the like.
+
+    Names of the whole page's elements say nothing, nor do those of a ``lone``
+    article and of what stands around it.
+    """
     steps = [s.partition(".") for s in path.split("/")]
-    inside = any(s[0] in ARTICLE for s in steps)
-    return any(s[0] in OTHER_ELEMENTS or (s[0] == "header" and not inside)
-               or (s[2] and OTHER_NAMES.search(s[2])) for s in steps)
+    inside = [i for i, s in enumerate(steps) if s[0] in ARTICLE]
+    named = steps[inside[-1] + 1:] if lone and inside else steps
+    return (any(s[0] in OTHER_ELEMENTS or (s[0] == "header" and not inside) for s in steps)
+            or any(s[2] and s[0] not in ("html", "body", "main") and OTHER_NAMES.search(s[2]) for s in named))
 
 
 def marked_article(blocks: list[tuple[str, str]]) -> set[str]:
-    """Paths in the ``article`` and ``main`` elements of a page; none for a page without."""
-    return {p for p, _ in blocks if IN_ARTICLE.search(p) and not is_other(p)}
+    """Paths in the ``article`` and ``main`` elements of a page; none for a page without.
+
+    Articles named as comments, teasers and the like do not count, unless the
+    page has no other text in such elements and only one article.
+    """
+    inside = {p for p, _ in blocks if IN_ARTICLE.search(p)}
+    clear = {p for p in inside if not is_other(p)}
+    articles = sum(not t and p.rpartition("/")[2].partition(".")[0] == "article" for p, t in blocks)
+    if articles > 1 or any(t and p in clear for p, t in blocks):
+        return clear
+    return {p for p in inside if not is_other(p, lone=True)}
 
 
 def article_slots(wrapper: str, fixed: set[str]) -> list[str]:
