@@ -81,6 +81,16 @@ def test_repeats_match_brute_force(spark, texts):
         assert (got[i].n_words, got[i].n_removed, got[i].kept_text) == (len(words), len(covered), kept)
 
 
+def test_added_tokens_in_texts_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, tokens = Tokenizer.from_file(path), packing.WordTokens(path)
+    for text in ("one <|endoftext|> two", "a<|startoftext|>b", "<|ENDOFTEXT|>", "< | endoftext | >"):
+        ids = np.frombuffer(tokens.encode(text), "<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packing_is_gapless_and_keeps_every_token(spark, texts):
     from tokenizers import Tokenizer
 

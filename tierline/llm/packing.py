@@ -38,13 +38,16 @@ class WordTokens:
     For tokenizers that never join text across white space.  New words go
     through the tokenizer's own steps: normalise, cut into pieces, ask the model
     once for each distinct piece.  A word of Latin letters with signs after it
-    skips the first two where the tokenizer cuts such words between both.
+    skips the first two where the tokenizer cuts such words between both.  Texts
+    that hold one of the tokenizer's added tokens go through it whole.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = tokenizer = Tokenizer.from_file(path)
+        # Some are looked for after normalising, so their case may differ.
+        self.added = [t.content.lower() for t in tokenizer.get_added_tokens_decoder().values()]
         self.normalizer, self.cutter, self.model = (
             tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model)
         self.words: dict[bytes, bytes] = {}
@@ -83,6 +86,9 @@ class WordTokens:
         return ids
 
     def encode(self, text: str) -> bytes:
+        lower = text.lower()
+        if any(t in lower for t in self.added):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if len(self.words) > REMEMBERED:
             self.words.clear()
             self.pieces.clear()
