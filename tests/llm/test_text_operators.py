@@ -220,6 +220,22 @@ def test_secret_patterns_and_learned_spans(spark):
     assert clean == asked | {1: "the key [SECRET] is here"}
 
 
+def test_secrets_are_redacted_to_their_end(spark, monkeypatch):
+    # All credentials here are made up for the test.
+    asked = ["use token=123456789:AAHxyz90 now", "password=Winter2024!xyz", 'set {"token":"abcdef123"}, then',
+             "key=" + "0a" * 12 + "XYZ9 end", "commit=" + "0a" * 12 + "."]
+    monkeypatch.setattr(secrets, "_tagged", lambda texts, model: [
+        [(t.index(w), t.index(w) + len(w)) for w in t.split() if len(w) > 12] for t in texts])
+    found = secrets.find_spans(asked, None)
+    assert [[s[2] for s in spans] for spans in found] == [
+        ["assign", "tagged"], ["assign", "tagged"], ["assign"], ["hex", "tagged"], ["hex"]]
+    assert [asked[i][slice(*found[i][1][:2])] for i in (0, 1, 3)] == [
+        "token=123456789:AAHxyz90", "password=Winter2024!xyz", "0a" * 12 + "XYZ9"]
+    monkeypatch.undo()
+    clean = secrets.redact(frame(spark, dict(enumerate(asked[:3]))), None).orderBy("doc_id").collect()
+    assert [r.text for r in clean] == ["use [SECRET] now", "[SECRET]", 'set {"[SECRET]"}, then']
+
+
 def test_empty_tables(spark, texts):
     none = frame(spark, texts).where("false")
     assert near_text.near_duplicates(none).count() == 0

@@ -29,6 +29,10 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     r"([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
+#: A name or opening signs in front of a secret, and signs that close a word.
+NAME = re.compile(r"""[^\w\s]*(?:[A-Za-z_-]+["']?[:=]+)?["'(<\[{]*""")
+VALUE = re.compile(r"""[^\s"'`<>,;&)\]}]*""")
+CLOSING = "\"'`,;:.)]}>"
 KINDS = ("assign", "access", "hex", "tagged")
 OUTSIDE, BEGIN, INSIDE = range(3)
 #: Words on either side of a secret that training sees, and words per background sample.
@@ -248,8 +252,46 @@ def _tagged(texts: list[str], model: SecretModel | None) -> list[list[tuple[int,
     return out
 
 
+def rest_of_values(text: str) -> list[tuple[int, int, str]]:
+    """Assignments whose value goes on after the signs that the pattern knows.
+
+    A quoted value ends at its quote, any other at a blank or a closing sign.
+    """
+    out = []
+    for m in ASSIGN.finditer(text):
+        before = text[m.start(2) - 1]
+        quoted = before in "\"'" and re.compile(rf"[^{before}\n]*(?={before})").match(text, m.end())
+        end = (quoted or VALUE.match(text, m.end())).end()
+        if end - m.start(2) >= 6 and any(map(str.isalnum, text[m.end():end])):
+            out.append((m.start(), end, KINDS[3]))
+    return out
+
+
+def reaching(text: str, a: int, b: int, base: list[tuple[int, int, str]]) -> tuple[int, int] | None:
+    """The tagged span a to b, or None when the pattern spans hold all of its secret.
+
+    Beside a pattern, the name before it and the signs that close the word are
+    not part of the secret.
+    """
+    touching = [s for s in base if s[0] < b and a < s[1]]
+    if not touching:
+        return a, b
+    first, _, kind = touching[0]
+    name = NAME.match(text, a, max(a, first))
+    a = max(a, first) if kind == KINDS[0] else name.end() if name else a
+    b = a + len(text[a:b].rstrip(CLOSING))
+    covered = a
+    for x, y, _ in touching:
+        if x > covered:
+            break
+        covered = max(covered, y)
+    rest = text[covered:b]
+    closed = rest[:1] in ("", '"', "'") and not any(map(str.isalnum, rest))
+    return None if closed else (a, b)
+
+
 def find_spans(texts: list[str], model: SecretModel | None) -> list[list[tuple[int, int, str]]]:
-    """Pattern spans of each text, and the field's spans that touch none of them."""
+    """Pattern spans of each text, the rest of cut values, and the field's spans beyond both."""
     out, part, size = [], [], 0
     for i, text in enumerate(texts):
         part.append(text)
@@ -258,8 +300,10 @@ def find_spans(texts: list[str], model: SecretModel | None) -> list[list[tuple[i
             continue
         for t, more in zip(part, _tagged(part, model)):
             base = pattern_spans(t)
-            more = [(a, b, KINDS[3]) for a, b in more if all(b <= x or y <= a for x, y, _ in base)]
-            out.append(sorted(base + more, key=lambda s: (s[0], KINDS.index(s[2]))))
+            rest = rest_of_values(t)
+            known = sorted(base + rest, key=lambda s: (s[0], KINDS.index(s[2])))
+            more = [(*s, KINDS[3]) for a, b in more if (s := reaching(t, a, b, known))]
+            out.append(sorted(base + rest + more, key=lambda s: (s[0], KINDS.index(s[2]))))
         part, size = [], 0
     return out
 
