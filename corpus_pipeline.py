@@ -17,12 +17,12 @@ from tierline.sources.tables import read_source
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep texts mostly in one of the languages that labelled documents have.
+    """Keep texts mostly in languages that labelled documents have, one or several.
 
-    Texts without letters go; ``lang`` becomes the language found.
+    Texts without letters go; ``lang`` becomes the language with the most letters.
     """
-    found = language.identify(docs, docs, keep=docs.columns)
-    return (found.where((F.col("lang_pred") != "und") & (F.col("score") >= 0.5))
+    found = language.identify(docs, docs, keep=docs.columns, reject=True)
+    return (found.where(F.col("lang_pred") != "und")
             .withColumn("lang", F.col("lang_pred")).select(*docs.columns))
 
 

@@ -181,6 +181,24 @@ def test_languages_and_scripts(spark):
     assert {r.lang_pred for r in nothing} == {"und"}
 
 
+def test_texts_are_kept_by_fit_to_learned_languages(spark):
+    import corpus_pipeline
+
+    rng = random.Random(1)
+    words = {"de": ["über", "straße", "nicht", "schön", "auch"], "en": ["the", "which", "house", "with", "thing"],
+             "es": ["señor", "pero", "mañana", "cuando", "ella"]}
+
+    def text(choice, n=40):
+        return " ".join(rng.choice(choice) for _ in range(n))
+
+    rows = [(i, text(words[lang]), lang, None, 0) for i, lang in enumerate(sorted(words) * 20)]
+    rows += [(100, text(["все", "люди", "рождаются"]), None, None, 0), (101, text(["wszyscy", "ludzie", "rodzą"]), None, None, 0),
+             (102, " ".join(text(w) for w in words.values()), None, None, 0), (103, "12 !", None, None, 0)]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert {r.doc_id for r in kept} == {*range(60), 102}
+    assert all(r.lang == sorted(words)[r.doc_id % 3] for r in kept if r.doc_id < 60)
+
+
 def test_toxic_terms_in_disguise():
     lexicon = toxicity.Lexicon({"trash": 8.0, "clown": 8.0}, start=-4.0, rate=0.01)
     import ahocorasick

@@ -32,6 +32,7 @@ class LanguageModel:
     languages: list[str]
     gram_scores: np.ndarray      # trigram slot x language, log probability
     scripts: np.ndarray          # script x language, whether the language uses it
+    least_fit: np.ndarray        # least mean log probability of text in each language
 
 
 def trigram_slots(letters: np.ndarray) -> np.ndarray:
@@ -61,7 +62,8 @@ def train(docs: DataFrame, sample: int = 2000, least_share: float = 0.01) -> Lan
 
     At most about ``sample`` texts of each language are read, chosen by a
     hash of the text.  A language uses a script that holds at least
-    ``least_share`` of its letters.
+    ``least_share`` of its letters.  Text fits a language when its trigrams are
+    nearer to the labelled texts, on average, than to trigrams never seen.
     """
     known = docs.where("lang is not null and text is not null").select("text", "lang")
     sizes = known.groupBy("lang").count()
@@ -81,25 +83,38 @@ def train(docs: DataFrame, sample: int = 2000, least_share: float = 0.01) -> Lan
         tables[kind] = t
     grams = tables["gram"] + 0.5
     scripts = tables["script"] >= least_share * tables["script"].sum(0)
-    return LanguageModel(langs, np.log(grams / grams.sum(0)).astype(np.float32), scripts)
+    scores = np.log(grams / grams.sum(0))
+    usual = (tables["gram"] * scores).sum(0) / np.maximum(tables["gram"].sum(0), 1)
+    return LanguageModel(langs, scores.astype(np.float32), scripts, (usual + scores.min(0)) / 2)
 
 
 def _word_scores(text: str, model: LanguageModel):
-    """Start, end and language scores of each run of letters."""
+    """Start, end and language scores of each run of letters, its log probability
+    in each language and whether any language uses its script."""
     letters = lower_letters(code_points(text))
     inside = np.zeros(len(letters) + 2, bool)
     inside[1:-1] = letters > 0
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return starts, ends, np.zeros((0, len(model.languages)), np.float32)
+        none = np.zeros((0, len(model.languages)), np.float32)
+        return starts, ends, none, none, np.zeros(0, bool)
     grams = model.gram_scores[trigram_slots(letters)]
     grams[letters == 0] = 0
-    scores = np.add.reduceat(grams, starts)
-    scores -= scores.max(1, keepdims=True)
+    likely = np.add.reduceat(grams, starts)
+    scores = likely - likely.max(1, keepdims=True)
     fits = model.scripts[script_of(letters[starts])]
-    fits |= ~fits.any(1, keepdims=True)  # a script no language uses says nothing
-    return starts, ends, np.where(fits, scores, -1000).astype(np.float32)
+    used = fits.any(1)
+    fits |= ~used[:, None]  # a script no language uses says nothing
+    return starts, ends, np.where(fits, scores, -1000).astype(np.float32), likely, used
+
+
+def _fitting(model: LanguageModel, lang: np.ndarray, size: np.ndarray, likely: np.ndarray,
+             used: np.ndarray) -> np.ndarray:
+    """Whether each word is in a script that is used and in a span that fits its language."""
+    new = np.flatnonzero(np.diff(lang, prepend=-1))
+    above = (likely[np.arange(len(lang)), lang] - model.least_fit[lang] * size) * used
+    return used & np.repeat(np.add.reduceat(above, new) >= 0, np.diff(np.append(new, len(lang))))
 
 
 def _chunks(texts: list[str]) -> Iterator[list[str]]:
@@ -114,7 +129,7 @@ def _chunks(texts: list[str]) -> Iterator[list[str]]:
         yield part
 
 
-def _label(model: LanguageModel | None, penalty: float, keep: list[str]):
+def _label(model: LanguageModel | None, penalty: float, keep: list[str], reject: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         count = len(model.languages) if model else 0
         change = -penalty * (1 - np.eye(count))
@@ -127,7 +142,7 @@ def _label(model: LanguageModel | None, penalty: float, keep: list[str]):
                 # Texts are scored together, parted by a character that is no letter.
                 sizes = np.array([len(t) + 1 for t in texts])
                 offset = np.cumsum(sizes) - sizes
-                starts, ends, scores = _word_scores("\n".join(texts), model)
+                starts, ends, scores, likely, used = _word_scores("\n".join(texts), model)
                 bounds = np.searchsorted(starts, np.append(offset, sizes.sum()))
                 state = viterbi(scores, np.diff(bounds), change)
                 for k, at in enumerate(offset):
@@ -136,32 +151,35 @@ def _label(model: LanguageModel | None, penalty: float, keep: list[str]):
                     if not len(lang):
                         out.append(("und", 0.0, []))
                         continue
-                    share = np.bincount(lang, b - a, count) / (b - a).sum()
+                    counted = (b - a) * _fitting(model, lang, b - a, likely[s], used[s]) if reject else b - a
+                    share = np.bincount(lang, counted, count) / (b - a).sum()
                     new = np.flatnonzero(np.diff(lang, prepend=-1))
                     spans = [{"start": int(x), "end": int(y), "lang": model.languages[z]}
                              for x, y, z in zip(a[new], b[np.append(new[1:], len(b)) - 1], lang[new])]
-                    out.append((model.languages[share.argmax()], float(share.max()), spans))
+                    found = "und" if reject and share.sum() < 0.5 else model.languages[share.argmax()]
+                    out.append((found, float(share.max()), spans))
             yield batch[keep].assign(
                 lang_pred=[x[0] for x in out], score=[x[1] for x in out], spans=[x[2] for x in out])
     return run
 
 
 def identify(docs: DataFrame, labelled: DataFrame, keep: list[str] | None = None,
-             penalty: float = 12.0, sample: int = 2000) -> DataFrame:
+             penalty: float = 12.0, sample: int = 2000, reject: bool = False) -> DataFrame:
     """Language of every text of ``docs``, learned from ``labelled`` (text, lang).
 
     Returns the columns ``keep`` (doc_id by default), lang_pred, score (share
     of letters in that language, 0 to 1) and spans (start, end, lang; code
     points).  Texts that are null or have no letter get ``und``, 0 and no
     spans, as does every text when nothing is labelled.  On a tie the first
-    language by name wins.
+    language by name wins.  With ``reject``, letters that fit no learned language
+    count for none, and texts that are mostly such letters get ``und``.
     """
     ship_package(docs.sparkSession)
     keep = keep or ["doc_id"]
     source = docs.select(*dict.fromkeys([*keep, "text"]))
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     return source.mapInPandas(
-        _label(train(labelled, sample), penalty, keep),
+        _label(train(labelled, sample), penalty, keep, reject),
         f"{schema}, lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>")
 
 
