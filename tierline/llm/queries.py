@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import (inner_product, language, mixing, near_text, near_vectors, packing, repeats, secrets,
-                          toxicity, wrappers)
+from tierline.llm import (byte_pairs, inner_product, language, mixing, near_text, near_vectors, packing, ranking,
+                          repeats, secrets, toxicity, wrappers)
 from tierline.sources.tables import read_source
 
 
@@ -92,3 +92,17 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return wrappers.extract_text(read_source(spark, root, "pages"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return ranking.rank_documents(read_source(spark, root, "documents"), read_source(spark, root, "benchmark"))
+
+
+def byte_pair_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's byte-pair ids and of the text they decode to."""
+    tokens = byte_pairs.read_tokens(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    coded = byte_pairs.encode(read_source(spark, root, "documents"), tokens)
+    return byte_pairs.decode(coded, tokens).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
