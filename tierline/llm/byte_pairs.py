@@ -20,9 +20,10 @@ from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 OWNERS = 4096
 #: Characters of text that share one numbering of words.
 BLOCK_CHARS = 16_000_000
-_OUT_BYTES = 16_000_000
+_NUMBERED = ["place", "block", "id", "numbers", "payload"]
 
 
 def read_tokens(path: str) -> list[bytes]:
@@ -47,95 +48,94 @@ def read_tokens(path: str) -> list[bytes]:
 
 
 def _number_words(pattern: str):
-    """Blocks of documents as word numbers, then the words themselves, by owner."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Blocks of documents as word numbers, with the blocks' words by owner."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words_of = regex.compile(pattern).findall
-        docs, numbers, chars = [], defaultdict(count().__next__), 0
+        ids, coded, numbers, chars = [], [], defaultdict(count().__next__), 0
         for batch in batches:
-            for doc_id, text in zip(batch.iloc[:, 0], batch.iloc[:, 1]):
-                words = words_of(text or "")
-                codes = np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words))
-                docs.append((doc_id, squeeze(codes)))
-                chars += len(text or "")
+            for at in range(len(batch)):  # one text at a time, not all as Python strings
+                text = batch.column(1)[at].as_py() or ""
+                words = words_of(text)
+                coded.append(squeeze(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words))))
+                ids.append(batch.column(0)[at])
+                chars += len(text)
                 if chars >= BLOCK_CHARS:
-                    yield _block(docs, numbers)
-                    docs, numbers, chars = [], defaultdict(count().__next__), 0
-        if docs:
-            yield _block(docs, numbers)
+                    yield from _block(ids, coded, numbers)
+                    ids, coded, numbers, chars = [], [], defaultdict(count().__next__), 0
+        if ids:
+            yield from _block(ids, coded, numbers)
     return run
 
 
-def _block(docs: list[tuple], numbers: dict[str, int]) -> pd.DataFrame:
+def _block(ids: list, coded: list[bytes], numbers: dict[str, int]) -> Iterator[pa.RecordBatch]:
     by_owner = defaultdict(lambda: ([], []))
-    digest = hashlib.blake2b(digest_size=16)
     for word, number in numbers.items():
         raw = word.encode()
         places, words = by_owner[zlib.crc32(raw) % OWNERS]
         places.append(number)
         words.append(raw)
-    for _, codes in docs:
-        digest.update(codes)
-    rows = []
-    for owner, (places, words) in by_owner.items():
-        digest.update(b"".join(words))
-        sizes = np.fromiter(map(len, words), np.uint32, len(words))
-        heads = np.concatenate([np.diff(np.array(places, np.uint32), prepend=np.uint32(0)), sizes])
-        rows.append((owner, False, None, squeeze(heads), b"".join(words)))
-    rows += [(i % OWNERS, True, doc_id, codes, None) for i, (doc_id, codes) in enumerate(docs)]
-    out = pd.DataFrame(rows, columns=["owner", "is_doc", "id", "numbers", "payload"])
-    out.insert(0, "block", digest.digest())
-    return out
+    heads = [squeeze(np.concatenate([np.diff(np.array(places, np.uint32), prepend=np.uint32(0)),
+                                     np.fromiter(map(len, words), np.uint32, len(words))]))
+             for places, words in by_owner.values()]
+    payload = [zstandard.compress(b"".join(words), 1) for _, words in by_owner.values()]
+    digest = hashlib.blake2b(digest_size=12)
+    for part in (*coded, *payload):
+        digest.update(part)
+    block, owners = digest.hexdigest(), list(map(str, by_owner))
+    none = pa.nulls(len(owners), ids[0].type)
+    yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array([block] * len(owners)), none,
+                                      pa.array(heads, pa.binary()), pa.array(payload, pa.binary())], _NUMBERED)
+    yield pa.RecordBatch.from_arrays([pa.array([block] * len(ids)), pa.nulls(len(ids), pa.string()),
+                                      pa.array([i.as_py() for i in ids], ids[0].type),
+                                      pa.array(coded, pa.binary()), pa.nulls(len(ids), pa.binary())], _NUMBERED)
 
 
 def _encode_words(tokens: list[bytes], pattern: str):
-    """Rows of words become rows of their ids; rows of documents pass unchanged."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The ids of every word, for the block that sent it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tiktoken.Encoding("words", pat_str=pattern, special_tokens={}, mergeable_ranks={
             t: rank for rank, t in enumerate(tokens)}).encode_ordinary
         owner, known = None, {}
         for batch in batches:
-            numbers, payload = batch["numbers"].tolist(), batch["payload"].tolist()
-            for i in np.flatnonzero(~batch["is_doc"].to_numpy(bool)).tolist():
-                if batch["owner"].iat[i] != owner:
-                    owner, known = batch["owner"].iat[i], {}
-                deltas, sizes = np.split(unsqueeze(numbers[i], np.uint32), 2)
-                ends, ids = np.cumsum(sizes).tolist(), []
+            keys, numbers, payload = [], [], []
+            for key, block, heads, words in zip(*(batch.column(c).to_pylist() for c in (0, 1, 3, 4))):
+                if block is None:
+                    continue  # a document: it already is where its words will come
+                if key != owner:
+                    owner, known = key, {}
+                deltas, sizes = np.split(unsqueeze(heads, np.uint32), 2)
+                words, ends, ids = zstandard.decompress(words), np.cumsum(sizes).tolist(), []
                 for start, end in zip([0, *ends], ends):
-                    word = payload[i][start:end]
+                    word = words[start:end]
                     if word not in known:
                         known[word] = encode(word.decode())
                     ids.append(known[word])
-                sizes = np.fromiter(map(len, ids), np.uint32, len(ids))
-                numbers[i] = squeeze(np.concatenate([deltas, sizes]))
-                payload[i] = squeeze(np.array([t for word in ids for t in word], np.uint32))
-            yield batch.assign(numbers=numbers, payload=payload)[["block", "is_doc", "id", "numbers", "payload"]]
+                keys.append(block)
+                numbers.append(squeeze(np.concatenate([deltas, np.fromiter(map(len, ids), np.uint32, len(ids))])))
+                payload.append(squeeze(np.array([t for word in ids for t in word], np.uint32)))
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(numbers, pa.binary()),
+                                              pa.array(payload, pa.binary())], ["place", "numbers", "payload"])
     return run
 
 
-def _replace_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Documents with every word number replaced by the word's ids; a block's words come first."""
-    block, table = None, {}
-    out, size = [], 0
-    for batch in batches:
-        for key, is_doc, doc_id, numbers, payload in batch.itertuples(index=False, name=None):
-            if key != block:
-                block, table = key, {}
-            values = unsqueeze(numbers, np.uint32)
-            if is_doc:
-                ids = b"".join(map(table.__getitem__, values.tolist()))
-                out.append((doc_id, ids))
-                size += len(ids)
-                if size > _OUT_BYTES:
-                    yield pd.DataFrame(out, columns=["id", "ids"])
-                    out, size = [], 0
-            else:
-                deltas, sizes = np.split(values, 2)
-                ids = unsqueeze(payload, np.uint32).astype("<u4").tobytes()
-                ends = (4 * np.cumsum(sizes)).tolist()
-                table.update(zip(np.cumsum(deltas).tolist(),
-                                 [ids[a:b] for a, b in zip([0, *ends], ends)]))
-    if out:
-        yield pd.DataFrame(out, columns=["id", "ids"])
+def _replace_words(docs: pa.Table, words: pa.Table) -> pa.Table:
+    """A block's documents with the ids of their words in place of the words' numbers."""
+    if not len(docs) or docs["block"][0].is_valid:  # an owner's words, not documents
+        return pa.table({"id": docs["id"].slice(0, 0), "ids": pa.array([], pa.binary())})
+    parts = [(np.zeros(0, np.uint32),) * 3] + [(*np.split(unsqueeze(n, np.uint32), 2), unsqueeze(p, np.uint32))
+             for n, p in zip(words["numbers"].to_pylist(), words["payload"].to_pylist())]
+    ids = np.concatenate([p for _, _, p in parts])
+    number = np.concatenate([np.cumsum(deltas) for deltas, _, _ in parts])
+    size, start = np.zeros((2, int(number.max(initial=0)) + 1), np.int64)
+    sizes = np.concatenate([s for _, s, _ in parts]).astype(np.int64)
+    size[number], start[number] = sizes, np.cumsum(sizes) - sizes
+    out = []
+    for raw in docs["numbers"]:
+        codes = unsqueeze(raw.as_py(), np.uint32)
+        own = size[codes]
+        at = np.arange(own.sum()) + np.repeat(start[codes] - (np.cumsum(own) - own), own)
+        out.append(ids[at].astype("<u4").tobytes())
+    return pa.table({"id": docs["id"], "ids": pa.array(out, pa.binary())})
 
 
 def encode(docs: DataFrame, tokens: list[bytes], doc_id: str = "doc_id", text: str = "text",
@@ -151,13 +151,13 @@ def encode(docs: DataFrame, tokens: list[bytes], doc_id: str = "doc_id", text: s
     """
     ship_package(docs.sparkSession)
     kind = docs.schema[doc_id].dataType.simpleString()
-    row = f"is_doc boolean, id {kind}, numbers binary, payload binary"
-    numbered = docs.select(F.col(doc_id), F.col(text)).mapInPandas(
-        _number_words(pattern), f"block binary, owner int, {row}")
-    encoded = (numbered.repartition("owner").sortWithinPartitions("owner")
-               .mapInPandas(_encode_words(tokens, pattern), f"block binary, {row}"))
-    return (encoded.repartition("block").sortWithinPartitions("block", "is_doc")
-            .mapInPandas(_replace_words, f"id {kind}, ids binary").withColumnRenamed("id", doc_id))
+    numbered = docs.select(F.col(doc_id), F.col(text)).mapInArrow(_number_words(pattern), (
+        f"place string, block string, id {kind}, numbers binary, payload binary")).repartition("place")
+    # Words go to their owner and documents to their block's place in one exchange; the ids follow them.
+    words = numbered.sortWithinPartitions("place").mapInArrow(
+        _encode_words(tokens, pattern), "place string, numbers binary, payload binary")
+    return (numbered.groupBy("place").cogroup(words.groupBy("place"))
+            .applyInArrow(_replace_words, f"id {kind}, ids binary").withColumnRenamed("id", doc_id))
 
 
 def decode(coded: DataFrame, tokens: list[bytes], ids: str = "ids", out: str = "decoded") -> DataFrame:
@@ -166,9 +166,9 @@ def decode(coded: DataFrame, tokens: list[bytes], ids: str = "ids", out: str = "
     The table of token bytes has one row a rank, so it goes whole to every
     task.  Null ids decode to null; an id without a token is an error.
     """
-    def look_up(column: pd.Series) -> pd.Series:
-        return pd.Series([None if raw is None else
-                          b"".join(map(tokens.__getitem__, np.frombuffer(raw, "<u4").tolist()))
-                          for raw in column], dtype=object)
+    def look_up(column: pa.Array) -> pa.Array:
+        return pa.array([None if raw is None else
+                         b"".join(map(tokens.__getitem__, np.frombuffer(raw.as_buffer(), "<u4").tolist()))
+                         for raw in (r if r.is_valid else None for r in column)], pa.binary())
 
-    return coded.withColumn(out, F.pandas_udf(look_up, "binary")(F.col(ids)))
+    return coded.withColumn(out, F.arrow_udf(look_up, "binary")(F.col(ids)))
