@@ -36,7 +36,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Words are dealt to this many owners by a hash; more than tasks, so that tasks share them evenly.
 OWNERS = 4096
 #: Characters of text that share one numbering of words.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 12_000_000
 _NUMBERED = ["place", "block", "id", "numbers", "payload"]
 
 
@@ -129,13 +129,14 @@ def _replace_words(docs: pa.Table, words: pa.Table) -> pa.Table:
     size, start = np.zeros((2, int(number.max(initial=0)) + 1), np.int64)
     sizes = np.concatenate([s for _, s, _ in parts]).astype(np.int64)
     size[number], start[number] = sizes, np.cumsum(sizes) - sizes
-    out = []
-    for raw in docs["numbers"]:
-        codes = unsqueeze(raw.as_py(), np.uint32)
+    coded = [unsqueeze(raw.as_py(), np.uint32) for raw in docs["numbers"]]
+    ends = np.cumsum([0, *(size[codes].sum() for codes in coded)])
+    out = np.empty(ends[-1], "<u4")  # the texts' ids one after another, each written once
+    for codes, begin, end in zip(coded, ends, ends[1:]):
         own = size[codes]
-        at = np.arange(own.sum()) + np.repeat(start[codes] - (np.cumsum(own) - own), own)
-        out.append(ids[at].astype("<u4").tobytes())
-    return pa.table({"id": docs["id"], "ids": pa.array(out, pa.binary())})
+        out[begin:end] = ids[np.arange(end - begin) + np.repeat(start[codes] - (np.cumsum(own) - own), own)]
+    return pa.table({"id": docs["id"], "ids": pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(coded), [None, pa.py_buffer(4 * ends), pa.py_buffer(out)]).cast(pa.binary())})
 
 
 def encode(docs: DataFrame, tokens: list[bytes], doc_id: str = "doc_id", text: str = "text",
