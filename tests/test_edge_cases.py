@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tierline.operators.similarity import similar_pairs
 from tierline.places import RECORD_FIELDS
 from tierline.plans.chain import merge_into_current
-from tierline.plans.landing import HISTORY_SCHEMA, land_into_history, write_history
+from tierline.plans.landing import (HISTORY_SCHEMA, LANDED_SCHEMA, land_into_history, land_pages, read_history,
+                                    write_history)
+from tierline.sources.dated import read_dates
 from tierline.sources import rest
 from tierline.sources.snapshots import latest_label
 from tierline.sources.tables import read_table, replace_table
@@ -59,8 +61,12 @@ def test_a_landed_date_without_records_replaces_the_old_rows(spark, tmp_path):
     pages = spark.createDataFrame(page, "response_id long, dt_extract string, url string, page int, "
                                   "fetched_at timestamp_ntz, status int, content_type string, body string")
     assert land_into_history(spark, pages, history) == ["2024-01-02"]
-    left = spark.read.schema(HISTORY_SCHEMA).parquet(history)
-    assert [r.id for r in left.collect()] == ["a"]
+    assert [r.id for r in read_history(spark, history).collect()] == ["a"]
+    landed = str(tmp_path / "landed")
+    full = pages.withColumn("body", F.lit('[{"id": "c"}]'))
+    for responses, ids in ((full, ["c"]), (pages, [])):
+        assert land_pages(spark, responses, landed, str(tmp_path / "unused")) == ["2024-01-02"]
+        assert [r.id for r in read_dates(spark, landed, LANDED_SCHEMA).collect()] == ids
 
 
 def test_merging_a_null_id_twice_changes_nothing(spark):

@@ -10,6 +10,7 @@ from tierline.places import PLACE_TYPES
 from tierline.plans import inputs, landing, layers, learning
 from tierline.session import new_work_dir
 from tierline.sources.snapshots import latest_snapshot
+from tierline.sources.dated import live_dates, read_dates
 from tierline.sources.tables import read_table, replace_table
 
 
@@ -99,8 +100,7 @@ def test_latest_landed_reads_one_folder(spark, data_dir):
     history = new_work_dir(spark, "history") + "/h"
     landing.write_history(inputs.place_snapshots(spark, root), history)
     df = landing.read_latest_landed(spark, history)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "= 2024-07-09)" in plan and "PartitionFilters" in plan
+    assert df.inputFiles() and all("/dt_extract=2024-07-09/" in f for f in df.inputFiles())
     assert sorted(map(str, df.collect())) == sorted(map(str, inputs.latest_records(spark, root)
                                                         .collect()))
 
@@ -127,12 +127,11 @@ def test_reconform_one_date_keeps_the_others(spark, data_dir):
     target = new_work_dir(spark, "dated") + "/places"
     full = history.conform_snapshot_history(spark, root, target)
     before = sorted(map(str, full.where("dt_extract <> DATE'2024-06-22'").collect()))
-    files_before = {f for f in spark.read.parquet(target).inputFiles() if "2024-06-22" not in f}
+    files_before = {f for f in full.inputFiles() if "2024-06-22" not in f}
     history.reconform_date(spark, root, "2024-06-22", target)
-    after = history.read_dated(spark, target, full)
+    after = read_dates(spark, target, full.schema)
     assert sorted(map(str, after.where("dt_extract <> DATE'2024-06-22'").collect())) == before
-    assert {f for f in spark.read.parquet(target).inputFiles() if "2024-06-22" not in f} \
-        == files_before
+    assert {f for f in after.inputFiles() if "2024-06-22" not in f} == files_before
     assert after.where("dt_extract = DATE'2024-06-22'").count() == 502
 
 
@@ -151,12 +150,10 @@ def test_update_version_history(spark, data_dir):
         sorted(map(str, want.collect()))
 
 
-def test_landing_writes_one_folder_per_landed_date(spark, data_dir):
-    from tierline.sources.tables import list_dirs
+def test_landing_publishes_the_landed_dates(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     work = new_work_dir(spark, "landing")
     rows = landing.land_api_pages(spark, root, work)
-    folders = list_dirs(spark, f"{work}/landed")
     dates = sorted(r[0] for r in rows.select("dt_extract").distinct().collect())
-    assert folders == [f"dt_extract={d}" for d in dates] and "2024-07-11" not in dates
+    assert sorted(live_dates(spark, f"{work}/landed")) == dates and "2024-07-11" not in dates
     assert read_table(spark, f"{work}/quarantine").count() > 0

@@ -9,6 +9,9 @@ session's ANSI setting or on engine-specific leniency (such as a trailing
 
 from __future__ import annotations
 
+import re
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,6 +60,14 @@ def iso_date(c) -> Column:
     return F.when(c.rlike(ISO_DATE_TEXT), c.try_cast("date"))
 
 
+def is_iso_date(text: str) -> bool:
+    """Whether a label is a real ``yyyy-MM-dd`` date, as :func:`iso_date` reads it."""
+    try:
+        return bool(re.match(ISO_DATE_TEXT, text) and date.fromisoformat(text))
+    except ValueError:
+        return False
+
+
 def cast_to(c, type_name: str) -> Column:
     """Cast raw text by a column-spec type name: string, float or date."""
     if type_name == "string":

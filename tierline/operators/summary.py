@@ -9,17 +9,21 @@ value and text compares exactly.
 Plan.  Counting with seven windows over the rows sorts all rows seven times
 and sends each country, then each category, to a single task; neither key
 has many values, so more executors would not help.  Instead the rows are
-aggregated once to one row per distinct key combination (with map-side
-partial aggregation, so a hot key costs no more than a cold one), the totals
-are computed as windowed sums over that small table, and the totals are
-joined back to the rows with null-safe equality.  The join broadcasts the
-combination table only after counting it against a limit; beyond the limit
-it is a shuffle join, and adaptive execution splits skewed partitions.
+aggregated once to one row per distinct key combination, each total is summed
+from those rows and joined back to them, and the combinations are joined back
+to the rows, with null-safe equality.  Sums are partial before they shuffle,
+so a hot key costs no more than a cold one, and no key's rows ever meet in one
+task.  The combination table is broadcast to the rows only after counting it
+against a limit; beyond the limit it is a shuffle join, and adaptive execution
+splits skewed partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -49,11 +53,29 @@ def key_combinations(df: DataFrame, keys: list[str], count_col: str = "qt_rows")
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
 
 
-def totals_over_combinations(combos: DataFrame, specs, count_col: str = "qt_rows") -> DataFrame:
-    """Add each count as a windowed sum of the combination counts."""
-    cols = [F.sum(count_col).over(Window.partitionBy(*keys)).cast("long").alias(name)
-            for name, keys in specs]
-    return combos.select("*", *cols)
+def totals_over_combinations(combos: DataFrame, specs, count_col: str = "qt_rows",
+                             within: list[str] | None = None) -> DataFrame:
+    """Add each count to the combinations: the sum of ``count_col`` over those that share its keys.
+
+    ``within`` names columns, such as a date, inside which everything is counted.
+    """
+    within = within or []
+    combos = checkpointed(combos)
+    out = combos
+    for name, keys in specs:
+        keys = [*within, *keys]
+        if set(keys) == set(combos.columns) - {count_col}:
+            out = out.withColumn(name, F.col(count_col))
+        else:
+            out = _join_on(out, combos.groupBy(*keys).agg(F.sum(count_col).alias(name)), keys)
+    return out.select(*combos.columns, *[name for name, _ in specs])
+
+
+def _join_on(big: DataFrame, small: DataFrame, keys: list[str], hint=lambda df: df) -> DataFrame:
+    """Inner join on ``keys`` where NULL matches NULL; Spark picks the side to broadcast, if any."""
+    right = hint(small.withColumnsRenamed({k: f"__r_{k}" for k in keys}))
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys))
+    return big.join(right, same).drop(*[f"__r_{k}" for k in keys])
 
 
 def null_safe_join(big: DataFrame, small: DataFrame, keys: list[str],
@@ -64,17 +86,9 @@ def null_safe_join(big: DataFrame, small: DataFrame, keys: list[str],
     ``small`` is broadcast when its row count (given or counted here) is
     within ``broadcast_limit``; otherwise both sides are shuffled on the keys.
     """
-    renamed = small
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"__r_{k}")
     if small_rows is None:
-        small_rows = renamed.count()
-    right = F.broadcast(renamed) if small_rows <= broadcast_limit else renamed
-    cond: Column | None = None
-    for k in keys:
-        c = big[k].eqNullSafe(right[f"__r_{k}"])
-        cond = c if cond is None else cond & c
-    return big.join(right, cond, "inner").drop(*[f"__r_{k}" for k in keys])
+        small_rows = small.count()
+    return _join_on(big, small, keys, F.broadcast if small_rows <= broadcast_limit else lambda df: df)
 
 
 def hierarchy_counts(df: DataFrame, levels: list[str], category: str,

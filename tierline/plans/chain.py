@@ -17,7 +17,7 @@ from tierline.plans.history import last_known_state
 from tierline.plans.landing import (RunFailed, classify_responses, decoded_pages,
                                     land_into_history, landed_records, read_history,
                                     read_latest_landed, write_history)
-from tierline.plans.layers import conform_records, publish_summary
+from tierline.plans.layers import publish_layers
 from tierline.session import checkpointed, new_work_dir
 from tierline.sources.tables import read_table, replace_table
 
@@ -92,9 +92,7 @@ def run_daily(spark: SparkSession, pages: DataFrame, column_specs: DataFrame,
         log.warning("%s", err)
         if run_date in str(err):
             raise
-    records = read_latest_landed(spark, history_path)
-    conformed = conform_records(records, column_specs, f"{work}/conformed")
-    return publish_summary(conformed, f"{work}/summary")
+    return publish_layers(read_latest_landed(spark, history_path), column_specs, work)
 
 
 def daily_run_end_to_end(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -114,9 +112,8 @@ def resume_landing_after_stop(spark: SparkSession, root: str, work: str | None =
     """Land the API runs, stopped partway, then landed again from the start.
 
     The first attempt is killed while it writes (a task raises after some
-    dates' rows have been produced); dynamic partition overwrite stages the
-    new partitions and swaps them in only at job commit, so the aborted
-    attempt publishes nothing.  The restart lands every date exactly once.
+    dates' rows have been produced).  Its rows lie in a folder that no date is
+    read from, so it publishes nothing; the restart lands every date once.
     """
     work = work or new_work_dir(spark, "resume")
     history = f"{work}/history"

@@ -17,6 +17,10 @@ def api_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_source(spark, root, "api_pages")
 
 
+def fetch_requests(spark: SparkSession, root: str) -> DataFrame:
+    return read_source(spark, root, "fetch_requests")
+
+
 def column_specs(spark: SparkSession, root: str) -> DataFrame:
     return read_source(spark, root, "column_specs")
 

@@ -16,9 +16,11 @@ from pyspark.sql import types as T
 from tierline.places import RECORD_FIELDS
 from tierline.plans import inputs
 from tierline.session import checkpointed, new_work_dir
-from tierline.sources.api_pages import (classify_responses, decode_responses, landed_records,
-                                        quarantine_reason)
-from tierline.sources.tables import list_dirs, overwrite_partitions, read_table, replace_table
+from tierline.functions.casts import is_iso_date
+from tierline.sources.api_pages import (VALID_KINDS, classify_responses, decode_responses, landed_records,
+                                        quarantine_reason, response_kinds)
+from tierline.sources.dated import live_dates, read_dates, replace_dates
+from tierline.sources.tables import read_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -36,31 +38,43 @@ def decoded_pages(pages: DataFrame) -> DataFrame:
     return checkpointed(decode_responses(pages))
 
 
-LANDED_COLUMNS = ["response_id", "rec_index", "dt_extract", *RECORD_FIELDS]
+LANDED_SCHEMA = T.StructType(
+    [T.StructField("response_id", T.LongType()), T.StructField("rec_index", T.IntegerType()),
+     T.StructField("dt_extract", T.StringType())]
+    + [T.StructField(f, T.StringType()) for f in RECORD_FIELDS])
+
+
+def accepted_runs(pages: DataFrame, quarantine_path: str | None
+                  ) -> tuple[DataFrame, list[str], list[str]]:
+    """The records to land, the run dates that land and those that failed.
+
+    Every response that landing does not use is stored with its reason in
+    ``quarantine_path``, a table of its own.
+    """
+    decoded = decoded_pages(pages)
+    classified = checkpointed(classify_responses(pages, decoded))
+    if quarantine_path:
+        replace_table(classified.withColumn("reason", quarantine_reason())
+                      .where(F.col("reason").isNotNull())
+                      .select("response_id", "dt_extract", "url", "status", "reason"),
+                      quarantine_path)
+    runs = classified.groupBy("dt_extract").agg(F.first("landed").alias("landed")).collect()
+    landed, failed = (sorted(r["dt_extract"] for r in runs if r["landed"] is state)
+                      for state in (True, False))
+    return landed_records(classified, decoded), landed, failed
 
 
 def land_pages(spark: SparkSession, pages: DataFrame, landed_path: str,
                quarantine_path: str) -> list[str]:
     """Land the accepted responses of every complete run date.
 
-    Rows go to ``landed_path`` in one folder per run date, replacing only the
-    dates landed; a date whose run failed is left as it was.  Every unused
-    response is stored with its reason in ``quarantine_path``, a table of
-    its own.  Failed run dates are reported as errors; the landed dates are
-    returned.
+    The landed dates of the table ``landed_path`` are replaced in one step,
+    also by nothing when a run has no records; a date whose run failed is left
+    as it was and reported as an error.  The landed dates are returned.
     """
-    decoded = decoded_pages(pages)
-    classified = checkpointed(classify_responses(pages, decoded))
-    replace_table(classified.withColumn("reason", quarantine_reason())
-                  .where(F.col("reason").isNotNull())
-                  .select("response_id", "dt_extract", "url", "status", "reason"),
-                  quarantine_path)
-    dates = classified.groupBy("dt_extract").agg(F.first("landed").alias("landed")).collect()
-    landed = sorted(d["dt_extract"] for d in dates if d["landed"])
-    if landed:
-        rows = landed_records(classified, decoded).select(*LANDED_COLUMNS)
-        overwrite_partitions(rows.hint("rebalance", "dt_extract"), landed_path, "dt_extract")
-    for d in sorted(d["dt_extract"] for d in dates if not d["landed"]):
+    rows, landed, failed = accepted_runs(pages, quarantine_path)
+    replace_dates(rows.select(*LANDED_SCHEMA.fieldNames()), landed_path, dates=landed)
+    for d in failed:
         log.error("run date %s did not land: some pages have no valid response", d)
     return landed
 
@@ -69,13 +83,7 @@ def land_api_pages(spark: SparkSession, root: str, work: str | None = None) -> D
     """Land the API responses and return the landed rows as stored."""
     work = work or new_work_dir(spark, "landing")
     land_pages(spark, inputs.api_pages(spark, root), f"{work}/landed", f"{work}/quarantine")
-    schema = T.StructType(
-        [T.StructField("response_id", T.LongType()), T.StructField("rec_index", T.IntegerType()),
-         T.StructField("dt_extract", T.StringType())]
-        + [T.StructField(f, T.StringType()) for f in RECORD_FIELDS])
-    if not list_dirs(spark, f"{work}/landed"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{work}/landed").select(*LANDED_COLUMNS)
+    return read_dates(spark, f"{work}/landed", LANDED_SCHEMA)
 
 
 def quarantine_api_responses(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -89,7 +97,7 @@ def quarantine_api_responses(spark: SparkSession, root: str, work: str | None =
 def api_fetch_report(spark: SparkSession, root: str) -> DataFrame:
     """Per run date: URLs, attempts, failures, pages never served and records."""
     pages = inputs.api_pages(spark, root)
-    classified = classify_responses(pages, decoded_pages(pages))
+    classified = classify_responses(pages, decode_responses(pages))
     return classified.groupBy("dt_extract").agg(
         F.countDistinct("url").alias("urls"),
         F.count(F.lit(1)).alias("responses"),
@@ -103,8 +111,7 @@ def api_fetch_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _valid_records(pages: DataFrame) -> DataFrame:
-    decoded = decoded_pages(pages)
-    return (decoded.where(F.col("body_kind").isin("array", "object")
+    return (decode_responses(pages).where(F.col("body_kind").isin("array", "object")
                           & F.col("rec_index").isNotNull())
             .join(pages.select("response_id", "dt_extract"), "response_id"))
 
@@ -153,51 +160,35 @@ def api_schema_drift_by_day(spark: SparkSession, root: str) -> DataFrame:
 # --- the dated raw history -------------------------------------------------
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """A history folder partitioned by ``dt_extract`` (labels kept as text)."""
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path)
+    """The snapshot history stored at ``path`` (date labels kept as text)."""
+    return read_dates(spark, path, HISTORY_SCHEMA)
 
 
-def write_history(snapshots: DataFrame, path: str) -> None:
-    """Store snapshot rows as a history partitioned by ``dt_extract``.
+def write_history(snapshots: DataFrame, path: str, dates: list[str] | None = None
+                  ) -> dict[str, str | None]:
+    """Store snapshot rows by ``dt_extract``.
 
-    Only the dates present in ``snapshots`` are replaced.
+    Only the dates present in ``snapshots`` or named in ``dates`` are
+    replaced, all in one step.  Returns the history's dates as they were.
     """
-    cols = [*RECORD_FIELDS, "landed_at", "dt_extract"]
-    overwrite_partitions(snapshots.select(*cols).hint("rebalance", "dt_extract"), path,
-                         "dt_extract")
+    return replace_dates(snapshots.select(*HISTORY_SCHEMA.fieldNames()), path, dates=dates or ())
 
 
 def land_into_history(spark: SparkSession, pages: DataFrame, history_path: str,
                       quarantine_path: str | None = None) -> list[str]:
     """Land every run date of ``pages`` that succeeded into the history.
 
-    Each landed date replaces that date's folder and nothing else, so a rerun
+    The landed dates are replaced in one step and nothing else is, so a rerun
     with the same responses leaves the same history.  Unused responses are
     written with their reason to ``quarantine_path``.  Returns the landed
     dates; raises :class:`RunFailed` (after landing the others) when a run
     date did not land.
     """
-    decoded = decoded_pages(pages)
-    classified = checkpointed(classify_responses(pages, decoded))
-    if quarantine_path:
-        replace_table(classified.withColumn("reason", quarantine_reason())
-                      .where(F.col("reason").isNotNull())
-                      .select("response_id", "dt_extract", "url", "status", "reason"),
-                      quarantine_path)
-    dates = classified.groupBy("dt_extract").agg(F.first("landed").alias("landed")).collect()
-    rows = landed_records(classified, decoded).withColumn(
-        "landed_at", F.localtimestamp())
-    landed = {d["dt_extract"] for d in dates if d["landed"]}
-    if landed:
-        write_history(rows, history_path)
-        filled = {r[0] for r in rows.select("dt_extract").distinct().collect()}
-        for day in sorted(landed - filled):  # the source had no records that day
-            nothing = spark.createDataFrame([], HISTORY_SCHEMA).drop("dt_extract")
-            nothing.coalesce(1).write.mode("overwrite").parquet(f"{history_path}/dt_extract={day}")
-    failed = sorted(d["dt_extract"] for d in dates if not d["landed"])
+    rows, landed, failed = accepted_runs(pages, quarantine_path)
+    write_history(rows.withColumn("landed_at", F.localtimestamp()), history_path, landed)
     if failed:
         raise RunFailed(f"run dates did not land: {', '.join(failed)}")
-    return sorted(landed)
+    return landed
 
 
 def history_after_landing(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -218,16 +209,88 @@ def history_after_landing(spark: SparkSession, root: str, work: str | None = Non
 
 
 def read_latest_landed(spark: SparkSession, history_path: str) -> DataFrame:
-    """Records of the newest valid date of a landed history folder.
+    """Records of the newest valid date of a landed history.
 
-    The date comes from the partition folder names (a listing, no data
-    read), and only that folder is scanned.  Fails when no dated folder
-    exists.
+    The date is known without reading rows, and only its folder is scanned.
+    Fails when no date was landed.
     """
-    from tierline.sources.json_snapshots import snapshot_dates
-
-    dates = snapshot_dates(spark, history_path, "dt_extract")
+    live = live_dates(spark, history_path)
+    dates = [d for d in live if is_iso_date(d)]
     if not dates:
         raise FileNotFoundError(f"no dated snapshot under {history_path}")
-    return (spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
-            .where(F.col("dt_extract") == F.lit(dates[-1])).select(*RECORD_FIELDS))
+    newest = {max(dates): live[max(dates)]}
+    return read_dates(spark, history_path, HISTORY_SCHEMA, live=newest).select(*RECORD_FIELDS)
+
+
+def landing_audit_trail(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Land the API runs into the snapshot history and account for each run."""
+    work = work or new_work_dir(spark, "audit")
+    pages, history = inputs.api_pages(spark, root), f"{work}/history"
+    write_history(inputs.place_snapshots(spark, root), history)
+    before = live_dates(spark, history)
+    try:
+        land_into_history(spark, pages, history, f"{work}/quarantine")
+    except RunFailed as err:
+        log.warning("%s", err)
+    replace_table(landing_audit(spark, pages, history, f"{work}/quarantine", before), f"{work}/audit")
+    return read_table(spark, f"{work}/audit")
+
+
+def landing_audit(spark: SparkSession, pages: DataFrame, history_path: str, quarantine_path: str,
+                  before: dict[str, str | None]) -> DataFrame:
+    """What the landing of ``pages`` replaced, wrote and quarantined, by run date.
+
+    Rows are counted in the stored tables: the replaced ones in the folders
+    that were live ``before`` the landing, which are still there.  A run
+    landed when its date is now read from another folder.
+    """
+    now = live_dates(spark, history_path)
+    runs = pages.select("dt_extract").distinct()
+    changed = [d for d in now if d not in before or now[d] != before[d]]
+
+    def rows(live: dict, name: str) -> DataFrame:
+        return (read_dates(spark, history_path, HISTORY_SCHEMA, live={d: live.get(d) for d in changed})
+                .groupBy("dt_extract").agg(F.count(F.lit(1)).alias(name)))
+
+    unused = (read_table(spark, quarantine_path).groupBy("dt_extract")
+              .agg(F.count(F.lit(1)).alias("responses_quarantined")))
+    counts = ["rows_replaced", "rows_written", "responses_quarantined"]
+    return (runs.join(rows(before, "rows_replaced"), "dt_extract", "left")
+            .join(rows(now, "rows_written"), "dt_extract", "left").join(unused, "dt_extract", "left")
+            .fillna(0, counts)
+            .select("dt_extract", F.col("dt_extract").isin(changed).alias("landed"), *counts))
+
+
+def fetch_outcomes(requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """What became of every page that was asked for or answered, by run date and URL.
+
+    ``served`` when a response is valid, ``failed`` when there are only others,
+    ``not_stored`` when a response arrived but was never stored, and otherwise
+    ``unanswered``, with the error of the last request without an answer.
+    """
+    key = ["dt_extract", "url"]
+    valid = (response_kinds(decode_responses(pages)).where(F.col("body_kind").isin(*VALID_KINDS))
+             .select("response_id", F.lit(True).alias("valid")))
+    answers = (pages.select("response_id", *key).join(valid, "response_id", "left").groupBy(*key)
+               .agg(F.count(F.lit(1)).alias("responses"), F.count("valid").alias("valid")))
+    stored = pages.select(F.col("response_id").alias("stored_id")).distinct()
+    lost = F.col("response_id").isNull()
+    asked = (requests.join(stored, F.col("response_id") == F.col("stored_id"), "left").groupBy(*key).agg(
+        F.count(F.lit(1)).alias("requests"), F.count(F.when(lost, 1)).alias("unanswered"),
+        F.count(F.when(~lost & F.col("stored_id").isNull(), 1)).alias("not_stored"),
+        F.max(F.when(lost, F.struct("sent_at", "request_id", "error")))["error"].alias("last_error")))
+    counts = ["requests", "unanswered", "not_stored", "responses"]
+    outcome = (F.when(F.col("valid") > 0, "served").when(F.col("responses") > 0, "failed")
+               .when(F.col("not_stored") > 0, "not_stored").otherwise("unanswered"))
+    return (asked.join(answers, key, "full").fillna(0, [*counts, "valid"])
+            .select(*key, *counts, outcome.alias("outcome"), "last_error"))
+
+
+def fetch_request_outcomes(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The outcome of every page request; pages to ask for again are stored as ``retry``."""
+    work = work or new_work_dir(spark, "requests")
+    outcomes = fetch_outcomes(inputs.fetch_requests(spark, root), inputs.api_pages(spark, root))
+    replace_table(outcomes, f"{work}/outcomes")
+    stored = read_table(spark, f"{work}/outcomes")
+    replace_table(stored.where("outcome <> 'served'").select("dt_extract", "url", "outcome"), f"{work}/retry")
+    return stored

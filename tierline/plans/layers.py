@@ -19,7 +19,7 @@ from tierline.places import RECORD_FIELDS
 from tierline.plans import inputs
 from tierline.session import new_work_dir
 from tierline.sources.snapshots import CONFORMED_LATEST_SQL, latest_snapshot, snapshot_rows
-from tierline.sources.tables import read_table, replace_table
+from tierline.sources.tables import name_table, read_table, replace_table
 
 SUMMARY_CLUSTER_KEYS = ["nm_state", "nm_city", "nm_country", "tp_place"]
 
@@ -60,6 +60,40 @@ def publish_summary(conformed: DataFrame, target: str) -> DataFrame:
     return read_table(conformed.sparkSession, target)
 
 
+#: Names under which SQL reads the two published tables.
+PLACES_TABLE, SUMMARY_TABLE = "silver.places", "gold.places_summary"
+
+
+def publish_layers(records: DataFrame, column_specs: DataFrame, work: str) -> DataFrame:
+    """Conform ``records``, publish their summary and let both tables be read by name.
+
+    The names move only after both tables are stored, so a run that fails on
+    the way leaves the earlier pair readable.  Returns the stored summary.
+    """
+    spark = records.sparkSession
+    summary = publish_summary(conform_records(records, column_specs, f"{work}/conformed"), f"{work}/summary")
+    name_table(spark, PLACES_TABLE, f"{work}/conformed")
+    name_table(spark, SUMMARY_TABLE, f"{work}/summary")
+    return summary
+
+
+#: Every published place with the counts of its location and type, from the named tables alone.
+PLACE_REPORT_QUERY = f"""
+SELECT p.id_place, p.nm_name, p.nm_country, p.nm_state, p.nm_city, p.tp_place, s.qt_total_city_and_type,
+  s.qt_total_state_and_type, s.qt_total_country_and_type, s.qt_total_city, s.qt_total_state,
+  s.qt_total_country, s.qt_total_type
+FROM {PLACES_TABLE} p JOIN (SELECT DISTINCT * FROM {SUMMARY_TABLE}) s
+  ON p.nm_country <=> s.nm_country AND p.nm_state <=> s.nm_state
+  AND p.nm_city <=> s.nm_city AND p.tp_place <=> s.tp_place"""
+
+
+def named_tables_report(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Publish the newest snapshot's places and summary by name and report from these names."""
+    publish_layers(inputs.latest_records(spark, root), inputs.column_specs(spark, root),
+                   work or new_work_dir(spark, "named"))
+    return spark.sql(PLACE_REPORT_QUERY)
+
+
 def conform_latest_snapshot(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Conform the newest snapshot with spec 'places' and replace the conformed table."""
     target = target or new_work_dir(spark, "conformed") + "/places"
@@ -168,6 +202,9 @@ SELECT nm_country, nm_state, nm_city, tp_place,
   count(*) OVER (PARTITION BY tp_place) AS qt_total_type
 FROM conformed"""
 
+NAMED_TABLES_REPORT_SQL = PLACE_HIERARCHY_SUMMARY_SQL.replace(
+    "SELECT nm_country,", "SELECT id_place, nm_name, nm_country,", 1)
+
 
 def summary_file_ranges(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Publish the summary, then report each stored file's rows and the first

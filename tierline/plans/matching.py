@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from tierline.functions.text import norm, phone_digits, postal_key
 from tierline.operators.graph import connected_components, star_edges
 from tierline.operators.similarity import similar_pairs
+from tierline.places import CONTENT_FIELDS
 from tierline.plans import inputs
+from tierline.session import checkpointed, new_work_dir
+from tierline.sources.tables import read_table, replace_table
 
 
 def near_duplicate_names(spark: SparkSession, root: str) -> DataFrame:
@@ -37,3 +40,30 @@ def duplicate_place_clusters(spark: SparkSession, root: str) -> DataFrame:
     return (labels.join(sizes.where(F.col("cluster_size") >= 2), "label")
             .select(F.col("node").alias("id"), F.col("label").alias("cluster_id"),
                     "cluster_size"))
+
+
+def master_records(records: DataFrame, clusters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One whole record for each cluster of ids, and the crosswalk (id, master_id).
+
+    Ids outside ``clusters`` (id, cluster_id) stand for themselves.  The record
+    with most fields filled survives, of several the greatest by its fields in
+    order, NULL lowest; its fields are never mixed with those of others.
+    """
+    crosswalk = (records.select("id").distinct().join(clusters.select("id", "cluster_id"), "id", "left")
+                 .select("id", F.coalesce("cluster_id", "id").alias("master_id")))
+    filled = sum(F.col(f).isNotNull().cast("int") for f in CONTENT_FIELDS)
+    best = records.groupBy("id").agg(F.max(F.struct(filled.alias("filled"), *CONTENT_FIELDS)).alias("record"))
+    masters = (best.join(crosswalk, "id").groupBy("master_id")
+               .agg(F.max("record").alias("record"), F.count(F.lit(1)).alias("id_count"))
+               .select(F.col("master_id").alias("id"), *[F.col(f"record.{f}") for f in CONTENT_FIELDS], "id_count"))
+    return masters, crosswalk
+
+
+def place_master_records(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Merge places listed under several ids; stores ``masters`` and the ``crosswalk``."""
+    work = work or new_work_dir(spark, "masters")
+    clusters = checkpointed(duplicate_place_clusters(spark, root))
+    masters, crosswalk = master_records(inputs.latest_records(spark, root), clusters)
+    replace_table(crosswalk, f"{work}/crosswalk")
+    replace_table(masters, f"{work}/masters")
+    return read_table(spark, f"{work}/masters")

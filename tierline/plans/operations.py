@@ -73,15 +73,25 @@ def snapshot_sink(spark: SparkSession, root: str, target: str | None = None) ->
 
 
 SUMMARY_QUERY = """
-SELECT nm_country, nm_state, nm_city, tp_place,
-  count(*) OVER (PARTITION BY nm_city, nm_state, nm_country, tp_place) AS qt_total_city_and_type,
-  count(*) OVER (PARTITION BY nm_state, nm_country, tp_place) AS qt_total_state_and_type,
-  count(*) OVER (PARTITION BY nm_country, tp_place) AS qt_total_country_and_type,
-  count(*) OVER (PARTITION BY nm_city, nm_state, nm_country) AS qt_total_city,
-  count(*) OVER (PARTITION BY nm_state, nm_country) AS qt_total_state,
-  count(*) OVER (PARTITION BY nm_country) AS qt_total_country,
-  count(*) OVER (PARTITION BY tp_place) AS qt_total_type
-FROM {table}"""
+WITH combos AS (
+  SELECT nm_country, nm_state, nm_city, tp_place, count(*) AS n FROM {table} GROUP BY ALL),
+totals AS (
+  SELECT c.nm_country, c.nm_state, c.nm_city, c.tp_place, c.n AS qt_total_city_and_type,
+    st.n AS qt_total_state_and_type, ct.n AS qt_total_country_and_type, i.n AS qt_total_city,
+    s.n AS qt_total_state, o.n AS qt_total_country, t.n AS qt_total_type
+  FROM combos c
+  JOIN (SELECT nm_country, nm_state, tp_place, sum(n) AS n FROM combos GROUP BY ALL) st
+    ON c.nm_country <=> st.nm_country AND c.nm_state <=> st.nm_state AND c.tp_place <=> st.tp_place
+  JOIN (SELECT nm_country, tp_place, sum(n) AS n FROM combos GROUP BY ALL) ct
+    ON c.nm_country <=> ct.nm_country AND c.tp_place <=> ct.tp_place
+  JOIN (SELECT nm_country, nm_state, nm_city, sum(n) AS n FROM combos GROUP BY ALL) i
+    ON c.nm_country <=> i.nm_country AND c.nm_state <=> i.nm_state AND c.nm_city <=> i.nm_city
+  JOIN (SELECT nm_country, nm_state, sum(n) AS n FROM combos GROUP BY ALL) s
+    ON c.nm_country <=> s.nm_country AND c.nm_state <=> s.nm_state
+  JOIN (SELECT nm_country, sum(n) AS n FROM combos GROUP BY ALL) o ON c.nm_country <=> o.nm_country
+  JOIN (SELECT tp_place, sum(n) AS n FROM combos GROUP BY ALL) t ON c.tp_place <=> t.tp_place)
+SELECT t.* FROM {table} p JOIN totals t ON p.nm_country <=> t.nm_country AND p.nm_state <=> t.nm_state
+  AND p.nm_city <=> t.nm_city AND p.tp_place <=> t.tp_place"""
 
 
 def materialize_query(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

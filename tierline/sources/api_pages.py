@@ -72,7 +72,7 @@ def classify_responses(pages: DataFrame, decoded: DataFrame) -> DataFrame:
     their keys; attempts of one URL are few, so no group is large.
     """
     kinds = response_kinds(decoded)
-    r = (pages.select("response_id", "dt_extract", "url", "page", "fetched_at", "status", "body")
+    r = (pages.select("response_id", "dt_extract", "url", "page", "fetched_at", "status")
          .join(kinds, "response_id", "left")
          .withColumn("valid", (F.col("status") == 200)
                      & F.coalesce(F.col("body_kind").isin(*VALID_KINDS), F.lit(False))))

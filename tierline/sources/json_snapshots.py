@@ -10,9 +10,11 @@ fails the read instead of turning into NULL rows.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.functions.casts import ISO_DATE_TEXT
+from tierline.functions.casts import is_iso_date
 from tierline.sources.tables import list_dirs
 
 
@@ -31,22 +33,8 @@ def write_json_snapshot(records: DataFrame, path: str, run_date: str,
 
 def snapshot_dates(spark: SparkSession, path: str, partition_col: str = "dt_extract") -> list[str]:
     """Valid snapshot dates present as ``<partition_col>=<date>`` folders."""
-    import re
-
-    import datetime as dt
-    import urllib.parse
-
-    out = []
-    for name in list_dirs(spark, path):
-        if name.startswith(partition_col + "="):
-            value = urllib.parse.unquote(name.split("=", 1)[1])
-            if re.match(ISO_DATE_TEXT, value):
-                try:
-                    dt.date.fromisoformat(value)
-                except ValueError:
-                    continue
-                out.append(value)
-    return sorted(out)
+    names = (n.partition("=") for n in list_dirs(spark, path))
+    return sorted(filter(is_iso_date, (unquote(value) for key, _, value in names if key == partition_col)))
 
 
 def read_latest_json_snapshot(spark: SparkSession, path: str, layout: str = "lines",

@@ -37,6 +37,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def folder_files(spark: SparkSession, path: str) -> list[int]:
+    """Sizes in bytes of the data files in the folder ``path``."""
+    fs, hpath = _jvm_fs(spark, path)
+    return [st.getLen() for st in fs.listStatus(hpath)
+            if st.isFile() and st.getPath().getName()[0] not in "._"]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _jvm_fs(spark, path)
     return bool(fs.exists(hpath))
@@ -93,10 +100,14 @@ def replace_table(df: DataFrame, path: str, cluster_by: list[str] | None = None,
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read the newest complete version of a table written by :func:`replace_table`."""
-    versions = _complete_versions(spark, path)
-    if not versions:
+    return spark.read.parquet(f"{path}/{_newest(spark, path)}")
+
+
+def _newest(spark: SparkSession, path: str) -> str:
+    version = table_version(spark, path)
+    if version is None:
         raise FileNotFoundError(f"no complete version of table {path}")
-    return spark.read.parquet(f"{path}/{versions[-1]}")
+    return version
 
 
 def table_version(spark: SparkSession, path: str) -> str | None:
@@ -104,16 +115,17 @@ def table_version(spark: SparkSession, path: str) -> str | None:
     return versions[-1] if versions else None
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace only the ``partition_col`` values present in ``df``.
+def name_table(spark: SparkSession, name: str, path: str) -> None:
+    """Let SQL read the newest version of the table at ``path`` as ``name`` (``database.table``).
 
-    Spark writes the new partitions to a staging folder and swaps each one in
-    at commit, so the other partitions are never touched and a rerun with the
-    same rows gives the same table.
+    The name moves from one version to the next, columns included, in a single
+    change of the catalog; queries that began before keep reading the old one.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_col).parquet(path))
-
+    version = f"{path}/{_newest(spark, path)}"
+    database = name.rpartition(".")[0]
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{version}`")
 
 
 def materialize(spark: SparkSession, query: str, target: str,
