@@ -20,12 +20,15 @@ from pyspark.sql import types as T
 
 from tierline.functions.casts import iso_date
 from tierline.operators.conform import conform, load_spec
+from tierline.operators.summary import count_specs, totals_over_combinations
 from tierline.places import CONTENT_FIELDS, RECORD_FIELDS, TRACKED_FIELDS
 from tierline.plans.chain import CURRENT_COLUMNS
+from tierline.plans.history import conform_dated
 from tierline.plans.layers import place_summary
+from tierline.session import ship_package
 from tierline.sources.api_pages import (classify_responses, decode_responses, landed_records,
                                         quarantine_reason)
-from tierline.session import ship_package
+from tierline.sources.dated import read_dates, replace_dates
 from tierline.streaming.store import BatchParts, DatedVersions
 
 log = logging.getLogger(__name__)
@@ -52,6 +55,11 @@ def _run(df: DataFrame, fn, checkpoint: str):
     return q
 
 
+def _summed(parts: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
+    """Stored counts that add up, one row for each of ``keys``."""
+    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums], F.max("_batch").alias("_batch"))
+
+
 # --- current state per id -----------------------------------------------------
 
 def _best():
@@ -322,27 +330,57 @@ def run_fetch_monitor(spark: SparkSession, source_dir: str, work: str,
                       max_files: int = 1) -> DataFrame:
     """Responses and body bytes per hour and status.
 
-    A windowed streaming aggregation (state in the checkpoint, old windows
-    dropped one hour behind the newest fetch time) in update mode; each
-    batch appends the windows it updated, and the newest row per window and
-    status is the result.
+    Each batch stores the counts of its own responses, and the stored counts of
+    an hour add up to the result, so a response counts however late it comes.
     """
     stream = _stream(spark, source_dir, RESPONSE_SCHEMA, max_files)
-    agg = (stream.withColumn("event_time", F.col("fetched_at").cast("timestamp"))
-           .withWatermark("event_time", "1 hour")
-           .groupBy(F.window("event_time", "1 hour"), "status")
-           .agg(F.count(F.lit(1)).alias("responses"),
-                F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).cast("long").alias("bytes"))
-           .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "status",
-                   "responses", "bytes"))
-    table = BatchParts(spark, f"{work}/monitor", MONITOR_SCHEMA)
+    table, hour = BatchParts(spark, f"{work}/monitor", MONITOR_SCHEMA), ["window_start", "status"]
 
     def apply(batch: DataFrame, batch_id: int):
-        table.append(batch_id, batch)
+        table.append(batch_id, batch.groupBy(F.window("fetched_at", "1 hour")["start"].alias("window_start"), "status")
+                     .agg(F.count(F.lit(1)).alias("responses"),
+                          F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).alias("bytes")))
         if _compact_now(batch_id):
-            table.compact(["window_start", "status"])
+            table.compact(fold=lambda rows: _summed(rows, hour, ["responses", "bytes"]))
 
-    q = (agg.writeStream.outputMode("update").foreachBatch(apply)
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return table.newest_per_key(["window_start", "status"])
+    _run(stream, apply, f"{work}/checkpoint")
+    return _summed(table.read(), hour, ["responses", "bytes"]).drop("_batch")
+
+
+# --- summary of every date ----------------------------------------------------
+
+LEVELS = ["nm_country", "nm_state", "nm_city"]
+_COMBINATION = ["dt_extract", *LEVELS, "tp_place"]
+COMBINATION_SCHEMA = T.StructType(
+    [T.StructField("dt_extract", T.DateType())] + [T.StructField(c, T.StringType()) for c in _COMBINATION[1:]]
+    + [T.StructField("qt_rows", T.LongType())])
+
+
+def run_summary_history(spark: SparkSession, source_dir: str, schema, column_specs: DataFrame, work: str,
+                        max_files: int = 1, fail_on_batch: int | None = None) -> DataFrame:
+    """Keep the summary of every snapshot date current as rows land, late ones too.
+
+    A batch stores how many rows it adds to each date and combination of
+    location and type.  The summaries of the dates it touches are then made
+    anew from the stored counts and replaced together; other dates keep their
+    files.  A batch made again after a stop stores nothing twice.
+    ``fail_on_batch`` stops the query between these two steps of that batch.
+    """
+    spec, target = load_spec(column_specs, "places"), f"{work}/summary"
+    counts = BatchParts(spark, f"{work}/counts", COMBINATION_SCHEMA)
+    totals = count_specs(LEVELS, "tp_place", ["country", "state", "city"], "type")
+    published = T.StructType([*COMBINATION_SCHEMA, *[T.StructField(n, T.LongType()) for n, _ in totals]])
+
+    def apply(batch: DataFrame, batch_id: int):
+        rows = conform_dated(batch, spec)
+        counts.append(batch_id, rows.groupBy(*_COMBINATION).agg(F.count(F.lit(1)).alias("qt_rows")))
+        if batch_id == fail_on_batch:
+            raise RuntimeError(f"stopped during batch {batch_id}")
+        if _compact_now(batch_id):
+            counts.compact(fold=lambda stored: _summed(stored, _COMBINATION, ["qt_rows"]))
+        dates = [r[0] for r in rows.select("dt_extract").distinct().collect()]
+        now = _summed(counts.read().where(F.col("dt_extract").isin(dates)), _COMBINATION, ["qt_rows"])
+        replace_dates(totals_over_combinations(now.drop("_batch"), totals, within=["dt_extract"]), target)
+
+    _run(_stream(spark, source_dir, schema, max_files), apply, f"{work}/checkpoint")
+    return read_dates(spark, target, published)
