@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -246,7 +247,7 @@ def test_secrets_are_redacted_to_their_end(spark, monkeypatch):
         [(t.index(w), t.index(w) + len(w)) for w in t.split() if len(w) > 12] for t in texts])
     found = secrets.find_spans(asked, None)
     assert [[s[2] for s in spans] for spans in found] == [
-        ["assign", "tagged"], ["assign", "tagged"], ["assign"], ["hex", "tagged"], ["hex"]]
+        ["assign", "rest"], ["assign", "rest"], ["assign"], ["hex", "tagged"], ["hex"]]
     assert [asked[i][slice(*found[i][1][:2])] for i in (0, 1, 3)] == [
         "token=123456789:AAHxyz90", "password=Winter2024!xyz", "0a" * 12 + "XYZ9"]
     monkeypatch.undo()
@@ -274,3 +275,27 @@ def test_intersections_and_joining_pairs():
     pairs = near_text.joining(linked, np.arange(3), np.arange(3, 6), part)
     assert sorted(pairs) == [(0, 4), (0, 5), (1, 5)]
     assert part[0] == part[1] == part[4] == part[5] and len(set(part.tolist())) == 3
+
+
+@pytest.mark.parametrize("unit", ["token=aaaaaa!", "token='aaaaaa! ", "secret: abcdefgh, ", "a1B2c3D4e5F6 "])
+def test_secrets_of_long_texts_in_linear_time(unit):
+    """Made-up assignments, a megabyte of them."""
+    rng = np.random.default_rng(2)
+    model = secrets.SecretModel([rng.normal(size=(n, 3)) for n in secrets.FEATURE_SIZES], np.zeros((3, 3)))
+    started = time.process_time()
+    secrets.find_spans([unit * (1_000_000 // len(unit))], model)
+    assert time.process_time() - started < 30
+
+
+def test_letters_of_every_plane(spark):
+    old_italic, deseret = "\U00010300\U00010301 ", "\U00010400\U00010428 "
+    docs = frame(spark, {1: old_italic * 9, 2: deseret * 9, 3: "\U0001F600 1", 4: "plain"}).fillna("en", ["lang"])
+    found = {r.doc_id: r.lang_pred for r in language.identify(docs, docs).collect()}
+    assert found == {1: "en", 2: "en", 3: "und", 4: "en"}
+
+
+def test_branches_without_a_weight_count_as_the_least():
+    rooms = {("a", "en"): 100.0, ("a", None): 100.0, ("a", "de"): 100.0}
+    weights = {("a", "en"): 0.6, ("a", "de"): 0.2}
+    shares = mixing.budgets(rooms, weights, 50.0)
+    assert shares == pytest.approx({("a", "en"): 30, ("a", None): 10, ("a", "de"): 10})

@@ -3,6 +3,7 @@
 import itertools
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tierline.llm import inner_product, near_vectors, sequences, wrappers
@@ -39,8 +40,13 @@ def test_near_duplicate_vectors_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(200, 205))
 
 
-def test_top_inner_products_match_brute_force(spark):
+@pytest.mark.parametrize("ranges", [None, 1, 3, 211])
+def test_top_inner_products_match_brute_force(spark, monkeypatch, ranges):
     x, rows = vectors()
+    if ranges:  # whatever number Spark makes of the number asked for
+        kind = type(spark.range(1))
+        deal = kind.repartitionByRange
+        monkeypatch.setattr(kind, "repartitionByRange", lambda df, n, *keys: deal(df, ranges, *keys))
     whole = np.floor(256 * x).astype(int)
     got = inner_product.top_inner_products(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0,
                                            block_rows=30, query_rows=5, head=4).collect()

@@ -1,7 +1,6 @@
 """Code points of texts as arrays, with letter tests, lower case and scripts.
 
-The tables cover the basic plane and come from Python's own Unicode data;
-code points beyond it count as letters from 0x20000 (Han) on.
+The tables come from Python's own Unicode data.
 """
 
 from __future__ import annotations
@@ -28,18 +27,23 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
+#: All letters lie below this code point.
+LETTERS_END = 0x33480
+
+
 @cache
 def letter_table() -> np.ndarray:
-    """Lower-case code point of each letter of the basic plane, 0 for other characters."""
-    lower = [chr(c).lower() for c in range(0x10000)]
-    return np.array([ord(x) if chr(c).isalpha() and len(x) == 1 else c * chr(c).isalpha()
-                     for c, x in enumerate(lower)], np.uint32)
+    """Lower-case code point of each letter, 0 for other characters."""
+    lower = ((c, chr(c).lower()) for c in range(LETTERS_END) if chr(c).isalpha())
+    out = np.zeros(LETTERS_END + 1, np.uint32)
+    for c, x in lower:
+        out[c] = ord(x) if len(x) == 1 else c
+    return out
 
 
 def lower_letters(points: np.ndarray) -> np.ndarray:
     """Letters in lower case, other characters as 0."""
-    out = letter_table()[np.minimum(points, 0xFFFF)]
-    return np.where(points > 0xFFFF, np.where(points >= 0x20000, points, 0), out)
+    return letter_table()[np.minimum(points, LETTERS_END)]
 
 
 def script_of(points: np.ndarray) -> np.ndarray:

@@ -124,12 +124,14 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 5, scale: int = 25
     candidates = written(rows.drop("is_query").repartitionByRange(blocks, F.desc("length"), "vec_id")
                          .withColumn("block", F.spark_partition_id()), "length-blocks")
     longest = candidates.groupBy("block").agg(F.max("length").alias("longest"))
+    last = longest.agg(F.max("block")).first()[0] or 0  # Spark may make more blocks than asked for
     queries = rows.where("is_query").select("vec_id", "vector", "length", part)
     search = _search(_axes(rows), k, head)
     schema = "query_id long, vec_id long, score long"
 
     def scored(asked: DataFrame, offered: DataFrame) -> DataFrame:
-        offered = offered.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        # Candidates go only to the groups of queries that still ask for their block.
+        offered = offered.join(asked.select("block", "part").distinct(), "block")
         both = asked.withColumn("query_part", F.lit(True)).unionByName(
             offered.withColumns({"query_part": F.lit(False), "least": F.lit(0.0)}))
         return map_groups(both, ["block", "part"], schema, search)
@@ -140,7 +142,7 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 5, scale: int = 25
              .where(F.col("n") >= k).select(F.col("query_id").alias("vec_id"), "s"))
     asked = (queries.join(bound, "vec_id", "left")
              .withColumn("least", F.coalesce(F.col("s").cast("double"), F.lit(float("-inf"))))
-             .drop("s").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks)))))
+             .drop("s").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(last)))))
     asked = (asked.where("block > 0").join(longest, "block")
              .where(F.col("length") * F.col("longest") * 1.000001 + 1 >= F.col("least")).drop("longest"))
     best = first.unionByName(scored(asked, candidates.where("block > 0")))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tierline.llm.chars import SCRIPT_NAMES, code_points, lower_letters, script_of
 from tierline.llm.sequences import viterbi
+from tierline.llm.store import tidy
 from tierline.session import ship_package
 
 SLOTS = 1 << 15
@@ -131,35 +132,42 @@ def _chunks(texts: list[str]) -> Iterator[list[str]]:
 
 def _label(model: LanguageModel | None, penalty: float, keep: list[str], reject: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        count = len(model.languages) if model else 0
-        change = -penalty * (1 - np.eye(count))
         for batch in batches:
-            out = []
+            done = 0
             for texts in _chunks([t or "" for t in batch["text"]]):
-                if not model:
-                    out += [("und", 0.0, [])] * len(texts)
-                    continue
-                # Texts are scored together, parted by a character that is no letter.
-                sizes = np.array([len(t) + 1 for t in texts])
-                offset = np.cumsum(sizes) - sizes
-                starts, ends, scores, likely, used = _word_scores("\n".join(texts), model)
-                bounds = np.searchsorted(starts, np.append(offset, sizes.sum()))
-                state = viterbi(scores, np.diff(bounds), change)
-                for k, at in enumerate(offset):
-                    s = slice(bounds[k], bounds[k + 1])
-                    lang, a, b = state[s], starts[s] - at, ends[s] - at
-                    if not len(lang):
-                        out.append(("und", 0.0, []))
-                        continue
-                    counted = (b - a) * _fitting(model, lang, b - a, likely[s], used[s]) if reject else b - a
-                    share = np.bincount(lang, counted, count) / (b - a).sum()
-                    new = np.flatnonzero(np.diff(lang, prepend=-1))
-                    spans = [{"start": int(x), "end": int(y), "lang": model.languages[z]}
-                             for x, y, z in zip(a[new], b[np.append(new[1:], len(b)) - 1], lang[new])]
-                    found = "und" if reject and share.sum() < 0.5 else model.languages[share.argmax()]
-                    out.append((found, float(share.max()), spans))
-            yield batch[keep].assign(
-                lang_pred=[x[0] for x in out], score=[x[1] for x in out], spans=[x[2] for x in out])
+                # Each chunk leaves at once, so that a batch's results never pile up.
+                out = label(texts)
+                yield batch.iloc[done:done + len(texts)][keep].assign(
+                    lang_pred=[x[0] for x in out], score=[x[1] for x in out], spans=[x[2] for x in out])
+                done += len(texts)
+
+    def label(texts: list[str]) -> list[tuple[str, float, list]]:
+        if not model:
+            return [("und", 0.0, [])] * len(texts)
+        # Texts are scored together, parted by a character that is no letter.
+        sizes = np.array([len(t) + 1 for t in texts])
+        offset = np.cumsum(sizes) - sizes
+        starts, ends, scores, likely, used = _word_scores("\n".join(texts), model)
+        bounds = np.searchsorted(starts, np.append(offset, sizes.sum()))
+        state = viterbi(scores, np.diff(bounds), change)
+        out = []
+        for k, at in enumerate(offset):
+            s = slice(bounds[k], bounds[k + 1])
+            lang, a, b = state[s], starts[s] - at, ends[s] - at
+            if not len(lang):
+                out.append(("und", 0.0, []))
+                continue
+            counted = (b - a) * _fitting(model, lang, b - a, likely[s], used[s]) if reject else b - a
+            share = np.bincount(lang, counted, count) / (b - a).sum()
+            new = np.flatnonzero(np.diff(lang, prepend=-1))
+            spans = [{"start": int(x), "end": int(y), "lang": model.languages[z]}
+                     for x, y, z in zip(a[new], b[np.append(new[1:], len(b)) - 1], lang[new])]
+            found = "und" if reject and share.sum() < 0.5 else model.languages[share.argmax()]
+            out.append((found, float(share.max()), spans))
+        return out
+
+    count = len(model.languages) if model else 0
+    change = -penalty * (1 - np.eye(count))
     return run
 
 
@@ -179,7 +187,7 @@ def identify(docs: DataFrame, labelled: DataFrame, keep: list[str] | None = None
     source = docs.select(*dict.fromkeys([*keep, "text"]))
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     return source.mapInPandas(
-        _label(train(labelled, sample), penalty, keep, reject),
+        tidy(_label(train(labelled, sample), penalty, keep, reject)),
         f"{schema}, lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>")
 
 

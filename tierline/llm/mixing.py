@@ -32,7 +32,11 @@ def share_out(amount: float, weights: list[float], rooms: list[float]) -> list[f
 
 
 def budgets(rooms: dict[tuple, float], weights: Weights, amount: float) -> dict[tuple, float]:
-    """Tokens for each leaf path; a path without a weight counts 1 among its siblings."""
+    """Tokens for each leaf path.
+
+    A path without a weight counts as much as the least of its siblings that
+    have one, and 1 if none has.
+    """
     def split(prefix: tuple, leaves: dict[tuple, float], given: float) -> dict[tuple, float]:
         depth = len(prefix)
         if list(leaves) == [prefix]:
@@ -41,7 +45,8 @@ def budgets(rooms: dict[tuple, float], weights: Weights, amount: float) -> dict[
         for path, room in leaves.items():
             families.setdefault(path[:depth + 1], {})[path] = room
         names = sorted(families, key=str)
-        given_to = share_out(given, [weights.get(n, 1.0) for n in names],
+        least = min((weights[n] for n in names if n in weights), default=1.0)
+        given_to = share_out(given, [weights.get(n, least) for n in names],
                              [sum(families[n].values()) for n in names])
         return {p: x for n, g in zip(names, given_to) for p, x in split(n, families[n], g).items()}
 
@@ -61,8 +66,8 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: Weights, share: flo
     each; ``weights`` maps paths of any depth to their weight among siblings.
     A row is returned once per epoch it is taken in, with the column
     ``mix_epoch`` (from 1) added; no row comes more than ``max_epochs`` times.
-    Null levels form branches of their own; rows without tokens are always
-    taken once.  A leaf takes documents until its budget is reached, so it may
+    Null levels form branches of their own; rows without tokens, such as those
+    with null texts, are always taken once.  A leaf takes documents until its budget is reached, so it may
     exceed the budget by a part of its last document.  The sums per leaf pass through the driver, never documents;
     the order within a leaf is cut into 4096 parts, so a leaf of any size is
     summed in parallel.

@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm.store import block_pairs, map_groups, written
+from tierline.llm.store import block_pairs, map_groups, tidy, written
 from tierline.llm.words import U, distinct, mix, shingle_set
 from tierline.operators.graph import component_roots
 from tierline.session import ship_package
@@ -271,7 +271,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75,
                     .select(*sets, F.col("m.doc_id").alias("node"), "m.registers"), "distinct-sets")
     sketches = nodes.select("node", "n_shingles", "registers")
     buckets = written(nodes.select("node", "registers")
-                      .mapInPandas(_bands, "key long, node long"), "band-keys").repartition("key")
+                      .mapInPandas(tidy(_bands), "key long, node long"), "band-keys").repartition("key")
     hubs = (buckets.groupBy("key").agg(F.min("node").alias("dst"), F.count(F.lit(1)).alias("n"))
             .where("n > 1"))
     shared = written(buckets.join(hubs, "key").select("key", "node", "dst"), "shared-buckets")
@@ -284,7 +284,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75,
                                F.col("registers").alias(f"registers_{name}"))
 
     likely = written(stars.join(side("a", "src"), "src").join(side("b", "dst"), "dst")
-                     .mapInPandas(_likely(threshold), "src long, dst long"), "likely-pairs")
+                     .mapInPandas(tidy(_likely(threshold)), "src long, dst long"), "likely-pairs")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         ends = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
@@ -292,7 +292,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75,
         a = texts.select(F.col("doc_id").alias("src"), F.col("text").alias("text_a"))
         b = texts.select(F.col("doc_id").alias("dst"), F.col("text").alias("text_b"))
         return written(pairs.join(a, "src").join(b, "dst")
-                       .mapInPandas(_confirm(width, percent), "src long, dst long"), "links")
+                       .mapInPandas(tidy(_confirm(width, percent)), "src long, dst long"), "links")
 
     same_id = (named.join(nodes.select(*sets, "node"), sets)
                .select(F.col("doc_id").alias("src"), F.col("node").alias("dst")))

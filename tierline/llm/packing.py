@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierline.llm.store import written
+from tierline.llm.store import left_over, tidy, written
 from tierline.session import ship_package
 
 #: Words whose token ids a worker remembers at a time.
@@ -97,14 +97,9 @@ class WordTokens:
                          for w in text.encode().split()])
 
 
-_tokens: dict[str, WordTokens] = {}
-
-
 def _pieces(path: str, size: int, end: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if path not in _tokens:
-            _tokens[path] = WordTokens(path)
-        tokens = _tokens[path]
+        tokens = left_over(path, lambda: WordTokens(path))
         close = np.array([end], "<u4").tobytes()
         for batch in batches:
             rows = []
@@ -213,7 +208,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, end: int = 0,
     sequence_id and offset.  A null or empty text is one piece, the end alone.
     """
     ship_package(docs.sparkSession)
-    pieces = written(docs.select("doc_id", "text").mapInPandas(_pieces(tokenizer, size, end), (
+    pieces = written(docs.select("doc_id", "text").mapInPandas(tidy(_pieces(tokenizer, size, end), tokenizer), (
         "doc_id long, piece int, start long, length long, ids_crc32 long")), "token-pieces")
     salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)))
     counts = salted.groupBy("length", "salt").agg(F.count(F.lit(1)).alias("n"))

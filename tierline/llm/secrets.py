@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tierline.llm.chars import code_points
 from tierline.llm.sequences import viterbi
+from tierline.llm.store import pieces, tidy
 from tierline.session import ship_package
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -31,12 +34,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: A name or opening signs in front of a secret, and signs that close a word.
 NAME = re.compile(r"""[^\w\s]*(?:[A-Za-z_-]+["']?[:=]+)?["'(<\[{]*""")
-VALUE = re.compile(r"""[^\s"'`<>,;&)\]}]*""")
+VALUE_END = r"""[\s"'`<>,;&)\]}]"""
 CLOSING = "\"'`,;:.)]}>"
-KINDS = ("assign", "access", "hex", "tagged")
+#: The fixed patterns; words that the field tags; values that go on after an assignment's pattern.
+KINDS = ("assign", "access", "hex", "tagged", "rest")
 OUTSIDE, BEGIN, INSIDE = range(3)
 #: Words on either side of a secret that training sees, and words per background sample.
 AROUND, WINDOW = 6, 16
+#: Secrets of one text that training looks at, spread over the text.
+SECRETS_SEEN = 64
 CHUNK = 1 << 20
 
 
@@ -148,6 +154,7 @@ def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 tag[i] = BEGIN if i == 0 or tag[i - 1] == OUTSIDE else tag[i]
             before, after = _neighbours(shape, np.array([0]))
             marked = np.flatnonzero(tag == BEGIN)
+            marked = marked[::-(-len(marked) // SECRETS_SEEN) or 1]
             spans = [(max(0, m - AROUND), 1.0) for m in marked]
             free = [a for a in range(0, len(shape), WINDOW) if not tag[a:a + WINDOW].any()]
             if free:  # one window stands for all
@@ -211,10 +218,12 @@ def fit(rows: pd.DataFrame, rounds: int = 80, pull: float = 1e-6, step: float =
 
 
 def train(docs: DataFrame, sample: int = 1500) -> SecretModel | None:
-    """Fit the field on about ``sample`` texts, half of them with pattern matches.
+    """Fit the field on about ``sample`` texts at most, half of them with pattern matches.
 
-    Texts are chosen by a hash; None when no text has a match.
+    Texts are chosen by a hash, equal ones once, and each gives at most
+    ``SECRETS_SEEN`` + 1 windows of words.  None when no text has a match.
     """
+    ship_package(docs.sparkSession)
     texts = docs.where("text is not null").select("text").withColumn(
         "marked", F.col("text").rlike(r"AKIA[A-Z0-9]{16}|[0-9a-f]{24}|(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]"))
     sizes = {r.marked: r["count"] for r in texts.groupBy("marked").count().collect()}
@@ -223,7 +232,7 @@ def train(docs: DataFrame, sample: int = 1500) -> SecretModel | None:
     share = F.when(F.col("marked"), sample / 2 / sizes[True]).otherwise(
         sample / 2 / max(sizes.get(False, 0), 1))
     chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
-    rows = chosen.select("text").mapInPandas(_windows, (
+    rows = chosen.select("text").distinct().mapInPandas(_windows, (
         "shape array<int>, before array<int>, after array<int>, coded int, tag array<int>, weight double"))
     rows = rows.toPandas()
     return fit(rows) if len(rows) else None
@@ -252,42 +261,64 @@ def _tagged(texts: list[str], model: SecretModel | None) -> list[list[tuple[int,
     return out
 
 
+def _next_of(pattern: str, text: str):
+    """Where ``pattern``, one character, next stands from a position on that never moves back."""
+    search, at = re.compile(pattern).search, -1
+
+    def find(start: int) -> int:
+        nonlocal at
+        if at < start:
+            found = search(text, start)
+            at = found.start() if found else len(text)
+        return at
+    return find
+
+
 def rest_of_values(text: str) -> list[tuple[int, int, str]]:
     """Assignments whose value goes on after the signs that the pattern knows.
 
     A quoted value ends at its quote, any other at a blank or a closing sign.
     """
     out = []
+    quotes = {q: _next_of(rf"[{q}\n]", text) for q in "\"'"}
+    closing, sign = _next_of(VALUE_END, text), _next_of(r"[^\W_]", text)
     for m in ASSIGN.finditer(text):
-        before = text[m.start(2) - 1]
-        quoted = before in "\"'" and re.compile(rf"[^{before}\n]*(?={before})").match(text, m.end())
-        end = (quoted or VALUE.match(text, m.end())).end()
-        if end - m.start(2) >= 6 and any(map(str.isalnum, text[m.end():end])):
-            out.append((m.start(), end, KINDS[3]))
+        quote = quotes.get(text[m.start(2) - 1])
+        end = quote(m.end()) if quote else len(text)
+        if end == len(text) or text[end] == "\n":
+            end = closing(m.end())
+        if end - m.start(2) >= 6 and sign(m.end()) < end:
+            out.append((m.start(), end, KINDS[4]))
     return out
 
 
-def reaching(text: str, a: int, b: int, base: list[tuple[int, int, str]]) -> tuple[int, int] | None:
-    """The tagged span a to b, or None when the pattern spans hold all of its secret.
+class Covered:
+    """Which parts of a text its pattern spans hold."""
 
-    Beside a pattern, the name before it and the signs that close the word are
-    not part of the secret.
-    """
-    touching = [s for s in base if s[0] < b and a < s[1]]
-    if not touching:
-        return a, b
-    first, _, kind = touching[0]
-    name = NAME.match(text, a, max(a, first))
-    a = max(a, first) if kind == KINDS[0] else name.end() if name else a
-    b = a + len(text[a:b].rstrip(CLOSING))
-    covered = a
-    for x, y, _ in touching:
-        if x > covered:
-            break
-        covered = max(covered, y)
-    rest = text[covered:b]
-    closed = rest[:1] in ("", '"', "'") and not any(map(str.isalnum, rest))
-    return None if closed else (a, b)
+    def __init__(self, base: list[tuple[int, int, str]]):
+        self.base = base
+        self.starts = [s[0] for s in base]
+        self.reach = list(accumulate((s[1] for s in base), max))  # where the spans so far end
+
+    def rest_of(self, text: str, a: int, b: int) -> tuple[int, int] | None:
+        """The tagged span a to b, or None when the pattern spans hold all of its secret.
+
+        Beside a pattern, the name before it and the signs that close the word
+        are not part of the secret.
+        """
+        at = bisect_right(self.reach, a)  # the first span that ends after a
+        if at == len(self.base) or self.starts[at] >= b:
+            return a, b
+        first, _, kind = self.base[at]
+        name = NAME.match(text, a, max(a, first))
+        a = max(a, first) if kind == KINDS[0] else name.end() if name else a
+        b = a + len(text[a:b].rstrip(CLOSING))
+        covered = a
+        while at < len(self.base) and self.starts[at] <= covered < b:
+            covered = max(covered, self.reach[at])
+            at += 1
+        closed = text[covered:covered + 1] in ("", '"', "'") or covered >= b
+        return None if closed and not any(map(str.isalnum, text[covered:b])) else (a, b)
 
 
 def find_spans(texts: list[str], model: SecretModel | None) -> list[list[tuple[int, int, str]]]:
@@ -302,7 +333,8 @@ def find_spans(texts: list[str], model: SecretModel | None) -> list[list[tuple[i
             base = pattern_spans(t)
             rest = rest_of_values(t)
             known = sorted(base + rest, key=lambda s: (s[0], KINDS.index(s[2])))
-            more = [(*s, KINDS[3]) for a, b in more if (s := reaching(t, a, b, known))]
+            covered = Covered(known)
+            more = [(*s, KINDS[3]) for a, b in more if (s := covered.rest_of(t, a, b))]
             out.append(sorted(base + rest + more, key=lambda s: (s[0], KINDS.index(s[2]))))
         part, size = [], 0
     return out
@@ -317,7 +349,7 @@ def _scan(model: SecretModel | None):
         for batch in batches:
             rows = []
             for spans in find_spans([t or "" for t in batch["text"]], model):
-                base = [s for s in spans if s[2] != KINDS[3]]
+                base = [s for s in spans if s[2] in KINDS[:3]]
                 rows.append([sum(s[2] == k for s in base) for k in KINDS[:3]]
                             + [hashlib.sha256(_join(base).encode()).hexdigest(), _join(spans)])
             out = pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans"])
@@ -333,7 +365,7 @@ def scan(docs: DataFrame, model: SecretModel | None) -> DataFrame:
     Positions count code points.  Texts that are null or empty have none.
     """
     ship_package(docs.sparkSession)
-    return docs.select("doc_id", "text").mapInPandas(_scan(model), (
+    return docs.select("doc_id", "text").mapInPandas(tidy(_scan(model)), (
         "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"))
 
 
@@ -342,7 +374,7 @@ def redact(docs: DataFrame, model: SecretModel | None, mark: str = "[SECRET]") -
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in pieces(batches):
             texts = batch["text"].to_list()
             for i, spans in enumerate(find_spans([t or "" for t in texts], model)):
                 done, parts = 0, []
@@ -354,4 +386,4 @@ def redact(docs: DataFrame, model: SecretModel | None, mark: str = "[SECRET]") -
                     texts[i] = "".join(parts) + texts[i][done:]
             yield batch.assign(text=texts)
 
-    return docs.mapInPandas(run, docs.schema)
+    return docs.mapInPandas(tidy(run), docs.schema)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,44 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: What the tasks of one kind leave in a worker for the next of their kind.
+_left: dict[object, object] = {}
+
+
+def left_over(key: object, make: Callable[[], object]) -> object:
+    """An object that is costly to make, kept until the worker gets other work."""
+    if key not in _left:
+        _left[key] = make()
+    return _left[key]
+
+
+def tidy(run: Callable[[Iterator], Iterator], keeps: object = None) -> Callable[[Iterator], Iterator]:
+    """``run`` for ``mapInPandas``, with a worker that stays small between tasks.
+
+    Workers serve one stage after another.  What other kinds of tasks left in
+    them goes first, but for the object ``keeps`` names, and at the end the
+    memory that the task freed returns to the system.
+    """
+    def tidied(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for key in [k for k in _left if k != keeps]:
+            del _left[key]
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+            if trim:
+                trim(0)
+    return tidied
+
+
+def pieces(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The batches in smaller ones, so that results as long as the texts leave bit by bit."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at:at + rows].reset_index(drop=True)
+
+
 def block_pairs(rows: DataFrame, keys: list[str], node: str, block_rows: int,
                 weight: str | None = None, block_weight: int = 0) -> DataFrame:
     """Repeat ``rows`` so that every pair of a group's rows meets in some task.
@@ -73,7 +113,7 @@ def map_groups(rows: DataFrame, keys: list[str], schema: str,
         if out:
             yield pd.concat(out, ignore_index=True)
 
-    return (rows.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(each, schema))
+    return (rows.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(tidy(each), schema))
 
 
 def _starts(frame: pd.DataFrame, keys: list[str]) -> np.ndarray:

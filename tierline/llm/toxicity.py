@@ -99,8 +99,10 @@ def learn(labelled: DataFrame, sample: int = 20000, candidates: int = 20000,
     as often as others and it marks at least ``least_share`` of the toxic
     texts among those that fewer than ``cover`` earlier terms mark.
     ``caution`` is evidence asked beyond even odds, to spare clean texts with
-    one chance match.
+    one chance match.  Only the ``candidates`` terms that most toxic texts use
+    are considered.
     """
+    ship_package(labelled.sparkSession)
     known = labelled.where("text is not null and toxic is not null").select("text", "toxic")
     share = min(1.0, sample / max(known.count(), 1))
     rows = (known.select("text", F.col("toxic").cast("int").alias("toxic"))
