@@ -1,6 +1,7 @@
 """Vector searches against brute force, state sequences and page texts."""
 
 import itertools
+import time
 
 import numpy as np
 import pytest
@@ -141,3 +142,24 @@ def test_wrappers_mark_optional_and_repeated_slots():
     a = [("h1", False, False), ("p", True, False)]
     b = [("h1", False, False), ("quote", False, False), ("p", False, False)]
     assert wrappers.align(a, b) == [("h1", False, False), ("quote", False, True), ("p", True, False)]
+
+
+@pytest.mark.parametrize("unit", ["<a ", "<! ", "<div>a", "<a x='>' ", '<p class="a>b', "</ul>a", "<!--", "<script>"])
+def test_long_broken_pages_in_linear_time(unit):
+    started = time.process_time()
+    wrappers.slots(unit * (1_000_000 // len(unit)))
+    assert time.process_time() - started < 30
+
+
+def test_broken_tags_hide_no_text():
+    def texts(page):
+        return [t for _, t in wrappers.slots(page)]
+
+    assert texts("<p class='x>bold</p>") == ["bold"]
+    assert texts('<p>1 < 2 <i title="a>b">more</i><p>end <a href=\'') == ["1 < 2 more", "end"]
+
+
+def test_small_and_large_hosts_are_treated_alike(spark):
+    for n in (2, 4, 5, 9):
+        pages = [("https://few.example/", f"<body><p>Home</p><div class='post'><p>Story {i}</p></div>") for i in range(n)]
+        assert page_texts(spark, pages) == [f"Story {i}" for i in range(n)]

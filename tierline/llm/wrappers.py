@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 from tierline.llm.store import written
 from tierline.session import ship_package
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>",
-                   re.DOTALL)
+MARKUP = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][a-zA-Z0-9:-]*))")
+ATTRIBUTES = re.compile(r"""(?:[^>"']|"[^"]*"|'[^']*')*+""")
+#: Elements may be open inside each other up to this depth, as in browsers; deeper ones lie side by side.
+DEPTH = 512
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: Elements whose content is code or text that browsers do not show as such.
 RAW = ("script", "style", "noscript", "template", "iframe", "textarea", "title", "svg", "object")
@@ -65,19 +67,25 @@ def slots(page: str) -> list[tuple[str, str]]:
     """(path, text) of each block of text, in page order.
 
     The path names the open elements, with their class, id and role.  Elements
-    that are never closed end where HTML ends them.  An article or main element
+    that are never closed end where HTML ends them, and a tag that is never
+    closed ends with the page.  An article or main element
     begins with an empty block, so that one without text is seen too.
     """
     out: list[tuple[str, list[str]]] = []
     stack: list[tuple[str, str]] = []
+    paths: dict[str, str] = {}  # one string for all blocks of a path
     new, at = True, 0
 
+    def path() -> str:
+        joined = "/".join(s[1] for s in stack)
+        return paths.setdefault(joined, joined)
+
     def add(text: str) -> None:
         nonlocal new
         if not text:
             return
         if new and text.strip():
-            out.append(("/".join(s[1] for s in stack), []))
+            out.append((path(), []))
             new = False
         if not new:
             out[-1][1].append(text)
@@ -90,13 +98,20 @@ def slots(page: str) -> list[tuple[str, str]]:
             if stack[i][0] in within:
                 return
 
-    while match := TOKEN.search(page, at):
+    def after(text: str, start: int) -> int:
+        found = page.find(text, start)
+        return found + len(text) if found >= 0 else len(page)
+
+    while match := MARKUP.search(page, at):
         add(page[at:match.start()])
-        at = match.end()
-        name = (match[2] or "").lower()
+        name, closing = (match[3] or "").lower(), match[2]
         if not name:
+            at = after("-->", match.start() + 2) if match[1] else after(">", match.end())
             continue
-        if name in RAW and not match[1]:
+        # A quote that is never closed does not hide the tag's end.
+        end = ATTRIBUTES.match(page, match.end()).end()
+        attributes, at = page[match.end():end], after(">", end)
+        if name in RAW and not closing:
             end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
             continue
@@ -105,18 +120,19 @@ def slots(page: str) -> list[tuple[str, str]]:
                 add(" ")
             continue
         new = True
-        if match[1]:
+        if closing:
             close(name)
             continue
         if name in ENDS_PARAGRAPH:
             close("p", ("article", "section", "div", "td", "li", "blockquote", "table"))
         if name in ENDS_ITSELF:
             close(name, ENDS_ITSELF[name])
-        if name not in VOID and not match[3].endswith("/"):
-            named = " ".join(filter(None, (a or b or c for a, b, c in NAMES.findall(match[3]))))
+        if name not in VOID and not attributes.endswith("/"):
+            named = " ".join(filter(None, (a or b or c for a, b, c in NAMES.findall(attributes))))
+            del stack[DEPTH - 1:]
             stack.append((name, f"{name}.{re.sub(r'[0-9/]+', '', named)}" if named else name))
             if name in ARTICLE:
-                out.append(("/".join(s[1] for s in stack), []))
+                out.append((path(), []))
     add(page[at:])
     return [(path, " ".join(html.unescape("".join(parts)).split())) for path, parts in out]
 
@@ -225,7 +241,7 @@ def article_slots(wrapper: str, fixed: set[str]) -> list[str]:
     return [p for p in free if p not in fixed] or free
 
 
-def infer_wrappers(pages: DataFrame, parts: int = 16, least_pages: int = 5) -> DataFrame:
+def infer_wrappers(pages: DataFrame, parts: int = 16, least_pages: int = 2) -> DataFrame:
     """(host, wrapper, article) for the hosts of ``pages`` (host, html).
 
     ``wrapper`` lists the slots in order, ``+`` for repeated and ``?`` for
