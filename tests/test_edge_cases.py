@@ -2,18 +2,24 @@
 
 import datetime as dt
 import http.client
+import io
 import json
+import urllib.error
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tierline.operators.similarity import similar_pairs
 from tierline.places import RECORD_FIELDS
+from tierline.plans import inputs, operations
 from tierline.plans.chain import merge_into_current
 from tierline.plans.landing import (HISTORY_SCHEMA, LANDED_SCHEMA, land_into_history, land_pages, read_history,
                                     write_history)
-from tierline.sources.dated import read_dates
+from tierline.plans.learning import lloyd
 from tierline.sources import rest
-from tierline.sources.snapshots import latest_label
+from tierline.sources.dated import read_dates
+from tierline.sources.snapshots import latest_label, latest_snapshot
 from tierline.sources.tables import read_table, replace_table
 from tierline.streaming import jobs
 
@@ -95,3 +101,42 @@ def test_an_interrupted_transfer_is_a_row_without_a_body(monkeypatch):
 
     monkeypatch.setattr(rest.urllib.request, "urlopen", lambda *a, **k: Cut())
     assert rest.fetch("http://api.example/", 1.0) == (0, None, None)
+
+
+def test_an_error_reply_cut_off_is_a_row_without_a_body(monkeypatch):
+    class Cut(io.BytesIO):
+        def read(self, *_):
+            raise http.client.IncompleteRead(b"half")
+
+    def refused(body):
+        def urlopen(url, timeout):
+            raise urllib.error.HTTPError(url, 503, "busy", {"Content-Type": "text/plain"}, body)
+        return urlopen
+
+    monkeypatch.setattr(rest.urllib.request, "urlopen", refused(Cut()))
+    assert rest.fetch("http://api.example/", 1.0) == (0, None, None)
+    monkeypatch.setattr(rest.urllib.request, "urlopen", refused(io.BytesIO(b"later")))
+    assert rest.fetch("http://api.example/", 1.0) == (503, "text/plain", "later")
+
+
+def test_empty_clusters_start_at_positions_of_their_own(spark):
+    points = [(x, y) for x in (0.0, 1.0, 50.0, 51.0, 90.0) for y in (0.0, 0.5)]
+    df = spark.createDataFrame(points * 3, "px double, py double")
+    assigned, centers = lloyd(df, [(0.0, 0.0), (200.0, 0.0), (300.0, 0.0), (400.0, 0.0)])
+    groups = {}
+    for r in assigned.collect():
+        groups.setdefault(r.cluster_no, []).append((r.px, r.py))
+    assert sorted(groups) == [0, 1, 2, 3] and len(set(centers)) == 4
+    for i, members in groups.items():
+        assert centers[i] == pytest.approx([sum(v) / len(members) for v in zip(*members)])
+
+
+def test_text_casts_and_date_stamp(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    records = latest_snapshot(inputs.place_snapshots(spark, root)).collect()
+    texts = operations.cast_string(spark, root)
+    assert texts.schema["cd_postal_code"].dataType.simpleString() == "string"
+    assert (Counter((r.id, r.postal_code, r.cd_postal_code) for r in texts.collect())
+            == Counter((r.id, r.postal_code, r.postal_code) for r in records))
+    stamped = operations.extract_date_stamp(spark, root, "2024-02-03").collect()
+    assert Counter((r.id, r.name, r.dt_extract) for r in stamped) == Counter((r.id, r.name, "2024-02-03") for r in records)
