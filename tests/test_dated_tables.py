@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tierline.plans import inputs, layers
+from tierline.plans import history, inputs, layers
 from tierline.session import new_work_dir
 from tierline.sources import dated
 from tierline.sources.dated import compact_dates, live_dates, read_dates, replace_dates
@@ -105,3 +105,9 @@ def test_a_failed_publish_leaves_both_names(spark, data_dir, monkeypatch):
         layers.publish_layers(inputs.latest_records(spark, root).limit(1), inputs.column_specs(spark, root),
                               new_work_dir(spark, "named"))
     assert as_list(spark.sql(layers.PLACE_REPORT_QUERY).select("id_place", "qt_total_type")) == want
+
+
+def test_two_day_reports_read_two_days(spark, data_dir):
+    for job in (history.state_counts_day_over_day, history.snapshot_diff_latest):
+        plan = job(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+        assert "PushedFilters: [In(dt_extract, [2024-07-0" in plan

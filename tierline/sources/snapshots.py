@@ -9,6 +9,8 @@ error rather than an empty result.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,11 @@ def snapshot_rows(history: DataFrame, label: str, col: str = "dt_extract",
     return history.where(F.col(col) == F.lit(label)).select(*fields)
 
 
+def snapshots_of(history: DataFrame, dates: list[date], col: str = "dt_extract") -> DataFrame:
+    """Rows of some snapshot dates; the filter on their labels reaches the scan."""
+    return history.where(F.col(col).isin([d.isoformat() for d in dates]))
+
+
 def latest_snapshot(history: DataFrame, col: str = "dt_extract",
                     fields: list[str] = RECORD_FIELDS) -> DataFrame:
     """Records of the newest valid snapshot date; never falls back to an older one."""
