@@ -234,3 +234,8 @@ def test_batch_parts_compaction(spark):
     newest = {r.k: r.v for r in parts.newest_per_key(["k"]).collect()}
     assert newest == {"a": 2, "b": 3, "c": 3}
     assert parts.read().count() == 4
+
+
+def test_norm_of_a_column_without_text(spark):
+    df = spark.range(3).select(norm(F.when(F.col("id") < 0, "x")).alias("n"))
+    assert [r.n for r in df.collect()] == [None] * 3

@@ -23,7 +23,8 @@ def _norm_udf(s: pd.Series) -> pd.Series:
     # per Arrow batch.
     uniques = s.dropna().unique()
     mapping = {v: _norm_one(v) for v in uniques}
-    return s.map(mapping, na_action="ignore")
+    # A batch without any text must keep the object type to be sent back.
+    return s.map(mapping, na_action="ignore").astype(object)
 
 
 def norm(c) -> Column:

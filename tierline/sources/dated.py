@@ -10,13 +10,16 @@ stores its rows and then publishes a new version of ``live``; until that is
 complete, readers see every date as it was, and afterwards all new dates at
 once.  A write that stops at any point can simply be made again.  Runs that no
 date uses any more stay in place for readers that opened the table earlier.
-One writer at a time may change a table.
+``live`` also remembers what each date's last write replaced, so that
+:func:`restore_dates` can take that write back.  One writer at a time may
+change a table.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,16 +27,43 @@ from pyspark.sql import types as T
 
 from tierline.sources.tables import folder_files, list_dirs, read_table, replace_table, table_version
 
-_LIVE = "date string, folder string"
+_LIVE = "date string, folder string, was_live boolean, replaced string"
 #: Files of an old date are rewritten when fewer of about this size would do.
 FILE_BYTES = 128 * 1024 * 1024
 
 
-def live_dates(spark: SparkSession, path: str) -> dict[str, str | None]:
-    """The folder of every date of the table at ``path``; None for a date without rows."""
+class Live(NamedTuple):
+    """Where a date is read from and what its last write replaced."""
+
+    folder: str | None
+    #: Whether the date was live before that write; None when there is nothing to take back.
+    was_live: bool | None = None
+    replaced: str | None = None
+
+
+def _manifest(spark: SparkSession, path: str) -> dict[str, Live]:
     if table_version(spark, f"{path}/live") is None:
         return {}
-    return {r.date: r.folder for r in read_table(spark, f"{path}/live").collect()}
+    rows = [r.asDict() for r in read_table(spark, f"{path}/live").collect()]
+    return {r["date"]: Live(r["folder"], r.get("was_live"), r.get("replaced")) for r in rows}
+
+
+def _publish(spark: SparkSession, path: str, live: dict[str, Live]) -> None:
+    rows = [(date, *entry) for date, entry in sorted(live.items())]
+    replace_table(spark.createDataFrame(rows, _LIVE).coalesce(1), f"{path}/live")
+
+
+def live_dates(spark: SparkSession, path: str) -> dict[str, str | None]:
+    """The folder of every date of the table at ``path``; None for a date without rows."""
+    return {date: entry.folder for date, entry in _manifest(spark, path).items()}
+
+
+def _write_run(df: DataFrame, path: str, column: str) -> dict[str, str]:
+    """Store rows in a folder that no date is read from yet; return the folder of each date."""
+    run = f"run={uuid.uuid4().hex}"
+    df.hint("rebalance", column).write.partitionBy(column).parquet(f"{path}/{run}")
+    return {unquote(name.partition("=")[2]): f"{run}/{name}"
+            for name in list_dirs(df.sparkSession, f"{path}/{run}") if name.startswith(f"{column}=")}
 
 
 def replace_dates(df: DataFrame, path: str, column: str = "dt_extract",
@@ -45,14 +75,30 @@ def replace_dates(df: DataFrame, path: str, column: str = "dt_extract",
     files and lets adaptive execution split a date that holds many.  Returns
     the dates as they were before.
     """
-    spark, run = df.sparkSession, f"run={uuid.uuid4().hex}"
-    df.hint("rebalance", column).write.partitionBy(column).parquet(f"{path}/{run}")
-    written = {unquote(name.partition("=")[2]): f"{run}/{name}"
-               for name in list_dirs(spark, f"{path}/{run}") if name.startswith(f"{column}=")}
-    before = live_dates(spark, path)
-    live = before | dict.fromkeys(dates) | written
-    replace_table(spark.createDataFrame(sorted(live.items()), _LIVE).coalesce(1), f"{path}/live")
-    return before
+    written = dict.fromkeys(dates) | _write_run(df, path, column)
+    before = _manifest(df.sparkSession, path)
+    new = {date: Live(folder, date in before, before[date].folder if date in before else None)
+           for date, folder in written.items()}
+    _publish(df.sparkSession, path, before | new)
+    return {date: entry.folder for date, entry in before.items()}
+
+
+def restore_dates(spark: SparkSession, path: str, dates: Iterable[str]) -> list[str]:
+    """Take back the last write of each of ``dates``, all in one step.
+
+    A date gets the rows it had before that write and is gone if it was not
+    there.  One write is remembered, so a date already taken back stays as it
+    is and a stopped job can call this again.  Returns the dates that changed.
+    """
+    live = _manifest(spark, path)
+    changed = [date for date in dates if date in live and live[date].was_live is not None]
+    for date in changed:
+        entry = live.pop(date)
+        if entry.was_live:
+            live[date] = Live(entry.replaced)
+    if changed:
+        _publish(spark, path, live)
+    return changed
 
 
 def read_dates(spark: SparkSession, path: str, schema: T.StructType, column: str = "dt_extract",
@@ -79,12 +125,14 @@ def compact_dates(spark: SparkSession, path: str, schema: T.StructType, column:
     The newest date, to which rows may still be added, keeps its files.  No row
     changes, and readers move from the old files to the new ones in one step.
     """
-    live = live_dates(spark, path)
+    live = _manifest(spark, path)
     scattered = {}
     for date in sorted(live)[:-1]:
-        sizes = folder_files(spark, f"{path}/{live[date]}") if live[date] else []
+        folder = live[date].folder
+        sizes = folder_files(spark, f"{path}/{folder}") if folder else []
         if len(sizes) > max(1, -(-sum(sizes) // file_bytes)):
-            scattered[date] = live[date]
+            scattered[date] = folder
     if scattered:
-        replace_dates(read_dates(spark, path, schema, column, scattered), path, column)
+        joined = _write_run(read_dates(spark, path, schema, column, scattered), path, column)
+        _publish(spark, path, live | {d: live[d]._replace(folder=folder) for d, folder in joined.items()})
     return list(scattered)
