@@ -126,6 +126,29 @@ def test_constant_text_of_articles_and_copied_pages_stays(spark):
     assert got[12:] == [f"Post {i}" for i in range(6)]
 
 
+def test_the_wrapper_shows_where_the_article_stands(spark):
+    """Made-up posts: a heading that never changes belongs to the post, the same text outside does not.
+
+    Notes that only some pages have do not widen the article's place.
+    """
+    post = "<body><p>Site</p><div class='post'><h2>Summary</h2><p>Story {0}</p><p>More {0}</p></div><div class='x'><p>Print</p></div>"
+    note = "<div class='note'><p>Note {0}</p></div>"
+    pages = [("https://posts.example/", (post + note * (i % 2)).format(i)) for i in range(6)]
+    assert page_texts(spark, pages) == [f"Summary\nStory {i}\nMore {i}" + f"\nNote {i}" * (i % 2) for i in range(6)]
+
+
+def test_many_streams_of_one_host_are_aligned_in_a_tree(spark):
+    tags = ["h1", "h2", "h3", "pre", "blockquote"]
+    pages = [("https://many.example/", "<body><p>Site</p><div class='post'><p>Story {0}</p>{1}</div>".format(
+        i, "".join(f"<{t}>{t} {i}</{t}>" for n, t in enumerate(tags) if i >> n & 1))) for i in range(32)]
+    rows = spark.createDataFrame([("many", html) for _, html in pages], "host string, html string")
+    wanted = {f"body/div.post/{t}" for t in [*tags, "p"]}
+    for fan_in in (2, 5, 64):
+        found = wrappers.infer_wrappers(rows, fan_in).collect()
+        assert len(found) == 1 and set(found[0].article) == wanted
+        assert "body/div.post/p" in found[0].wrapper.split("\n") and "body/div.post/h1?" in found[0].wrapper.split("\n")
+
+
 def test_names_about_the_layout_do_not_hide_the_text(spark):
     names = ["has-sidebar", "no-sidebar", "header-fixed", "comments-open", "sidebar"]
     inner = "<div class='site-footer'>End {0}</div><div class='cookie-notice'>Cookies {0}</div>"

@@ -3,11 +3,17 @@
 A page is read as a stream of text slots, each named by the elements around
 it, with runs of the same slot joined.  Pages of a host come from few
 templates, so few different streams remain; they are aligned one after
-another into a wrapper, a regular expression without alternatives (as in
+another into wrappers, regular expressions without alternatives (as in
 RoadRunner): slots that some pages lack become optional, slots that repeat
-become repeated groups, and the rest are required text.  Slots whose text
-never changes belong to the template.  A page with an article element is cut
-by that element, and every other page by the wrapper of its host.
+become repeated groups, and the rest are required text.  Pages with an article
+element and pages without one are different templates, each with a wrapper of
+its own.
+
+The wrapper says which slots hold the article, and every page is cut by it.
+Where an article element marks them, these are its slots.  Elsewhere the slots
+whose text changes from page to page are the article's, and the element around
+the required ones is where it stands: text that never changes belongs to the
+article inside that element and to the template outside it.
 """
 
 from __future__ import annotations
@@ -18,6 +24,7 @@ from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
 from hashlib import blake2b
+from os.path import commonprefix
 from zlib import crc32
 
 import numpy as np
@@ -47,6 +54,9 @@ ENDS_ITSELF = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",
 #: Elements that hold the article.
 ARTICLE = ("article", "main")
 IN_ARTICLE = re.compile(r"(?:^|/)(?:article|main)(?:[./]|$)")
+#: Elements that hold a block of text rather than a whole article.
+TEXT_BLOCKS = frozenset("""p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption
+    table caption thead tbody tr td th""".split())
 #: Elements and names that mark what is not the article.
 OTHER_ELEMENTS = frozenset("head nav footer aside form button select menu dialog".split())
 _MARKS = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|header|"
@@ -156,11 +166,13 @@ def _streams(least_pages: int):
 
 
 def _batch_streams(batch: pd.DataFrame, least_pages: int) -> pd.DataFrame:
-    found: dict[tuple[str, str], list] = {}
+    found: dict[tuple[str, int, str], list] = {}
     for host, page in zip(batch["host"], batch["html"]):
         stream: list[str] = []
         marks: dict[str, tuple[int, int]] = {}
-        blocks = [(p, t) for p, t in slots(page or "") if t]
+        blocks = slots(page or "")
+        template = template_of(blocks)
+        blocks = [(p, t) for p, t in blocks if t]
         for path, text in blocks:
             if stream and stream[-1].rstrip("+") == path:
                 stream[-1] = path + "+"
@@ -169,15 +181,15 @@ def _batch_streams(batch: pd.DataFrame, least_pages: int) -> pd.DataFrame:
             if not IN_ARTICLE.search(path):
                 m, (low, high) = crc32(text.encode()), marks.get(path, (1 << 32, -1))
                 marks[path] = (min(low, m), max(high, m))
-        known = found.setdefault((host, "\n".join(stream)), [0, {}, set()])
+        known = found.setdefault((host, template, "\n".join(stream)), [0, {}, set()])
         known[0] += 1
         known[2].add(int.from_bytes(blake2b(repr(blocks).encode(), digest_size=7).digest()))
         for path, (low, high) in marks.items():
             a, b = known[1].get(path, (1 << 32, -1))
             known[1][path] = (min(a, low), max(b, high))
-    rows = [(host, stream, n, p, *m, sorted(seen)[:least_pages]) for (host, stream), (n, marks, seen) in found.items()
+    rows = [(*key, n, p, *m, sorted(seen)[:least_pages]) for key, (n, marks, seen) in found.items()
             for p, m in (marks or {"": (0, 0)}).items()]
-    return pd.DataFrame(rows, columns=["host", "stream", "pages", "path", "low", "high", "seen"])
+    return pd.DataFrame(rows, columns=["host", "template", "stream", "pages", "path", "low", "high", "seen"])
 
 
 def align(wrapper: list[tuple[str, bool, bool]], stream: list[tuple[str, bool, bool]]) -> list:
@@ -199,7 +211,8 @@ def _merge(group: pd.DataFrame) -> pd.DataFrame:
         stream = [(s.rstrip("+?"), "+" in s[-2:], s.endswith("?")) for s in text.split("\n") if s]
         wrapper = stream if wrapper is None else align(wrapper, stream)
     text = "\n".join(p + "+" * r + "?" * o for p, r, o in wrapper)
-    return pd.DataFrame({"host": [group["host"].iloc[0]], "stream": [text], "pages": [group["pages"].sum()]})
+    return pd.DataFrame({"host": [group["host"].iloc[0]], "template": [group["template"].iloc[0]],
+                         "stream": [text], "pages": [group["pages"].sum()]})
 
 
 @lru_cache(1 << 16)
@@ -216,8 +229,8 @@ def is_other(path: str, lone: bool = False) -> bool:
             or any(s[2] and s[0] not in ("html", "body", "main") and OTHER_NAMES.search(s[2]) for s in named))
 
 
-def marked_article(blocks: list[tuple[str, str]]) -> set[str]:
-    """Paths in the ``article`` and ``main`` elements of a page; none for a page without.
+def template_of(blocks: list[tuple[str, str]]) -> int:
+    """Which kind of template a page has: one of the three below.
 
     Articles named as comments, teasers and the like do not count, unless the
     page has no other text in such elements and only one article.
@@ -226,62 +239,83 @@ def marked_article(blocks: list[tuple[str, str]]) -> set[str]:
     clear = {p for p in inside if not is_other(p)}
     articles = sum(not t and p.rpartition("/")[2].partition(".")[0] == "article" for p, t in blocks)
     if articles > 1 or any(t and p in clear for p, t in blocks):
-        return clear
-    return {p for p in inside if not is_other(p, lone=True)}
+        return MARKED if clear else PLAIN
+    return LONE if any(not is_other(p, lone=True) for p in inside) else PLAIN
 
 
-def article_slots(wrapper: str, fixed: set[str]) -> list[str]:
-    """Paths of the wrapper that hold the article of pages without an element for it.
+#: Templates without an article element, with clear ones, and with a single one of a misleading name.
+PLAIN, MARKED, LONE = range(3)
 
-    These are all that are not marked as something else; template text counts
-    only when nothing else is left.
+
+def element_around(paths: list[str]) -> str:
+    """The innermost element that holds all paths; '' if that is the whole page."""
+    common = commonprefix([p.split("/") for p in paths])
+    while common and common[-1].partition(".")[0] in TEXT_BLOCKS:
+        common = common[:-1]
+    return "" if not common or common[-1].partition(".")[0] in ("html", "body") else "/".join(common)
+
+
+def article_slots(wrapper: str, template: int, fixed: set[str]) -> list[str]:
+    """Paths of the wrapper's slots that hold the article.
+
+    ``fixed`` names the slots outside article elements whose text never changes.
     """
-    paths = dict.fromkeys(s.rstrip("+?") for s in wrapper.split("\n") if s)
-    free = [p for p in paths if not is_other(p)]
-    return [p for p in free if p not in fixed] or free
+    slots = [(s.rstrip("+?"), s.endswith("?")) for s in wrapper.split("\n") if s]
+    if template != PLAIN:
+        return list(dict.fromkeys(p for p, _ in slots if IN_ARTICLE.search(p) and not is_other(p, template == LONE)))
+    free = [(p, optional) for p, optional in slots if not is_other(p)]
+    changing = [(p, optional) for p, optional in free if p not in fixed] or free
+    around = element_around([p for p, optional in changing if not optional] or [p for p, _ in changing])
+    wanted = {p for p, _ in changing}
+    return list(dict.fromkeys(p for p, _ in free if p in wanted or (around and f"{p}/".startswith(f"{around}/"))))
 
 
-def infer_wrappers(pages: DataFrame, parts: int = 16, least_pages: int = 2) -> DataFrame:
-    """(host, wrapper, article) for the hosts of ``pages`` (host, html).
+def infer_wrappers(pages: DataFrame, fan_in: int = 64, least_pages: int = 2) -> DataFrame:
+    """(host, template, wrapper, article) for the hosts and templates of ``pages`` (host, html).
 
     ``wrapper`` lists the slots in order, ``+`` for repeated and ``?`` for
-    optional ones; ``article`` holds the paths of the main text in pages without
-    an article element.  A text outside articles counts as the template's when
-    at least ``least_pages`` different pages all have it; copies of a page count
-    once.  Equal streams are joined before they travel, and a host's streams are aligned in
-    ``parts`` groups first, so a host with very many pages stays spread out.
+    optional ones; ``article`` holds the paths of the main text.  A text outside
+    articles never changes when at least ``least_pages`` different pages all
+    have it; copies of a page count once.  Equal streams are joined before they
+    travel, and a host's streams are aligned in a tree of groups of about
+    ``fan_in``, so a host with very many of them stays spread out.
     """
     found = written(pages.select("host", "html").mapInPandas(_streams(least_pages), (
-        "host string, stream string, pages long, path string, low long, high long, seen array<long>")), "slot-streams")
+        "host string, template int, stream string, pages long, path string, low long, high long, seen array<long>")),
+        "slot-streams")
     fixed = (found.where("path <> ''").select("host", "path", "low", "high", F.explode("seen").alias("page"))
              .groupBy("host", "path", "page").agg(F.min("low").alias("low"), F.max("high").alias("high"))
              .groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages"), F.min("low").alias("low"),
                                           F.max("high").alias("high"))
              .where((F.col("low") == F.col("high")) & (F.col("pages") >= least_pages))
              .groupBy("host").agg(F.collect_list("path").alias("fixed")))
-    schema = "host string, stream string, pages long"
+    key = ["host", "template"]
     # Every slot of a stream repeats the stream's number of pages in its batch.
-    streams = (found.groupBy("host", "stream", "path").agg(F.sum("pages").alias("pages"))
-               .groupBy("host", "stream").agg(F.max("pages").alias("pages")))
-    merged = (streams.withColumn("part", F.pmod(F.xxhash64("stream"), F.lit(parts)))
-              .groupBy("host", "part").applyInPandas(_merge, schema)
-              .groupBy("host").applyInPandas(_merge, schema))
+    merged = written(found.groupBy(*key, "stream", "path").agg(F.sum("pages").alias("pages"))
+                     .groupBy(*key, "stream").agg(F.max("pages").alias("pages")), "distinct-streams")
+    most = merged.groupBy(*key).count().agg(F.max("count")).first()[0] or 0
+    while most > 0:
+        most = -(-most // fan_in) if most > fan_in else 0
+        merged = (merged.withColumn("part", F.pmod(F.xxhash64("stream"), F.lit(max(1, most))))
+                  .groupBy(*key, "part").applyInPandas(_merge, "host string, template int, stream string, pages long"))
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"host": b["host"], "wrapper": b["stream"], "article": [
-                article_slots(w, set(f) if f is not None else set()) for w, f in zip(b["stream"], b["fixed"])]})
+            yield pd.DataFrame({"host": b["host"], "template": b["template"], "wrapper": b["stream"], "article": [
+                article_slots(w, t, set(f) if f is not None else set())
+                for w, t, f in zip(b["stream"], b["template"], b["fixed"])]})
 
     return written(merged.join(fixed, "host", "left").mapInPandas(
-        choose, "host string, wrapper string, article array<string>"), "wrappers")
+        choose, "host string, template int, wrapper string, article array<string>"), "wrappers")
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts = []
-        for page, article in zip(batch["html"], batch["article"]):
+        for page, articles in zip(batch["html"], batch["articles"]):
             blocks = slots(page or "")
-            wanted = marked_article(blocks) or set(article if article is not None else ())
+            template = template_of(blocks)
+            wanted = {p for a in articles if a["template"] == template for p in a["article"]}
             texts.append("\n".join(t for p, t in blocks if t and p in wanted))
         yield batch[["page_id", "url"]].assign(text=texts, n_chars=np.array([len(t) for t in texts], np.int64))
 
@@ -296,6 +330,6 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     ship_package(pages.sparkSession)
     source = pages.select("page_id", "url", "html").withColumn("host", host_of("url"))
-    wrappers = infer_wrappers(source).select("host", "article")
-    return source.join(wrappers, "host", "left").select("page_id", "url", "html", "article").mapInPandas(
+    articles = infer_wrappers(source).groupBy("host").agg(F.collect_list(F.struct("template", "article")).alias("articles"))
+    return source.join(articles, "host").select("page_id", "url", "html", "articles").mapInPandas(
         _extract, "page_id long, url string, text string, n_chars long")
