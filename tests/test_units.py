@@ -239,3 +239,19 @@ def test_batch_parts_compaction(spark):
 def test_norm_of_a_column_without_text(spark):
     df = spark.range(3).select(norm(F.when(F.col("id") < 0, "x")).alias("n"))
     assert [r.n for r in df.collect()] == [None] * 3
+
+
+def test_similar_pairs_compare_each_text_once(spark):
+    """Made-up places: 40 ids for each of two names, and one id listed under both."""
+    from tierline.operators import similarity
+
+    names = ["old harbour brewing company", "old harbour brewing company 2"]
+    rows = [(f"{n}-{i:02d}", name, "x") for n, name in enumerate(names) for i in range(40)] + [
+        ("both", name, "x") for name in names]
+    df = spark.createDataFrame(rows, "id string, name string, city string")
+    texts = df.select("name", "city").distinct().withColumn("text_no", F.crc32("name"))
+    alike = similarity._similar_texts(texts, "name", ["city"], 4, 5)
+    assert alike.count() == 3
+    got = {(r[0], r[1]): r[2] for r in similar_pairs(df, "id", "name", ["city"], 0.8).collect()}
+    assert len(got) == 81 * 80 // 2 and got["0-00", "1-00"] == 25 / 27
+    assert got["0-00", "0-01"] == got["0-00", "both"] == got["1-00", "both"] == 1

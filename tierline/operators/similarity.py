@@ -1,11 +1,14 @@
 """Near-duplicate text within groups, by Jaccard similarity of 3-grams.
 
 Exact for every pair at or above the threshold, without comparing all pairs
-of a group.  Prefix filtering: order all grams globally (rarest first); a
+of a group.  Prefix filtering: order all grams of a group (rarest first); a
 pair with Jaccard >= t must share a gram among the first
 ``n - ceil(t * n) + 1`` grams of each side.  Only those prefix grams are
-joined, so common grams (which a hot city is full of) rarely meet, and each
-candidate pair's similarity is then computed exactly.
+joined.  Grams are counted within their group, so one that most of its texts
+hold (a city's name in the names of its places) stays out of the prefixes.
+
+Each distinct text of a group is compared once.  Ids are attached to the
+similar texts by the last joins, whose rows are the result.
 """
 
 from __future__ import annotations
@@ -14,7 +17,8 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from tierline.session import checkpointed
 
 
 def grams(c) -> F.Column:
@@ -35,26 +39,43 @@ def similar_pairs(entities: DataFrame, id_col: str, text_col: str, group_cols: l
     """
     share = Fraction(threshold).limit_denominator(1000)
     num, den = share.numerator, share.denominator
-    ent = (entities.select(id_col, text_col, *group_cols).distinct()
-           .withColumn("eid", F.struct(id_col, text_col, *group_cols))
-           .withColumn("g", grams(text_col)))
-    ent = ent.withColumn("n", F.size("g"))
-    exploded = ent.select("eid", *group_cols, "n", F.explode("g").alias("gram"))
-    freq = exploded.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    ranked = exploded.join(freq, "gram")
-    w = Window.partitionBy("eid").orderBy("df", "gram")
+    text = [*group_cols, text_col]
+    entities = checkpointed(entities.select(id_col, *text).dropna().distinct())
+    texts = checkpointed(entities.select(*text).distinct().withColumn("text_no", F.monotonically_increasing_id()))
+    # Ids with the same texts have the same similarity to every other id.
+    listed = checkpointed(entities.join(texts, text).groupBy(F.col(id_col).alias("id"))
+                          .agg(F.sort_array(F.collect_list("text_no")).alias("texts")))
+    held = listed.select("texts").distinct().select("texts", F.explode("texts").alias("text_no"))
+    a = held.select(F.col("text_no").alias("no_a"), F.col("texts").alias("texts_a"))
+    b = held.select(F.col("text_no").alias("no_b"), F.col("texts").alias("texts_b"))
+    best = (_similar_texts(texts, text_col, group_cols, num, den).join(a, "no_a").join(b, "no_b")
+            .groupBy(F.least("texts_a", "texts_b").alias("texts_a"), F.greatest("texts_a", "texts_b").alias("texts_b"))
+            .agg(F.max("similarity").alias("similarity")))
+    a = listed.select(F.col("id").alias("a"), F.col("texts").alias("texts_a"))
+    b = listed.select(F.col("id").alias("b"), F.col("texts").alias("texts_b"))
+    return (best.join(a, "texts_a").join(b, "texts_b")
+            .where((F.col("texts_a") != F.col("texts_b")) | (F.col("a") < F.col("b")))
+            .select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "similarity"))
+
+
+def _similar_texts(texts: DataFrame, text_col: str, group_cols: list[str], num: int, den: int) -> DataFrame:
+    """(no_a, no_b, similarity) of the texts of a group that are at least num/den alike, no_a <= no_b.
+
+    A pair is made at its first common gram only.  What follows that gram on
+    either side bounds what they share, which drops most pairs unseen.
+    """
+    exploded = texts.select("text_no", *group_cols, F.explode(grams(text_col)).alias("gram"))
+    freq = exploded.groupBy(*group_cols, "gram").agg(F.count(F.lit(1)).alias("df"))
+    ranked = (exploded.join(freq, [*group_cols, "gram"]).groupBy("text_no", *group_cols)
+              .agg(F.sort_array(F.collect_list(F.struct("df", "gram")))["gram"].alias("g"))
+              .withColumn("n", F.size("g")))
     prefix_len = F.col("n") - F.expr(f"CAST((n * {num} + {den} - 1) DIV {den} AS INT)") + 1
-    prefixes = (ranked.withColumn("pos", F.row_number().over(w))
-                .where(F.col("pos") <= prefix_len).select("eid", *group_cols, "gram"))
-    a = prefixes.select(F.col("eid").alias("ea"), *group_cols, "gram")
-    b = prefixes.select(F.col("eid").alias("eb"), *group_cols, "gram")
-    cand = a.join(b, [*group_cols, "gram"]).where(F.col("ea") != F.col("eb")).select(
-        "ea", "eb").distinct()
-    ea = ent.select(F.col("eid").alias("ea"), F.col(id_col).alias("id_a"), F.col("g").alias("ga"))
-    eb = ent.select(F.col("eid").alias("eb"), F.col(id_col).alias("id_b"), F.col("g").alias("gb"))
-    pairs = (cand.join(ea, "ea").join(eb, "eb").where(F.col("id_a") < F.col("id_b"))
-             .withColumn("both", F.size(F.array_intersect("ga", "gb")))
-             .withColumn("either", F.size(F.array_union("ga", "gb")))
-             .withColumn("similarity", F.col("both") / F.col("either")))
-    return (pairs.where(F.col("both") * den >= F.col("either") * num)
-            .groupBy("id_a", "id_b").agg(F.max("similarity").alias("similarity")))
+    prefixes = ranked.select("*", F.posexplode(F.slice("g", F.lit(1), prefix_len)).alias("pos", "gram"))
+    a, b = (prefixes.select(*group_cols, "gram", F.col("text_no").alias(f"no_{x}"), F.col("g").alias(f"g_{x}"),
+                            F.col("n").alias(f"n_{x}"), (F.col("n") - F.col("pos")).alias(f"rest_{x}")) for x in "ab")
+    total = F.col("n_a") + F.col("n_b")
+    common = F.array_intersect("g_a", "g_b")
+    return (a.join(b, [*group_cols, "gram"])
+            .where((F.col("no_a") <= F.col("no_b")) & (F.least("rest_a", "rest_b") * (num + den) >= total * num))
+            .where((F.size(common) * (num + den) >= total * num) & (common[0] == F.col("gram")))
+            .select("no_a", "no_b", (F.size(common) / (total - F.size(common))).alias("similarity")))
