@@ -193,8 +193,8 @@ def run_dedupe_records(spark: SparkSession, source_dir: str, schema, work: str,
                        max_files: int = 1) -> DataFrame:
     """Pass each distinct record of a date once per seven days of landing.
 
-    Each batch's records are grouped with the rows passed in the seven days
-    before its first landing time; a record passes when no passed copy landed
+    Each batch's records are grouped with the rows of their dates passed in the
+    seven days before its first landing time; a record passes when no passed copy landed
     at most seven days before it.  No watermark is involved, so records that
     landed at the same time may come in any number of files and batches.
     Passed rows are appended to a stored table.
@@ -206,9 +206,10 @@ def run_dedupe_records(spark: SparkSession, source_dir: str, schema, work: str,
     def apply(batch: DataFrame, batch_id: int):
         if passed.has(batch_id):
             return
-        since = batch.agg(F.min("landed_at") - F.expr("INTERVAL 7 DAYS")).first()[0]
+        since, dates = batch.agg(F.min("landed_at") - F.expr("INTERVAL 7 DAYS"), F.collect_set("dt_extract")).first()
         never = F.lit(None).cast("timestamp_ntz")
-        earlier = passed.read().where(F.col("first_landed") >= F.lit(since)).select(
+        same_dates = F.col("dt_extract").isNull() | F.col("dt_extract").isin(dates)
+        earlier = passed.read().where((F.col("first_landed") >= F.lit(since)) & same_dates).select(
             *DEDUPE_KEY, F.col("first_landed").alias("before"), never.alias("landed_at"))
         rows = batch.select(*DEDUPE_KEY, never.alias("before"), "landed_at").unionByName(earlier)
         seen = rows.groupBy(*DEDUPE_KEY).agg(F.max("before").alias("last"),
