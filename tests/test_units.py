@@ -255,3 +255,22 @@ def test_similar_pairs_compare_each_text_once(spark):
     got = {(r[0], r[1]): r[2] for r in similar_pairs(df, "id", "name", ["city"], 0.8).collect()}
     assert len(got) == 81 * 80 // 2 and got["0-00", "1-00"] == 25 / 27
     assert got["0-00", "0-01"] == got["0-00", "both"] == got["1-00", "both"] == 1
+
+
+def test_records_of_large_bodies_come_in_small_batches():
+    """Two made-up responses of 3,000 records each, and one without a body."""
+    import json
+
+    import pyarrow as pa
+
+    from tierline.sources import api_pages
+
+    body = json.dumps([{"id": str(i), "rank": i} for i in range(3000)])
+    pages = pa.RecordBatch.from_pydict({"response_id": [1, 2, 3], "body": [body, None, body]})
+    sizes, rows = [], []
+    for batch in api_pages._decode_batches(iter([pages])):
+        sizes.append(batch.num_rows)
+        rows += batch.select(["response_id", "rec_index", "id", "field_kinds"]).to_pylist()
+    assert max(sizes) <= api_pages.RECORDS_PER_BATCH and len(rows) == 6001
+    assert rows[3000] == {"response_id": 2, "rec_index": None, "id": None, "field_kinds": None}
+    assert rows[-1] == {"response_id": 3, "rec_index": 2999, "id": "2999", "field_kinds": ["string", "integer"]}

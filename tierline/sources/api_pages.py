@@ -10,8 +10,9 @@ otherwise the run failed and none of its rows are landed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,22 +29,29 @@ DECODED_SCHEMA = (
 )
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["response_id", "body_kind", "n_records", "rec_index", *RECORD_FIELDS,
-            "field_names", "field_kinds"]
-    for pdf in batches:
-        out = []
-        for rid, body in zip(pdf["response_id"], pdf["body"]):
-            body_kind, records = decode_body(body)
+#: Records given back at a time, so that a worker never holds those of many bodies.
+RECORDS_PER_BATCH = 2_000
+
+
+def _decoded_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for rid, body in zip(batch["response_id"], batch["body"]):
+            rid = rid.as_py()
+            body_kind, records = decode_body(body.as_py())
             if not records:
-                out.append([int(rid), body_kind, 0, None, *([None] * len(RECORD_FIELDS)),
-                            None, None])
-                continue
+                yield rid, body_kind, 0, None, *([None] * len(RECORD_FIELDS)), None, None
             for i, rec in enumerate(records):
-                out.append([int(rid), body_kind, len(records), i,
-                            *[as_text(rec.get(f)) for f in RECORD_FIELDS],
-                            list(rec.keys()), [kind(v) for v in rec.values()]])
-        yield pd.DataFrame(out, columns=cols)
+                yield (rid, body_kind, len(records), i, *[as_text(rec.get(f)) for f in RECORD_FIELDS],
+                       list(rec), [kind(v) for v in rec.values()])
+
+
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = pa.list_(pa.string())
+    types = [pa.int64(), pa.string(), pa.int32(), pa.int32(), *([pa.string()] * len(RECORD_FIELDS)), names, names]
+    columns = ["response_id", "body_kind", "n_records", "rec_index", *RECORD_FIELDS, "field_names", "field_kinds"]
+    rows = _decoded_rows(batches)
+    while some := list(islice(rows, RECORDS_PER_BATCH)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), types)], columns)
 
 
 def decode_responses(pages: DataFrame) -> DataFrame:
@@ -56,7 +64,7 @@ def decode_responses(pages: DataFrame) -> DataFrame:
     """
     ship_package(pages.sparkSession)
     return (pages.where(F.col("status") == 200).select("response_id", "body")
-            .mapInPandas(_decode_batches, DECODED_SCHEMA))
+            .mapInArrow(_decode_batches, DECODED_SCHEMA))
 
 
 def response_kinds(decoded: DataFrame) -> DataFrame:
