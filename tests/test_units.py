@@ -274,3 +274,16 @@ def test_records_of_large_bodies_come_in_small_batches():
     assert max(sizes) <= api_pages.RECORDS_PER_BATCH and len(rows) == 6001
     assert rows[3000] == {"response_id": 2, "rec_index": None, "id": None, "field_kinds": None}
     assert rows[-1] == {"response_id": 3, "rec_index": 2999, "id": "2999", "field_kinds": ["string", "integer"]}
+
+
+def test_fields_are_counted_per_response(spark):
+    """A made-up response of 500 records gives one row for each field and kind."""
+    import json
+
+    from tierline.plans.landing import _field_kinds
+
+    body = json.dumps([{"id": str(i), "rank": i if i % 2 else None} for i in range(500)])
+    pages = spark.createDataFrame([(1, "2024-01-01", 200, body)],
+                                  "response_id long, dt_extract string, status int, body string")
+    got = sorted(tuple(r)[1:] for r in _field_kinds(pages).collect())
+    assert got == [("id", "string", 500), ("rank", "integer", 250), ("rank", "null", 250)]

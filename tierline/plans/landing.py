@@ -110,17 +110,17 @@ def api_fetch_report(spark: SparkSession, root: str) -> DataFrame:
         F.max("fetched_at").alias("last_fetch"))
 
 
-def _valid_records(pages: DataFrame) -> DataFrame:
-    return (decode_responses(pages).where(F.col("body_kind").isin("array", "object")
-                          & F.col("rec_index").isNotNull())
-            .join(pages.select("response_id", "dt_extract"), "response_id"))
+def _field_kinds(pages: DataFrame) -> DataFrame:
+    """(dt_extract, field, kind, records): records of valid bodies by field and kind of its value.
 
-
-def _field_kinds(records: DataFrame) -> DataFrame:
-    return records.select("dt_extract", "response_id", "rec_index",
-                          F.explode(F.arrays_zip(F.col("field_names").alias("field"),
-                                                 F.col("field_kinds").alias("kind")))
-                          .alias("fk")).select("dt_extract", "fk.field", "fk.kind")
+    They are counted per response before the run date is joined, so no record leaves its task.
+    """
+    fields = F.explode(F.arrays_zip(F.col("field_names").alias("field"), F.col("field_kinds").alias("kind")))
+    counted = (decode_responses(pages).where(F.col("body_kind").isin(*VALID_KINDS) & F.col("rec_index").isNotNull())
+               .select("response_id", fields.alias("fk")).select("response_id", "fk.field", "fk.kind")
+               .groupBy("response_id", "field", "kind").agg(F.count(F.lit(1)).alias("records")))
+    return (counted.join(pages.select("response_id", "dt_extract"), "response_id")
+            .select("dt_extract", "field", "kind", "records"))
 
 
 def infer_api_record_schema(spark: SparkSession, root: str) -> DataFrame:
@@ -130,10 +130,10 @@ def infer_api_record_schema(spark: SparkSession, root: str) -> DataFrame:
     ``double``; booleans alone ``boolean``; anything else, including a field
     that is always null, ``string``.
     """
-    fk = _field_kinds(_valid_records(inputs.api_pages(spark, root)))
+    fk = _field_kinds(inputs.api_pages(spark, root))
     agg = fk.groupBy("field").agg(
-        F.count(F.lit(1)).alias("present"),
-        F.count(F.when(F.col("kind") == "null", 1)).alias("null_count"),
+        F.sum("records").alias("present"),
+        F.sum(F.when(F.col("kind") == "null", F.col("records")).otherwise(0)).alias("null_count"),
         F.collect_set(F.when(F.col("kind") != "null", F.col("kind"))).alias("kinds"))
     k = F.col("kinds")
 
@@ -150,10 +150,10 @@ def infer_api_record_schema(spark: SparkSession, root: str) -> DataFrame:
 
 def api_schema_drift_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Per run date and field: records having it and its JSON value kinds."""
-    fk = _field_kinds(_valid_records(inputs.api_pages(spark, root)))
+    fk = _field_kinds(inputs.api_pages(spark, root))
     json_kind = F.when(F.col("kind") == "integer", F.lit("number")).otherwise(F.col("kind"))
     return (fk.groupBy("dt_extract", "field")
-            .agg(F.count(F.lit(1)).alias("present"),
+            .agg(F.sum("records").alias("present"),
                  F.sort_array(F.collect_set(json_kind)).alias("kinds")))
 
 
