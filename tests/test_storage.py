@@ -157,3 +157,12 @@ def test_landing_publishes_the_landed_dates(spark, data_dir):
     dates = sorted(r[0] for r in rows.select("dt_extract").distinct().collect())
     assert sorted(live_dates(spark, f"{work}/landed")) == dates and "2024-07-11" not in dates
     assert read_table(spark, f"{work}/quarantine").count() > 0
+
+
+def test_equal_training_records_become_few_weighted_rows(spark):
+    from tierline.plans.learning import SHARES, weighted_records
+
+    rows = spark.range(10_000).selectExpr("IF(id < 3, 'rare', 'common') AS word")
+    got = {r.word: (r.n, round(r.w, 6)) for r in weighted_records(rows, ["word"]).groupBy("word").agg(
+        F.count("weight").alias("n"), F.sum("weight").alias("w")).collect()}
+    assert got == {"rare": (3, 3), "common": (SHARES, 9997)}
