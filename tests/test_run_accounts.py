@@ -9,6 +9,7 @@ from tests.test_jobs_rules import _decode
 from tierline.places import CONTENT_FIELDS
 from tierline.plans import inputs, landing, matching
 from tierline.session import new_work_dir
+from tierline.sources.api_pages import body_kinds
 from tierline.sources.tables import read_table
 
 FOLDERS = ["sf0.01", "odd"]
@@ -51,6 +52,20 @@ def test_fetch_request_outcomes(spark, data_dir, folder):
     assert retry == {k for k, v in want.items() if v[4] != "served"}
 
 
+def test_outcomes_need_no_records(spark, monkeypatch):
+    """Made-up responses: only the kind of each body leaves the Python workers."""
+    monkeypatch.setattr(landing, "decode_responses", None)
+    bodies = ['[{"id": 1}, {"id": 2}]', '{"id": 3}', "[]", "[1]", '[{"id"', None]
+    rows = [(i, "2024-01-01", f"u{i}", 200, body) for i, body in enumerate(bodies)] + [(9, "2024-01-01", "u9", 500, "[]")]
+    pages = spark.createDataFrame(rows, "response_id long, dt_extract string, url string, status int, body string")
+    kinds = {r.response_id: (r.body_kind, r.n_records) for r in body_kinds(pages).collect()}
+    assert kinds == {0: ("array", 2), 1: ("object", 1), 2: ("array", 0), **{i: ("invalid", 0) for i in (3, 4, 5)}}
+    asked = spark.createDataFrame([], "request_id long, response_id long, dt_extract string, url string, "
+                                      "sent_at timestamp_ntz, error string")
+    got = {r.url: r.outcome for r in landing.fetch_outcomes(asked, pages).collect()}
+    assert got == {f"u{i}": "served" if i < 3 else "failed" for i in (0, 1, 2, 3, 4, 5, 9)}
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_place_master_records(spark, data_dir, folder):
     root, work = f"{data_dir}/{folder}", new_work_dir(spark, "masters")

@@ -17,8 +17,8 @@ from tierline.places import RECORD_FIELDS
 from tierline.plans import inputs
 from tierline.session import checkpointed, new_work_dir
 from tierline.functions.casts import is_iso_date
-from tierline.sources.api_pages import (VALID_KINDS, classify_responses, decode_responses, landed_records,
-                                        quarantine_reason, response_kinds)
+from tierline.sources.api_pages import (VALID_KINDS, body_kinds, classify_kinds, classify_responses,
+                                        decode_responses, landed_records, quarantine_reason)
 from tierline.sources.dated import live_dates, read_dates, replace_dates
 from tierline.sources.tables import read_table, replace_table
 
@@ -97,7 +97,7 @@ def quarantine_api_responses(spark: SparkSession, root: str, work: str | None =
 def api_fetch_report(spark: SparkSession, root: str) -> DataFrame:
     """Per run date: URLs, attempts, failures, pages never served and records."""
     pages = inputs.api_pages(spark, root)
-    classified = classify_responses(pages, decode_responses(pages))
+    classified = classify_kinds(pages, body_kinds(pages))
     return classified.groupBy("dt_extract").agg(
         F.countDistinct("url").alias("urls"),
         F.count(F.lit(1)).alias("responses"),
@@ -269,7 +269,7 @@ def fetch_outcomes(requests: DataFrame, pages: DataFrame) -> DataFrame:
     ``unanswered``, with the error of the last request without an answer.
     """
     key = ["dt_extract", "url"]
-    valid = (response_kinds(decode_responses(pages)).where(F.col("body_kind").isin(*VALID_KINDS))
+    valid = (body_kinds(pages).where(F.col("body_kind").isin(*VALID_KINDS))
              .select("response_id", F.lit(True).alias("valid")))
     answers = (pages.select("response_id", *key).join(valid, "response_id", "left").groupBy(*key)
                .agg(F.count(F.lit(1)).alias("responses"), F.count("valid").alias("valid")))

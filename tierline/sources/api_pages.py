@@ -67,6 +67,23 @@ def decode_responses(pages: DataFrame) -> DataFrame:
             .mapInArrow(_decode_batches, DECODED_SCHEMA))
 
 
+def _kind_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [(kind, len(records)) for kind, records in (decode_body(body.as_py()) for body in batch["body"])]
+        kinds, counts = pa.array([k for k, _ in found], pa.string()), pa.array([n for _, n in found], pa.int32())
+        yield pa.RecordBatch.from_arrays([batch["response_id"], kinds, counts], ["response_id", "body_kind", "n_records"])
+
+
+def body_kinds(pages: DataFrame) -> DataFrame:
+    """One row per status-200 response, as :func:`response_kinds` has it, for jobs that need no records.
+
+    Bodies are read one at a time and their records never leave the Python worker.
+    """
+    ship_package(pages.sparkSession)
+    return (pages.where(F.col("status") == 200).select("response_id", "body")
+            .mapInArrow(_kind_batches, "response_id bigint, body_kind string, n_records int"))
+
+
 def response_kinds(decoded: DataFrame) -> DataFrame:
     """One row per decoded response: (response_id, body_kind, n_records)."""
     return (decoded.where(F.col("rec_index").isNull() | (F.col("rec_index") == 0))
@@ -74,12 +91,16 @@ def response_kinds(decoded: DataFrame) -> DataFrame:
 
 
 def classify_responses(pages: DataFrame, decoded: DataFrame) -> DataFrame:
+    """:func:`classify_kinds` for responses whose records are decoded anyway."""
+    return classify_kinds(pages, response_kinds(decoded))
+
+
+def classify_kinds(pages: DataFrame, kinds: DataFrame) -> DataFrame:
     """Every response with ``valid``, ``accepted`` and its date's ``landed`` flag.
 
     Two aggregations over the responses (per URL, then per date) and joins on
     their keys; attempts of one URL are few, so no group is large.
     """
-    kinds = response_kinds(decoded)
     r = (pages.select("response_id", "dt_extract", "url", "page", "fetched_at", "status")
          .join(kinds, "response_id", "left")
          .withColumn("valid", (F.col("status") == 200)
