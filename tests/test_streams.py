@@ -8,7 +8,9 @@ from tests.compare import assert_same
 from tierline.plans import inputs
 from tierline.plans.history import SUMMARY_HISTORY_SQL
 from tierline.session import new_work_dir
+from tierline.sources.api_pages import decode_responses
 from tierline.streaming import jobs
+from tierline.streaming.store import BatchParts
 
 
 def test_late_responses_count(spark):
@@ -30,3 +32,23 @@ def test_summary_of_every_date_after_a_stop(spark, data_dir):
     with pytest.raises(Exception, match="stopped during batch 2"):
         jobs.run_summary_history(spark, f"{work}/source", rows.schema, specs, work, fail_on_batch=2)
     assert_same(jobs.run_summary_history(spark, f"{work}/source", rows.schema, specs, work), root, SUMMARY_HISTORY_SQL)
+
+
+def test_a_date_decodes_only_its_own_responses(spark, monkeypatch):
+    """Made-up responses of two dates that arrive together; one body is cut off."""
+    work, seen = new_work_dir(spark, "landing"), []
+    at = dt.datetime(2024, 1, 3)
+    pages = [(1, "2024-01-01", "u", 1, at, 200, None, '[{"id": 1}, {"id": 2}]'), (2, "2024-01-02", "u", 1, at, 200, None, '[{"id"'),
+             (3, "2024-01-02", "u", 1, at, 200, None, '{"id": 3}')]
+    spark.createDataFrame(pages, jobs.RESPONSE_SCHEMA).coalesce(1).write.parquet(f"{work}/source")
+
+    def decode(some):
+        seen.append(sorted(r.response_id for r in some.select("response_id").collect()))
+        return decode_responses(some)
+
+    monkeypatch.setattr(jobs, "decode_responses", decode)
+    got = jobs.run_land_api_pages(spark, f"{work}/source", work).collect()
+    assert sorted((r.response_id, r.rec_index, r.id) for r in got) == [(1, 0, "1"), (1, 1, "2"), (3, 0, "3")]
+    assert sorted(seen) == [[1], [2, 3]]
+    bad = BatchParts(spark, f"{work}/quarantine", jobs.QUARANTINE_SCHEMA).read().collect()
+    assert [(r.response_id, r.reason) for r in bad] == [(2, "bad_body")]

@@ -26,7 +26,7 @@ from tierline.plans.chain import CURRENT_COLUMNS
 from tierline.plans.history import conform_dated
 from tierline.plans.layers import place_summary
 from tierline.session import ship_package
-from tierline.sources.api_pages import (classify_responses, decode_responses, landed_records,
+from tierline.sources.api_pages import (body_kinds, classify_kinds, decode_responses, landed_records,
                                         quarantine_reason)
 from tierline.sources.dated import read_dates, replace_dates
 from tierline.streaming.store import BatchParts, DatedVersions
@@ -278,6 +278,9 @@ LANDED_SCHEMA = T.StructType(
     [T.StructField("response_id", T.LongType()), T.StructField("rec_index", T.IntegerType()),
      T.StructField("dt_extract", T.StringType())]
     + [T.StructField(f, T.StringType()) for f in RECORD_FIELDS])
+KIND_SCHEMA = T.StructType([
+    T.StructField("response_id", T.LongType()), T.StructField("body_kind", T.StringType()),
+    T.StructField("n_records", T.IntegerType())])
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("response_id", T.LongType()), T.StructField("dt_extract", T.StringType()),
     T.StructField("url", T.StringType()), T.StructField("status", T.IntegerType()),
@@ -288,33 +291,36 @@ def run_land_api_pages(spark: SparkSession, source_dir: str, work: str,
                        max_files: int = 1) -> DataFrame:
     """Land responses continuously.
 
-    Responses are appended as they arrive; invalid ones are quarantined in
-    the same batch.  Only the run dates a batch touches are landed again, from
-    all stored responses of those dates, so a later attempt can replace the
-    accepted response and a date lands only once all its pages succeeded.
+    Responses are appended as they arrive, with the kind of each body; invalid
+    ones are quarantined in the same batch.  Only the run dates a batch touches
+    are landed again, from all stored responses of those dates, so a later
+    attempt can replace the accepted response and a date lands only once all
+    its pages succeeded.  The stored kinds tell which responses are accepted;
+    records are decoded once for each landing of their date.
     Each touched date gets a new version of its landed rows (empty while the
     run is incomplete); other dates are not rewritten.
     """
     responses = BatchParts(spark, f"{work}/responses", RESPONSE_SCHEMA)
+    kinds = BatchParts(spark, f"{work}/kinds", KIND_SCHEMA)
     quarantine = BatchParts(spark, f"{work}/quarantine", QUARANTINE_SCHEMA)
     landed = DatedVersions(spark, f"{work}/landed", LANDED_SCHEMA, "dt_extract")
 
     def apply(batch: DataFrame, batch_id: int):
         responses.append(batch_id, batch)
+        kinds.append(batch_id, body_kinds(batch))
         if _compact_now(batch_id):
             responses.compact(["response_id"])
-        decoded_batch = decode_responses(batch)
-        bad = (classify_responses(batch, decoded_batch)
+            kinds.compact(["response_id"])
+        known = kinds.read().drop("_batch")
+        bad = (classify_kinds(batch, known)
                .withColumn("reason", quarantine_reason())
                .where(F.col("reason").isin("http_status", "bad_body"))
                .select(*QUARANTINE_SCHEMA.fieldNames()))
         quarantine.append(batch_id, bad)
-        dates = [r[0] for r in batch.select("dt_extract").distinct().collect()]
-        pages = responses.read().where(F.col("dt_extract").isin(*dates)).drop("_batch")
-        decoded = decode_responses(pages)
-        fresh = landed_records(classify_responses(pages, decoded), decoded).drop("fetched_at")
-        for d in dates:
-            landed.write(batch_id, d, fresh.where(F.col("dt_extract") == F.lit(d)))
+        for d in [r[0] for r in batch.select("dt_extract").distinct().collect()]:
+            pages = responses.read().where(F.col("dt_extract") == F.lit(d)).drop("_batch")
+            fresh = landed_records(classify_kinds(pages, known), decode_responses(pages))
+            landed.write(batch_id, d, fresh.drop("fetched_at"))
 
     _run(_stream(spark, source_dir, RESPONSE_SCHEMA, max_files), apply, f"{work}/checkpoint")
     return landed.read()
