@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tierline.plans import inputs
@@ -34,6 +35,17 @@ def test_summary_of_every_date_after_a_stop(spark, data_dir):
     assert_same(jobs.run_summary_history(spark, f"{work}/source", rows.schema, specs, work), root, SUMMARY_HISTORY_SQL)
 
 
+def test_only_the_newest_date_is_stored_for_the_summary(spark, data_dir):
+    root, work = f"{data_dir}/sf0.001", new_work_dir(spark, "newest")
+    rows, specs = inputs.place_snapshots(spark, root), inputs.column_specs(spark, root)
+    record = (rows.limit(1).withColumn("dt_extract", F.explode(F.array(*map(F.lit, ("2024-01-01", "2024-01-02", "soon")))))
+              .select(rows.columns))
+    record.coalesce(1).write.parquet(f"{work}/source")
+    assert jobs.run_hierarchy_summary(spark, f"{work}/source", rows.schema, specs, work).count() == 1
+    stored = BatchParts(spark, f"{work}/rows", jobs.LATEST_SCHEMA).read()
+    assert [r.dt_extract for r in stored.collect()] == ["2024-01-02"]
+
+
 def test_a_date_decodes_only_its_own_responses(spark, monkeypatch):
     """Made-up responses of two dates that arrive together; one body is cut off."""
     work, seen = new_work_dir(spark, "landing"), []

@@ -233,11 +233,11 @@ def run_hierarchy_summary(spark: SparkSession, source_dir: str, schema, column_s
                           work: str, max_files: int = 1) -> DataFrame:
     """Republish the summary of the newest snapshot date after each batch.
 
-    Rows of valid dates not older than the newest date seen so far are
-    appended as the batch's part; the newest date's rows (one snapshot) are
-    then conformed and summarised, and the published table is replaced when
-    the batch added rows to that date.  Rows of older dates, however late,
-    are ignored, and compaction drops the stored rows of superseded dates.
+    Only the rows of the newest valid date seen so far are appended as the
+    batch's part; that snapshot is then conformed and summarised, and the
+    published table is replaced when the batch added rows to it.  Rows of
+    older dates, however late, are ignored, and compaction drops the stored
+    rows of superseded dates.
     """
     from tierline.sources.tables import read_table, replace_table
 
@@ -246,16 +246,12 @@ def run_hierarchy_summary(spark: SparkSession, source_dir: str, schema, column_s
     target = f"{work}/summary"
 
     def apply(batch: DataFrame, batch_id: int):
-        stored = rows_store.read()
-        current = stored.agg(F.max("dt_extract")).first()[0]
-        rows = batch.where(iso_date("dt_extract").isNotNull()).select(*LATEST_SCHEMA.fieldNames())
-        if current is not None:
-            rows = rows.where(F.col("dt_extract") >= F.lit(current))
-        if rows.isEmpty() and not rows_store.has(batch_id):
+        newest = batch.where(iso_date("dt_extract").isNotNull()).agg(F.max("dt_extract")).first()[0]
+        current = rows_store.read().agg(F.max("dt_extract")).first()[0]
+        if newest is None or (current is not None and newest < current):
             return
-        rows_store.append(batch_id, rows)
+        rows_store.append(batch_id, batch.where(F.col("dt_extract") == F.lit(newest)))
         stored = rows_store.read()
-        newest = stored.agg(F.max("dt_extract")).first()[0]
         if _compact_now(batch_id):
             rows_store.compact(keep=F.col("dt_extract") == F.lit(newest))
             stored = rows_store.read()
